@@ -19,26 +19,40 @@ def latest_config(dev_config: DataFrame) -> DataFrame:
 
 
 def latest_cursor(cursors: DataFrame) -> DataFrame:
-    """One cursor per device: the one with the highest ``rrcid``."""
+    """One cursor per device: the one with the highest ``rrcid``.
+
+    ``base_tick`` is the absolute tick of the cursor's slot: the stored
+    ``head_tick`` of cursors written after an ingest, else slot − 1, as for
+    cursors exported from a ring.
+    """
+    head = F.col("head_tick") if "head_tick" in cursors.columns else F.col("rrid").cast("bigint") - 1
     return (
         cursors.where(F.col("devid").isNotNull())
+        .withColumn("base_tick", head)
         .groupBy("devid")
-        .agg(F.max_by(F.struct("rrcid", "rrid", "updatetime"), "rrcid").alias("c"))
-        .select("devid", "c.rrcid", F.col("c.rrid").alias("cursor_rrid"), F.col("c.updatetime").alias("cursor_time"))
+        .agg(F.max_by(F.struct("rrcid", "rrid", "updatetime", "base_tick"), "rrcid").alias("c"))
+        .select(
+            "devid",
+            "c.rrcid",
+            F.col("c.rrid").alias("cursor_rrid"),
+            F.col("c.updatetime").alias("cursor_time"),
+            "c.base_tick",
+        )
     )
 
 
 def device_settings(dev_config: DataFrame, cursors: DataFrame) -> DataFrame:
     """Ring settings of every device that has both a config and a cursor.
 
-    Columns: ``devid, dmid, numrows, interval_s, rrcid, cursor_rrid, cursor_time``.
+    Columns: ``devid, dmid, numrows, interval_s, rrcid, cursor_rrid,
+    cursor_time, base_tick``.
     One row per device; the join on ``devid`` is left to the optimizer, which
     broadcasts it when the fleet is small and shuffles it otherwise.
     """
     return latest_config(dev_config).join(latest_cursor(cursors), "devid")
 
 
-SETTING_COLUMNS = ("numrows", "interval_s", "rrcid", "cursor_rrid", "cursor_time")
+SETTING_COLUMNS = ("numrows", "interval_s", "rrcid", "cursor_rrid", "cursor_time", "base_tick")
 
 
 def name_index(devices: DataFrame, settings: DataFrame) -> DataFrame:

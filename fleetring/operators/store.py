@@ -87,7 +87,7 @@ def upsert_latest(readings: DataFrame, accepted: DataFrame) -> DataFrame:
 def head_positions(settings: DataFrame, accepted: DataFrame) -> DataFrame:
     """Each device's head after ingest.
 
-    ``head_tick`` is the greatest accepted tick, else cursor slot − 1;
+    ``head_tick`` is the greatest accepted tick, else the cursor's tick;
     ``head_time`` the greatest accepted arrival, else the cursor time.
     One row per device with config and cursor, with its ring settings.
     """
@@ -96,7 +96,7 @@ def head_positions(settings: DataFrame, accepted: DataFrame) -> DataFrame:
     )
     return (
         settings.join(moved, "devid", "left")
-        .withColumn("head_tick", F.coalesce(F.col("_new_head"), F.col("cursor_rrid").cast("bigint") - 1))
+        .withColumn("head_tick", F.coalesce(F.col("_new_head"), F.col("base_tick")))
         .withColumn("head_time", F.coalesce(F.col("_new_time"), F.col("cursor_time")))
         .withColumn("reported", F.col("_new_head").isNotNull())
         .withColumn("n_accepted", F.coalesce(F.col("n_accepted"), F.lit(0)))
@@ -115,17 +115,18 @@ def expire_readings(readings: DataFrame, heads: DataFrame) -> DataFrame:
 
 def advance_cursors(cursors: DataFrame, heads: DataFrame) -> DataFrame:
     """Move the cursor of every reporting device to its head tick and newest
-    arrival; every other cursor keeps its slot and time (head = slot − 1)."""
+    arrival; every other cursor keeps its slot, time and tick."""
     moved = heads.where(F.col("reported")).select(
         "rrcid",
         F.col("head_tick").alias("_head"),
         (F.pmod(F.col("head_tick"), F.col("numrows")) + 1).cast("int").alias("_rrid"),
         F.col("head_time").alias("_time"),
     )
+    old_head = F.col("head_tick") if "head_tick" in cursors.columns else F.col("rrid").cast("bigint") - 1
     return cursors.join(moved, "rrcid", "left").select(
         "rrcid",
         "devid",
-        F.coalesce(F.col("_head"), F.col("rrid").cast("bigint") - 1).alias("head_tick"),
+        F.coalesce(F.col("_head"), old_head).alias("head_tick"),
         F.coalesce(F.col("_rrid"), F.col("rrid")).alias("rrid"),
         F.coalesce(F.col("_time"), F.col("updatetime")).alias("updatetime"),
     )

@@ -38,10 +38,10 @@ def assign_ticks(resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS) ->
     """Number the tick of every accepted line.
 
     Input: resolved lines with the ring settings of their device
-    (``numrows, interval_s, cursor_rrid, cursor_time``).  A line that arrived
+    (``numrows, interval_s, cursor_time, base_tick``).  A line that arrived
     before its device's cursor time is rejected as ``late``.  The rest get, in
     ``(arrived_at, seq)`` order per device, ``step`` = rounded intervals since
-    the previous line (or the cursor time) and ``tick`` = cursor slot − 1 plus
+    the previous line (or the cursor time) and ``tick`` = the cursor's tick plus
     the running sum of steps, and ``rrid`` = the ring slot of that tick.
     Rejected lines keep their reason and get null ``step``, ``tick``, ``rrid``.
     """
@@ -94,7 +94,7 @@ def assign_ticks(resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS) ->
         .select("devid", F.lit(False).alias("_rejected"), "_seg", "_first_step", "_before")
     )
 
-    tick = F.col("cursor_rrid") - 1 + F.col("_before") + F.col("_first_step") + F.col("_local_sum")
+    tick = F.col("base_tick") + F.col("_before") + F.col("_first_step") + F.col("_local_sum")
     out = lines.join(segments, keys, "left")
     return (
         out.withColumn("step", F.when(~F.col("_rejected"), F.coalesce("_local_step", "_first_step")))

@@ -116,3 +116,38 @@ SOURCE_TABLES = {
     "cursors": CURSORS,
     "ring_slots": RING_SLOTS,
 }
+
+# Every feed line with its verdict and, when accepted, its tick and slot.
+CHECKED_LINES = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("payload", T.StringType()),
+        T.StructField("devname", T.StringType()),
+        T.StructField("devid", T.LongType()),
+        T.StructField("reject_reason", T.StringType()),
+        T.StructField("step", T.LongType()),
+        T.StructField("tick", T.LongType()),
+        T.StructField("rrid", T.IntegerType()),
+        T.StructField("numrows", T.IntegerType()),
+        T.StructField("interval_s", T.LongType()),
+    ]
+)
+
+# Each device's ring settings and head after an ingest.
+HEADS = T.StructType(
+    [
+        T.StructField("devid", T.LongType()),
+        T.StructField("dmid", T.LongType()),
+        T.StructField("numrows", T.IntegerType()),
+        T.StructField("interval_s", T.LongType()),
+        T.StructField("rrcid", T.LongType()),
+        T.StructField("cursor_rrid", T.IntegerType()),
+        T.StructField("cursor_time", T.TimestampType()),
+        T.StructField("base_tick", T.LongType()),
+        T.StructField("n_accepted", T.LongType()),
+        T.StructField("head_tick", T.LongType()),
+        T.StructField("head_time", T.TimestampType()),
+        T.StructField("reported", T.BooleanType()),
+    ]
+)
