@@ -17,7 +17,7 @@ READING_COLUMNS = ["devid", "tick", "rrid", "arrived_at", "seq", "datastring"]
 
 def minus_intervals(time: Column, count: Column, interval_s: Column) -> Column:
     """``time`` less ``count`` intervals of ``interval_s`` seconds."""
-    return F.timestamp_micros(F.unix_micros(time) - count * interval_s * MICROS)
+    return F.timestamp_micros(F.unix_micros(time) - count.cast("bigint") * interval_s.cast("bigint") * MICROS)
 
 
 def migrate_legacy_ring(ring_slots: DataFrame, settings: DataFrame) -> DataFrame:
