@@ -7,7 +7,7 @@ DATED_CTE = (
     + """,
 dated AS (
   SELECT r.*, h.h, h.u, h.numrows, h.interval_s,
-         h.u - to_microseconds(CAST((h.h - r.tick) * h.interval_s * 1000000 AS BIGINT)) AS updatetime
+         h.u - to_microseconds(CAST((h.h - r.tick) * h.interval_s AS BIGINT) * 1000000) AS updatetime
   FROM readings r JOIN heads h ON r.devid = h.devid)
 """
 )
@@ -45,8 +45,8 @@ FLEET_CAPACITY_REPORT = (
     + """
 SELECT h.devid, h.numrows, count(DISTINCT r.tick) AS retained,
        count(DISTINCT r.tick) / h.numrows AS fill_ratio,
-       h.u - to_microseconds(CAST((h.h - min(r.tick)) * h.interval_s * 1000000 AS BIGINT)) AS oldest,
-       h.u - to_microseconds(CAST((h.h - max(r.tick)) * h.interval_s * 1000000 AS BIGINT)) AS newest
+       h.u - to_microseconds(CAST((h.h - min(r.tick)) * h.interval_s AS BIGINT) * 1000000) AS oldest,
+       h.u - to_microseconds(CAST((h.h - max(r.tick)) * h.interval_s AS BIGINT) * 1000000) AS newest
 FROM heads h LEFT JOIN readings r ON r.devid = h.devid
 GROUP BY h.devid, h.numrows, h.u, h.h, h.interval_s
 """
@@ -59,8 +59,8 @@ TIMELINE_GAPS = (
 t AS (SELECT DISTINCT devid, tick FROM readings),
 p AS (SELECT devid, tick, lag(tick) OVER (PARTITION BY devid ORDER BY tick) AS prev FROM t)
 SELECT p.devid, p.prev + 1 AS gap_start_tick, p.tick - 1 AS gap_end_tick, p.tick - p.prev - 1 AS missing,
-       h.u - to_microseconds(CAST((h.h - p.prev - 1) * h.interval_s * 1000000 AS BIGINT)) AS gap_from,
-       h.u - to_microseconds(CAST((h.h - p.tick + 1) * h.interval_s * 1000000 AS BIGINT)) AS gap_to
+       h.u - to_microseconds(CAST((h.h - p.prev - 1) * h.interval_s AS BIGINT) * 1000000) AS gap_from,
+       h.u - to_microseconds(CAST((h.h - p.tick + 1) * h.interval_s AS BIGINT) * 1000000) AS gap_to
 FROM p JOIN heads h ON h.devid = p.devid
 WHERE p.tick - p.prev > 1
 """
@@ -93,7 +93,7 @@ DENSE_TIMELINE = (
     + """,
 grid AS (SELECT h.*, a.age FROM heads h, LATERAL (SELECT unnest(range(h.numrows)) AS age) a)
 SELECT g.devid, g.h - g.age AS tick, CAST((((g.h - g.age) % g.numrows) + g.numrows) % g.numrows + 1 AS INTEGER) AS rrid,
-       g.u - to_microseconds(CAST(g.age * g.interval_s * 1000000 AS BIGINT)) AS updatetime, r.datastring
+       g.u - to_microseconds(CAST(g.age * g.interval_s AS BIGINT) * 1000000) AS updatetime, r.datastring
 FROM grid g LEFT JOIN readings r ON r.devid = g.devid AND r.tick = g.h - g.age
 """
 )

@@ -19,7 +19,7 @@ MIGRATE_LEGACY_RING = (
     "WITH "
     + MIGRATED_CTE
     + """
-SELECT devid, (c - 1) - age AS tick, rrid, datastring, t0 - to_microseconds(CAST(age * interval_s * 1000000 AS BIGINT)) AS updatetime
+SELECT devid, (c - 1) - age AS tick, rrid, datastring, t0 - to_microseconds(CAST(age * interval_s AS BIGINT) * 1000000) AS updatetime
 FROM ring
 """
 )
@@ -28,7 +28,7 @@ UNROLL_TIMELINE = (
     "WITH "
     + MIGRATED_CTE
     + """
-SELECT DISTINCT r.t0 - to_microseconds(CAST(r.age * r.interval_s * 1000000 AS BIGINT)) AS updatetime, r.datastring, d.devname
+SELECT DISTINCT r.t0 - to_microseconds(CAST(r.age * r.interval_s AS BIGINT) * 1000000) AS updatetime, r.datastring, d.devname
 FROM ring r JOIN devices d ON d.devid = r.devid WHERE d.devname IS NOT NULL
 ORDER BY devname, updatetime
 """
@@ -39,8 +39,8 @@ TIMELINE_FIXED_TICK = (
     + MIGRATED_CTE
     + """
 SELECT DISTINCT
-  CASE WHEN r.rrid <= r.c THEN r.t0 - to_microseconds(CAST((r.c - r.rrid) * 10 * 1000000 AS BIGINT))
-       ELSE r.t0 + to_microseconds(CAST((r.rrid - r.c - r.numrows) * r.interval_s * 1000000 AS BIGINT)) END AS updatetime,
+  CASE WHEN r.rrid <= r.c THEN r.t0 - to_microseconds(CAST(r.c - r.rrid AS BIGINT) * 10000000)
+       ELSE r.t0 + to_microseconds(CAST((r.rrid - r.c - r.numrows) * r.interval_s AS BIGINT) * 1000000) END AS updatetime,
   r.datastring, d.devname
 FROM ring r JOIN devices d ON d.devid = r.devid WHERE d.devname IS NOT NULL
 ORDER BY devname, updatetime
