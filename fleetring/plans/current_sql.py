@@ -1,6 +1,6 @@
 """DuckDB statements of what the post-ingest jobs return (see feed_sql)."""
 
-from fleetring.plans.feed_sql import STORE_CTE
+from fleetring.plans.feed_sql import STORE_CTE, STREAM_STORE_CTE
 
 DATED_CTE = (
     STORE_CTE
@@ -97,3 +97,5 @@ SELECT g.devid, g.h - g.age AS tick, CAST((((g.h - g.age) % g.numrows) + g.numro
 FROM grid g LEFT JOIN readings r ON r.devid = g.devid AND r.tick = g.h - g.age
 """
 )
+
+STREAM_INGEST = "WITH " + STREAM_STORE_CTE + "SELECT devid, tick, rrid, arrived_at, seq, datastring FROM readings"

@@ -54,8 +54,9 @@ ticked AS (
   FROM stepped)
 """
 
-# The ring export as readings, the merged store, heads and the kept readings.
-STORE_CTE = CHECKED_LINES_CTE + r""",
+# The ring export as readings, the merged store, heads and the kept readings,
+# continuing either statement of the checked lines.
+STORE_TAIL = r""",
 migrated AS (
   SELECT s.devid, (dev.c - 1) - (((dev.c - s.rrid) % dev.numrows) + dev.numrows) % dev.numrows AS tick,
          s.rrid, s.datastring
@@ -84,6 +85,8 @@ readings AS (
   WHERE m.tick > h.h - h.numrows AND m.tick <= h.h)
 """
 
+STORE_CTE = CHECKED_LINES_CTE + STORE_TAIL
+
 READ_UPLOADS = "WITH " + CHECKED_LINES_CTE + "SELECT seq, arrived_at, payload, devname FROM split"
 
 VALIDATE_PAYLOADS = (
@@ -227,3 +230,27 @@ FROM last_seen l JOIN devices d ON d.devid = l.devid
 WHERE epoch_us(l.last_seen) < (SELECT epoch_us(max(received_at)) FROM upload_lines) - 86400000000
 """
 )
+
+# Ingest in feed order, as the stream applies lines: a line is also late when
+# it arrived before an earlier line (by seq) of its device.
+STREAM_CHECKED_CTE = CHECKED_LINES_CTE.split("timed AS (")[0] + r"""timed0 AS (
+  SELECT r.*, dev.numrows, dev.interval_s, dev.c, dev.t0
+  FROM resolved r LEFT JOIN dev ON r.devid = dev.devid),
+timed AS (
+  SELECT *, coalesce(reason1, CASE WHEN arrived_at < greatest(t0, coalesce(
+           max(arrived_at) FILTER (WHERE reason1 IS NULL) OVER (PARTITION BY devid ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), t0)) THEN 'late' END) AS reject_reason
+  FROM timed0),
+stepped AS (
+  SELECT *,
+         (2 * (epoch_us(arrived_at) - coalesce(lag(epoch_us(arrived_at)) OVER w, epoch_us(t0)))
+          + interval_s * 1000000) // (2 * interval_s * 1000000) AS step
+  FROM timed WHERE reject_reason IS NULL
+  WINDOW w AS (PARTITION BY devid ORDER BY seq, arrived_at)),
+ticked AS (
+  SELECT *, (c - 1) + sum(step) OVER (PARTITION BY devid ORDER BY seq, arrived_at
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tick
+  FROM stepped)
+"""
+
+STREAM_STORE_CTE = STREAM_CHECKED_CTE + STORE_TAIL

@@ -29,9 +29,25 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings every fleetring job needs to the given session."""
     for key, value in {**PLAN_CONF, **REQUIRED_CONF}.items():
         spark.conf.set(key, value)
+    _importable_by_local_workers(spark)
     return spark
 
 
+def _importable_by_local_workers(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package.
+
+    Local workers inherit the driver's environment when they start; on a
+    cluster the package is shipped with ``--py-files`` or installed instead.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def build_session(master: str = "local[*]", app_name: str = "fleetring", **conf: str) -> SparkSession:
     """Create (or reuse) a session configured for fleetring."""
     builder = SparkSession.builder.master(master).appName(app_name)
