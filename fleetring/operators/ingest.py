@@ -45,6 +45,18 @@ LINE_COLUMNS = [
 REJECT_COLUMNS = ["seq", "arrived_at", "payload", "devname", "reject_reason"]
 
 
+def resolve_lines(
+    uploads: DataFrame, devices: DataFrame, settings: DataFrame, max_bytes: int | None = MAX_PAYLOAD_BYTES
+) -> DataFrame:
+    """Every upload with its payload verdict, device and ring settings."""
+    return resolve_devices(validate_payloads(uploads, max_bytes), devices, settings)
+
+
+def tick_lines(resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+    """Resolved lines with their tick and slot, or rejected as late."""
+    return assign_ticks(resolved, segment_seconds).select(*LINE_COLUMNS)
+
+
 def check_lines(
     uploads: DataFrame,
     devices: DataFrame,
@@ -57,8 +69,7 @@ def check_lines(
     ``uploads`` has ``seq, arrived_at, payload, devname`` (see
     :func:`fleetring.sources.uploads.read_uploads`).
     """
-    resolved = resolve_devices(validate_payloads(uploads, max_bytes), devices, settings)
-    return assign_ticks(resolved, segment_seconds).select(*LINE_COLUMNS)
+    return tick_lines(resolve_lines(uploads, devices, settings, max_bytes), segment_seconds)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -69,17 +69,15 @@ def assign_ticks(resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS) ->
         ),
     )
 
-    per_device = Window.partitionBy("devid").orderBy("_seg")
-    segments = (
-        lines.where(~F.col("_rejected"))
-        .groupBy("devid", "_seg")
-        .agg(
-            F.min("_t").alias("_first_t"),
-            F.max("_t").alias("_last_t"),
-            F.sum("_local_step").alias("_inner"),
-            F.first("_i").alias("_i"),
-            F.first(F.unix_micros("cursor_time")).alias("_t0"),
-        )
+    # Segment totals are grouped on the window's own keys, so they reuse its
+    # shuffle; rejected lines form segments of their own that are never used.
+    per_device = Window.partitionBy("devid", "_rejected").orderBy("_seg")
+    segments = lines.groupBy(*keys).agg(
+        F.min("_t").alias("_first_t"),
+        F.max("_t").alias("_last_t"),
+        F.sum("_local_step").alias("_inner"),
+        F.first("_i").alias("_i"),
+        F.first(F.unix_micros("cursor_time")).alias("_t0"),
     )
     segments = (
         segments.withColumn("_prev_last", F.coalesce(F.lag("_last_t").over(per_device), F.col("_t0")))
@@ -91,7 +89,7 @@ def assign_ticks(resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS) ->
                 F.sum("_total").over(per_device.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
             ),
         )
-        .select("devid", F.lit(False).alias("_rejected"), "_seg", "_first_step", "_before")
+        .select(*keys, "_first_step", "_before")
     )
 
     tick = F.col("base_tick") + F.col("_before") + F.col("_first_step") + F.col("_local_sum")

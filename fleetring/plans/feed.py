@@ -13,13 +13,13 @@ from fleetring.operators import sessions as S
 from fleetring.operators import ticks as K
 from fleetring.operators import validate as V
 from fleetring.sources import uploads as U
-from fleetring.sources.tables import Fleet, load_fleet
+from fleetring.sources.tables import Fleet, load_fleet, spread
 
 
 def _checked(spark: SparkSession, folder: str) -> tuple[Fleet, DataFrame, DataFrame]:
     fleet = load_fleet(spark, folder)
     settings = D.device_settings(fleet.dev_config, fleet.cursors)
-    lines = I.check_lines(U.read_uploads(fleet.upload_lines), fleet.devices, settings)
+    lines = I.check_lines(U.read_uploads(spread(fleet.upload_lines)), fleet.devices, settings)
     return fleet, settings, lines
 
 

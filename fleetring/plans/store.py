@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetring import schemas
 from fleetring.operators.devices import device_settings
-from fleetring.operators.ingest import check_lines, rejected_lines
+from fleetring.operators.ingest import rejected_lines, resolve_lines, tick_lines
 from fleetring.operators.store import (
     accepted_lines,
     advance_cursors,
@@ -29,7 +30,7 @@ from fleetring.operators.store import (
 )
 from fleetring.session import new_folder
 from fleetring.sources.snapshots import save
-from fleetring.sources.tables import Fleet, load_fleet
+from fleetring.sources.tables import Fleet, load_fleet, spread
 from fleetring.sources.uploads import read_uploads
 
 
@@ -66,8 +67,12 @@ def ingest_snapshot(
     """
     folder = folder or new_folder(spark, "snapshots")
     settings = device_settings(fleet.dev_config, fleet.cursors)
-    uploads = uploads if uploads is not None else read_uploads(fleet.upload_lines)
-    lines = save(spark, check_lines(uploads, fleet.devices, settings), folder, "lines", schemas.CHECKED_LINES)
+    uploads = uploads if uploads is not None else read_uploads(spread(fleet.upload_lines))
+    # The tick scan reads the resolved lines twice (rows and segment totals);
+    # keeping them on the executors validates every payload only once.
+    resolved = resolve_lines(uploads, fleet.devices, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = save(spark, tick_lines(resolved), folder, "lines", schemas.CHECKED_LINES)
+    resolved.unpersist()
     if stored is None:
         stored = stored_readings(migrate_legacy_ring(fleet.ring_slots, settings))
     accepted = accepted_lines(lines)

@@ -35,3 +35,16 @@ def load_fleet(spark: SparkSession, folder: str) -> Fleet:
     """Lazily read all six fleet tables from a folder of Parquet files."""
     configure(spark)
     return Fleet(**{name: read_table(spark, folder, name) for name in schemas.SOURCE_TABLES})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small feed in one Parquet row group is read by one task; the CPU-heavy
+    JSON checks then use one core.  A large feed already has many splits and
+    is returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
