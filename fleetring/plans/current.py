@@ -62,10 +62,10 @@ def upsert_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Stored readings merged with the newest line of each tick, before retention,
     published as a table of the snapshot."""
     fleet = load_fleet(spark, folder)
-    snap = ingest_snapshot(spark, fleet)
+    snap = ingest_folder(spark, folder)
     stored = R.stored_readings(R.migrate_legacy_ring(fleet.ring_slots, device_settings(fleet.dev_config, fleet.cursors)))
     merged = R.upsert_latest(stored, snap.accepted())
-    return snap_io.save(spark, merged, snap.path, "merged", schemas.READINGS)
+    return snap_io.save(spark, merged, new_folder(spark, "merged"), "readings", schemas.READINGS)
 
 
 def expire_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +134,7 @@ def uploads_to_status_events(spark: SparkSession, folder: str) -> DataFrame:
 def uploads_to_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw feed to the metrics table, written to the snapshot."""
     snap = ingest_folder(spark, folder)
-    table = snap_io.save(spark, metrics_of(snap), snap.path, "metrics", METRICS_SCHEMA)
+    table = snap_io.save(spark, metrics_of(snap), new_folder(spark, "metrics"), "metrics", METRICS_SCHEMA)
     return M.sort_metrics(table)
 
 
@@ -162,7 +162,7 @@ def timeline_drift(spark: SparkSession, folder: str) -> DataFrame:
 def retention_losses(spark: SparkSession, folder: str) -> DataFrame:
     """New ticks and stored rows that retention discarded, per device."""
     fleet = load_fleet(spark, folder)
-    snap = ingest_snapshot(spark, fleet)
+    snap = ingest_folder(spark, folder)
     migrated = R.migrate_legacy_ring(fleet.ring_slots, device_settings(fleet.dev_config, fleet.cursors))
     return RR.retention_losses(migrated, snap.accepted(), snap.readings)
 

@@ -90,9 +90,33 @@ def ingest_snapshot(
     )
 
 
+# Snapshots published in this session, by the inputs they were built from.
+_PUBLISHED: dict[tuple, Snapshot] = {}
+
+
+def input_fingerprint(spark: SparkSession, folder: str) -> tuple:
+    """Path, length and modification time of every file of the six tables."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in schemas.SOURCE_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        for status in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
+            entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 def ingest_folder(spark: SparkSession, folder: str) -> Snapshot:
-    """Ingest the whole feed of a folder of fleet tables."""
-    return ingest_snapshot(spark, load_fleet(spark, folder))
+    """The store after ingesting the whole feed of a folder of fleet tables.
+
+    A snapshot is immutable, so one published in this session from the very
+    same input files is returned again instead of ingesting twice.
+    """
+    key = (spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder))
+    if key not in _PUBLISHED:
+        _PUBLISHED[key] = ingest_snapshot(spark, load_fleet(spark, folder))
+    return _PUBLISHED[key]
 
 
 def feed_days(upload_lines: DataFrame) -> list[dt.date]:
