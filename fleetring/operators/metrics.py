@@ -81,6 +81,7 @@ def metrics(timeline: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def sort_metrics(df: DataFrame) -> DataFrame:
+    """Order by device, time, sensor and metric, nulls last."""
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in ("devname", "updatetime", "sensorname", "metric")])
 
 

@@ -94,4 +94,5 @@ def status_events(timeline: DataFrame, per_device: bool = True) -> DataFrame:
 
 
 def sort_events(events: DataFrame) -> DataFrame:
+    """Order by device name, then start time."""
     return events.orderBy(F.col("devname").asc_nulls_last(), F.col("start_time").asc_nulls_last())

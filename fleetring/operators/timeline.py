@@ -17,6 +17,7 @@ TIMELINE_COLUMNS = ["updatetime", "datastring", "devname"]
 
 
 def named_devices(devices: DataFrame) -> DataFrame:
+    """Devices that have a key and a name."""
     return devices.where(F.col("devname").isNotNull() & F.col("devid").isNotNull()).select("devid", "devname")
 
 

@@ -48,10 +48,12 @@ def timeline_of(snap: Snapshot) -> DataFrame:
 
 
 def events_of(snap: Snapshot) -> DataFrame:
+    """Status events of a snapshot's timeline, unsorted."""
     return S.status_events(timeline_of(snap))
 
 
 def metrics_of(snap: Snapshot) -> DataFrame:
+    """The metrics table of a snapshot's timeline, unsorted."""
     return M.metrics(timeline_of(snap))
 
 
@@ -225,30 +227,37 @@ def metric_cast_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Which metrics each device reports, with units, counts and first and last time."""
     return MR.metric_catalog(metrics_of(ingest_folder(spark, folder)))
 
 
 def unit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics the fleet reports under more than one unit."""
     return MR.unit_conflicts(metrics_of(ingest_folder(spark, folder)))
 
 
 def latest_metric_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest value of every metric on every device."""
     return MR.latest_metric_values(metrics_of(ingest_folder(spark, folder)))
 
 
 def metric_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly statistics per device, sensor, metric and unit."""
     return MR.metric_hourly_rollup(metrics_of(ingest_folder(spark, folder)))
 
 
 def fleet_metric_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly fleet statistics per sensor, metric and unit."""
     return MR.fleet_metric_hourly(metrics_of(ingest_folder(spark, folder)))
 
 
 def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and 95th percentile per sensor, metric and unit."""
     return MR.approx_metric_quantiles(metrics_of(ingest_folder(spark, folder)))
 
 
 def metrics_during_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of each metric while each condition is active and while it is not."""
     return MR.metrics_during_states(timeline_of(ingest_folder(spark, folder)))
 
 
@@ -256,27 +265,33 @@ def metrics_during_states(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Time each device spent in each condition, from closed intervals."""
     return SR.state_durations(events_of(ingest_folder(spark, folder)))
 
 
 def open_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions still active at the end of the data, with their age."""
     snap = ingest_folder(spark, folder)
     return SR.open_states(events_of(snap), timeline_of(snap))
 
 
 def state_time_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Time spent in each condition per UTC day."""
     return SR.state_time_daily(events_of(ingest_folder(spark, folder)))
 
 
 def concurrent_state_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The most devices in each condition at once, and when that first happened."""
     return SR.concurrent_state_peaks(events_of(ingest_folder(spark, folder)))
 
 
 def status_word_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each status word occurs per device."""
     return SR.status_word_histogram(timeline_of(ingest_folder(spark, folder)))
 
 
 def mask_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The status mask definitions each device sends over time."""
     return SR.mask_catalog(timeline_of(ingest_folder(spark, folder)))
 
 

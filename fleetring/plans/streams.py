@@ -22,6 +22,7 @@ from fleetring.streaming import reports as SR
 
 
 def feed_glob(folder: str) -> str:
+    """The feed files of a folder of fleet tables."""
     return os.path.join(folder, "upload_lines*.parquet")
 
 

@@ -211,6 +211,7 @@ def store_from_log(spark: SparkSession, fleet: Fleet, log_path: str) -> Store:
 
 
 def quarantine_from_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The rejected lines of the log, with their reason."""
     return read_log(spark, log_path).where(F.col("verdict") == "rejected").select(
         "seq", "arrived_at", "payload", "devname", "reject_reason"
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Callable
 
@@ -128,7 +127,3 @@ def refresh_stream(log: DataFrame, refresh: Callable[[str], None], checkpoint: s
 def log_stream(spark: SparkSession, log_path: str) -> DataFrame:
     """The ingest log read as a stream (only files its sink committed)."""
     return spark.readStream.schema(LOG_SCHEMA).parquet(log_path)
-
-
-def output_folder(root: str, name: str) -> str:
-    return os.path.join(root, name)
