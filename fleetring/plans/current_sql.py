@@ -1,6 +1,7 @@
 """DuckDB statements of what the post-ingest jobs return (see feed_sql)."""
 
 from fleetring.plans.feed_sql import STORE_CTE, STREAM_STORE_CTE
+from fleetring.plans.registry_sql import REGISTERED_CTE
 
 DATED_CTE = (
     STORE_CTE
@@ -99,3 +100,12 @@ FROM grid g LEFT JOIN readings r ON r.devid = g.devid AND r.tick = g.h - g.age
 )
 
 STREAM_INGEST = "WITH " + STREAM_STORE_CTE + "SELECT devid, tick, rrid, arrived_at, seq, datastring FROM readings"
+
+REGISTER_THEN_INGEST = (
+    "WITH " + REGISTERED_CTE + STORE_CTE.lstrip() + "SELECT devid, tick, rrid, arrived_at, seq, datastring FROM readings"
+)
+
+TIMELINE_AS_OF = (
+    "WITH upload_lines AS (SELECT * FROM main.upload_lines WHERE received_at <= TIMESTAMPTZ '2025-06-09 00:00:00+00'),"
+    + CURRENT_TIMELINE[len("WITH ") :]
+)

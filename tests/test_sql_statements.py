@@ -43,10 +43,13 @@ CASES = {
     "latest_reading_per_device": (current.latest_reading_per_device, current_sql.LATEST_READING_PER_DEVICE),
     "dense_timeline": (current.dense_timeline, current_sql.DENSE_TIMELINE),
     "ingest_in_batches": (current.ingest_in_batches, current_sql.INGEST_UPLOADS),
+    "register_fleet": (registry.register_fleet, registry_sql.REGISTER_FLEET),
+    "register_then_ingest": (current.register_then_ingest, current_sql.REGISTER_THEN_INGEST),
+    "timeline_as_of": (current.timeline_as_of, current_sql.TIMELINE_AS_OF),
 }
 
 # Jobs sorted by (devname, updatetime); rows tied on both keep no set order.
-SORTED = {"current_timeline", "unroll_timeline", "timeline_fixed_tick"}
+SORTED = {"current_timeline", "unroll_timeline", "timeline_fixed_tick", "timeline_as_of"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
