@@ -73,21 +73,31 @@ def current_timeline(readings: DataFrame, heads: DataFrame, devices: DataFrame)
     )
 
 
-def dense_timeline(readings: DataFrame, heads: DataFrame) -> DataFrame:
-    """Every tick of every device's ring, newest ``numrows`` ticks, dated, with
-    its reading or null.  Two stored payloads in one tick give two rows.
+# Rings are laid out in chunks of this many slots, each expanded by its own task.
+GRID_CHUNK = 65_536
+
 
-    The grid is generated per device with ``sequence``; it is as large as the
-    configured capacity, which bounds it per device.
+def ring_positions(devices: DataFrame, start: int, column: str) -> DataFrame:
+    """One row per position ``start .. start + numrows − 1`` of each device's
+    ring, in column ``column``.
+
+    A ring is first cut into chunks of :data:`GRID_CHUNK` positions, which are
+    spread over the cluster and then expanded, so a very large ring never
+    rests on one task or one in-memory array.
     """
-    grid = heads.select(
-        "devid",
-        "numrows",
-        "interval_s",
-        "head_tick",
-        "head_time",
-        F.explode(F.sequence(F.lit(0), F.col("numrows") - 1)).alias("age"),
-    ).where(F.col("numrows") >= 1)
+    chunks = devices.where(F.col("numrows") >= 1).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.expr(f"(numrows - 1) div {GRID_CHUNK}")))
+    )
+    chunks = chunks.repartition("devid", "_chunk")
+    first = F.col("_chunk") * GRID_CHUNK + start
+    last = F.least(first + GRID_CHUNK - 1, F.col("numrows") + start - 1)
+    return chunks.withColumn(column, F.explode(F.sequence(first, last))).drop("_chunk")
+
+
+def dense_timeline(readings: DataFrame, heads: DataFrame) -> DataFrame:
+    """Every tick of every device's ring, newest ``numrows`` ticks, dated, with
+    its reading or null.  Two stored payloads in one tick give two rows."""
+    grid = ring_positions(heads.select("devid", "numrows", "interval_s", "head_tick", "head_time"), 0, "age")
     grid = grid.withColumn("tick", F.col("head_tick") - F.col("age"))
     return grid.join(readings.select("devid", "tick", "datastring"), ["devid", "tick"], "left").select(
         "devid",
@@ -103,9 +113,7 @@ def slot_grid(dev_config: DataFrame, ring_slots: DataFrame) -> DataFrame:
     each distinct stored payload or null for an empty slot."""
     from fleetring.operators.devices import latest_config
 
-    grid = latest_config(dev_config).where(F.col("numrows") >= 1).select(
-        "devid", F.explode(F.sequence(F.lit(1), F.col("numrows"))).alias("rrid")
-    )
+    grid = ring_positions(latest_config(dev_config).select("devid", "numrows"), 1, "rrid").select("devid", "rrid")
     stored = (
         ring_slots.where(F.col("datastring").isNotNull() & F.col("devid").isNotNull())
         .select("devid", "rrid", "datastring")
