@@ -53,3 +53,19 @@ def test_stream_in_micro_batches_with_restart(spark, data_dir):
     assert_same_rows(got, want)
     log = SI.read_log(spark, log_path)
     assert log.count() == fleet.upload_lines.count()
+
+
+def test_last_seen_equals_batch_aggregation(spark, data_dir):
+    from fleetring.functions import payload as P
+
+    folder = os.path.join(data_dir, "odd")
+    got = spark_rows(streams.stream_device_last_seen(spark, folder))
+    root = tempfile.mkdtemp(prefix="stream-")
+    log_path = streams.run_ingest(spark, load_fleet(spark, folder), folder, root)
+    accepted = SI.read_log(spark, log_path).where(F.col("verdict") == "accepted")
+    last = accepted.groupBy("devid").agg(
+        F.count("*").alias("n"), F.max_by(F.struct("arrived_at", "seq", "payload"), F.struct("arrived_at", "seq")).alias("w")
+    )
+    first = F.get(P.lax_items(P.parse(F.col("w.payload"))), 0)
+    want = spark_rows(last.select("devid", "n", "w.arrived_at", "w.seq", P.whole_number(first, "status")))
+    assert_same_rows(got, want)
