@@ -45,11 +45,13 @@ def device_settings(dev_config: DataFrame, cursors: DataFrame) -> DataFrame:
     """Ring settings of every device that has both a config and a cursor.
 
     Columns: ``devid, dmid, numrows, interval_s, rrcid, cursor_rrid,
-    cursor_time, base_tick``.
+    cursor_time, base_tick``.  A latest config without slots or with a
+    non-positive interval cannot hold readings and counts as missing.
     One row per device; the join on ``devid`` is left to the optimizer, which
     broadcasts it when the fleet is small and shuffles it otherwise.
     """
-    return latest_config(dev_config).join(latest_cursor(cursors), "devid")
+    usable = latest_config(dev_config).where((F.col("numrows") >= 1) & (F.col("interval_s") >= 1))
+    return usable.join(latest_cursor(cursors), "devid")
 
 
 SETTING_COLUMNS = ("numrows", "interval_s", "rrcid", "cursor_rrid", "cursor_time", "base_tick")

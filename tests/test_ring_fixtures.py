@@ -73,3 +73,10 @@ def test_upload_before_the_cursor_is_late(spark):
     lines = check_lines(uploads, devices, device_settings(config, cursors))
     row = lines.first()
     assert row.reject_reason == "late" and row.tick is None
+
+
+def test_config_without_slots_holds_nothing(spark):
+    devices, config, cursors, _ = tables(spark, [(1, "SN-1", "dev")], [(1, 1, 0, 10)], [(1, 1, 1, at(0))])
+    uploads = spark.createDataFrame([(1, at(5), "{}", "dev")], UPLOADS)
+    row = check_lines(uploads, devices, device_settings(config, cursors)).first()
+    assert row.reject_reason == "unknown_device"
