@@ -19,10 +19,36 @@ from fleetring.operators.metrics import payload_items
 SAMPLE_ORDER = ("updatetime", "active", "status")
 
 
-def explode_masks(timeline: DataFrame) -> DataFrame:
+class StatusCastFailure(ValueError):
+    """Raised by a strict run when a status word or mask cannot be read."""
+
+
+def status_cast_failures(timeline: DataFrame) -> DataFrame:
+    """Payload elements whose ``status masks`` is present but not an object,
+    or whose status or a mask is present but not a 64-bit integer."""
+    items = payload_items(timeline)
+    masks = P.field(F.col("item"), "status masks")
+    status = P.field(F.col("item"), "status")
+    entries = F.map_values(P.variant_map(F.col("item"), "status masks"))
+    bad_mask = F.exists(
+        F.coalesce(entries, F.array().cast("array<variant>")),
+        lambda v: ~F.is_variant_null(v) & P.whole_number_of(v).isNull(),
+    )
+    bad_status = status.isNotNull() & ~F.is_variant_null(status) & P.whole_number(F.col("item"), "status").isNull()
+    not_object = masks.isNotNull() & P.variant_map(F.col("item"), "status masks").isNull()
+    return items.where(not_object | (masks.isNotNull() & (bad_mask | bad_status))).select("updatetime", "devname", "datastring")
+
+
+def explode_masks(timeline: DataFrame, strict: bool = False) -> DataFrame:
     """One sample per entry of ``status masks``: ``updatetime, devname, state,
     mask, status``.  Payloads whose masks are missing, null or not an object
-    give no samples."""
+    give no samples, and values that are not integers read as null.
+
+    ``strict=True`` raises :class:`StatusCastFailure` instead when any payload
+    has such a mask field or value.
+    """
+    if strict and status_cast_failures(timeline).limit(1).count() > 0:
+        raise StatusCastFailure("status words or masks that cannot be read; see status_cast_failures")
     items = payload_items(timeline)
     return items.select(
         "updatetime",
@@ -86,10 +112,11 @@ def pair_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def status_events(timeline: DataFrame, per_device: bool = True) -> DataFrame:
+def status_events(timeline: DataFrame, per_device: bool = True, strict: bool = False) -> DataFrame:
     """Condition intervals: ``state, start_time, end_time, status, devname``,
     ``status`` being the word at the rise in hex.  Unsorted."""
-    pairs = pair_edges(detect_edges(flag_activity(explode_masks(timeline)), per_device=per_device))
+    samples = explode_masks(timeline, strict=strict)
+    pairs = pair_edges(detect_edges(flag_activity(samples), per_device=per_device))
     return pairs.select("state", "start_time", "end_time", P.hex_word(F.col("status")).alias("status"), "devname")
 
 

@@ -34,7 +34,9 @@ def rounded_steps(elapsed_us: str, interval_us: str) -> Column:
     return F.expr(f"(2 * ({elapsed_us}) + {interval_us}) div (2 * {interval_us})")
 
 
-def assign_ticks(resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS) -> DataFrame:
+def assign_ticks(
+    resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS, fixed_tick_s: int | None = None
+) -> DataFrame:
     """Number the tick of every accepted line.
 
     Input: resolved lines with the ring settings of their device
@@ -44,6 +46,9 @@ def assign_ticks(resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS) ->
     the previous line (or the cursor time) and ``tick`` = the cursor's tick plus
     the running sum of steps, and ``rrid`` = the ring slot of that tick.
     Rejected lines keep their reason and get null ``step``, ``tick``, ``rrid``.
+
+    ``fixed_tick_s`` replaces every device's interval with a fixed tick, as
+    the original ring update did with 10 seconds.
     """
     t = F.unix_micros("arrived_at")
     reason = F.coalesce(
@@ -53,7 +58,7 @@ def assign_ticks(resolved: DataFrame, segment_seconds: int = SEGMENT_SECONDS) ->
     lines = (
         resolved.withColumn("reject_reason", reason)
         .withColumn("_t", t)
-        .withColumn("_i", F.col("interval_s") * MICROS)
+        .withColumn("_i", (F.lit(fixed_tick_s) if fixed_tick_s else F.col("interval_s")).cast("bigint") * MICROS)
         .withColumn("_rejected", F.col("reject_reason").isNotNull())
         .withColumn("_seg", F.floor(F.col("_t") / (segment_seconds * MICROS)))
     )

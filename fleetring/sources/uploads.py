@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Name given to lines that carry no tab, as the collector does.
@@ -34,3 +34,34 @@ def read_uploads(upload_lines: DataFrame) -> DataFrame:
             F.when(has_tab, tail).otherwise(F.lit(DEFAULT_DEVNAME)).alias("devname"),
         )
     )
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read collector output files as feed rows ``line_id, received_at, line``.
+
+    Each text line is one upload; a file's modification time is the arrival
+    time of its lines, as the collector writes one file per upload.
+    ``line_id`` keeps the order of lines within a file split and is fixed for
+    a fixed set of files; it is computed per partition, with no shuffle.
+    """
+    return spark.read.format("text").load(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )
+
+
+def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Collector output files read as a stream of ``line_id, received_at, line``.
+
+    ``line_id`` orders the lines of one micro-batch; a stream's order across
+    batches is the order in which files arrive.
+    """
+    reader = spark.readStream.format("text")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+    )

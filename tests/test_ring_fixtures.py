@@ -80,3 +80,14 @@ def test_config_without_slots_holds_nothing(spark):
     uploads = spark.createDataFrame([(1, at(5), "{}", "dev")], UPLOADS)
     row = check_lines(uploads, devices, device_settings(config, cursors)).first()
     assert row.reject_reason == "unknown_device"
+
+
+def test_fixed_tick_replaces_the_interval(spark):
+    from fleetring.operators.ingest import resolve_lines
+    from fleetring.operators.ticks import assign_ticks
+
+    devices, config, cursors, _ = tables(spark, [(1, "SN-1", "dev")], [(1, 1, 100, 60)], [(1, 1, 1, at(0))])
+    uploads = spark.createDataFrame([(1, at(60), "{}", "dev"), (2, at(125), "{}", "dev")], UPLOADS)
+    resolved = resolve_lines(uploads, devices, device_settings(config, cursors))
+    assert [r.tick for r in assign_ticks(resolved).orderBy("seq").collect()] == [1, 2]
+    assert [r.tick for r in assign_ticks(resolved, fixed_tick_s=10).orderBy("seq").collect()] == [6, 13]

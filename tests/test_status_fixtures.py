@@ -68,3 +68,17 @@ def test_masks_as_text_and_repeated_keys(spark):
         (at(30), '[{"status":0,"status masks":{"s":1}}]', "dev"),
     ]
     assert events(timeline(spark, rows)) == [("dev", "s", 10.0, 30.0, "0x1")]
+
+
+def test_strict_run_fails_on_unreadable_masks(spark):
+    import pytest
+
+    from fleetring.operators.status import StatusCastFailure, status_cast_failures
+
+    good = timeline(spark, [(at(0), payload(1, {"s": 1}), "dev"), (at(10), '{"status":3}', "dev")])
+    assert status_events(good, strict=True).count() == 0
+    for text in ('{"status masks":null}', '{"status":1,"status masks":[1]}', '{"status":1,"status masks":{"s":"x"}}', '{"status":1.5,"status masks":{"s":1}}'):
+        bad = timeline(spark, [(at(0), text, "dev")])
+        assert status_cast_failures(bad).count() == 1
+        with pytest.raises(StatusCastFailure):
+            status_events(bad, strict=True)
