@@ -1,0 +1,125 @@
+"""The original in-place ring update, replayed upload by upload.
+
+The original system handled one upload per database session.  It moved the
+device's cursor by the elapsed time since the cursor's own time, rounded to
+fixed 10-second ticks, subtracted the ring size once when the position ran
+past it, wrote the payload into the slot at the new position when that slot
+row existed, emptied the slots strictly between the old and the new position
+(around the wrap) and re-dated the cursor to the upload.  Long silences,
+clocks set back and uploads under 5 seconds apart therefore lose or misdate
+readings; this module reproduces that, for comparison with the store.
+
+Only the cursor recurrence is sequential.  It runs per device over the feed
+in order (see :mod:`fleetring.streaming.legacy`) and yields one event per
+upload; the ring content then follows in bulk: a slot holds the payload of its
+last write unless a later upload emptied it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetring.operators.devices import latest_config, latest_cursor
+
+# Tick length the original update used for every device.
+LEGACY_TICK_S = 10
+
+MICROS = 1_000_000
+
+# A payload field that the original bulk load read as SQL NULL.
+NULL_FIELD = "\\N"
+
+
+def legacy_step(elapsed_us: int, tick_s: int = LEGACY_TICK_S) -> int:
+    """Elapsed time in ticks, rounded half away from zero."""
+    tick_us = tick_s * MICROS
+    half = tick_us // 2
+    if elapsed_us >= 0:
+        return (elapsed_us + half) // tick_us
+    return -((-elapsed_us + half) // tick_us)
+
+
+def replay_cursor(slot: int, time_us: int, numrows: int, times_us, tick_s: int = LEGACY_TICK_S):
+    """Cursor positions after each upload: ``(old slot, new slot)`` pairs and
+    the final ``(slot, time)``.  The ring size is subtracted at most once."""
+    moves = []
+    for t in times_us:
+        point = legacy_step(int(t) - time_us, tick_s) + slot
+        new = point - numrows if point > numrows else point
+        moves.append((slot, new))
+        slot, time_us = new, int(t)
+    return moves, (slot, time_us)
+
+
+def legacy_resolution(devices: DataFrame, dev_config: DataFrame, cursors: DataFrame) -> DataFrame:
+    """Device name to the smallest device key holding it, with that device's
+    ring size and cursor when it has both; other names move nothing."""
+    names = (
+        devices.where(F.col("devname").isNotNull() & F.col("devid").isNotNull())
+        .groupBy("devname")
+        .agg(F.min("devid").alias("devid"))
+    )
+    ring = latest_config(dev_config).select("devid", "numrows").join(
+        latest_cursor(cursors).select("devid", "rrcid", "cursor_rrid", "cursor_time"), "devid"
+    )
+    return names.join(ring, "devid")
+
+
+def ring_after_replay(ring_slots: DataFrame, events: DataFrame) -> DataFrame:
+    """The exported ring after the replayed uploads.
+
+    ``events`` has one row per applied upload: ``seq, devid, old_rrid,
+    new_rrid, datastring`` (null when nothing is written).  Writes reach only
+    slot rows that exist; every existing row strictly between the old and the
+    new position, around the wrap, is emptied.  Each row keeps the outcome of
+    the last upload that touched its slot.
+    """
+    rows = ring_slots
+    top = rows.where(F.col("devid").isNotNull()).groupBy("devid").agg(F.max("rrid").alias("_top"))
+    writes = events.where(F.col("datastring").isNotNull()).select(
+        "devid", F.col("new_rrid").alias("rrid"), "seq", "datastring"
+    )
+    # Spans are clipped to the slot rows the device has: a cursor that ran
+    # past the ring empties at most every row it has.
+    old, new, high = F.col("old_rrid"), F.col("new_rrid"), F.col("_top").cast("bigint")
+
+    def span(a, b):
+        return F.struct(F.greatest(a, F.lit(1).cast("bigint")).alias("a"), F.least(b, high).alias("b"))
+
+    spans = events.join(top, "devid").select(
+        "devid",
+        "seq",
+        F.when(old < new, F.array(span(old + 1, new - 1)))
+        .when(old > new, F.array(span(F.lit(1), new - 1), span(old + 1, high)))
+        .otherwise(F.array().cast("array<struct<a:bigint,b:bigint>>"))
+        .alias("_spans"),
+    )
+    emptied = (
+        spans.select("devid", "seq", F.explode("_spans").alias("s"))
+        .where(F.col("s.a") <= F.col("s.b"))
+        .select("devid", "seq", F.explode(F.sequence(F.col("s.a"), F.col("s.b"))).alias("rrid"))
+        .select("devid", "rrid", "seq", F.lit(None).cast("string").alias("datastring"))
+    )
+    last = (
+        writes.unionByName(emptied)
+        .groupBy("devid", "rrid")
+        .agg(F.max_by(F.struct("datastring"), "seq").alias("_last"))
+    )
+    return rows.join(last, ["devid", "rrid"], "left").select(
+        "devid",
+        "rrid",
+        F.when(F.col("_last").isNotNull(), F.col("_last.datastring")).otherwise(F.col("datastring")).alias("datastring"),
+    )
+
+
+def cursors_after_replay(cursors: DataFrame, events: DataFrame) -> DataFrame:
+    """Cursors after the replay: each moved cursor at its last position and
+    upload time, which may lie outside the ring after a long silence."""
+    last = events.groupBy("rrcid").agg(F.max_by(F.struct("new_rrid", "arrived_us"), "seq").alias("_m"))
+    return cursors.join(last, "rrcid", "left").select(
+        "rrcid",
+        F.coalesce(F.col("_m.new_rrid").cast("int"), F.col("rrid")).alias("rrid"),
+        "devid",
+        F.coalesce(F.timestamp_micros(F.col("_m.arrived_us")), F.col("updatetime")).alias("updatetime"),
+    )

@@ -1,0 +1,96 @@
+"""Replay of the original ring update over the feed stream, in feed order.
+
+The cursor of each device is state carried between micro-batches; each
+micro-batch moves it one upload at a time, which is the sequential part of the
+original update.  Every applied upload becomes an event row; the ring content
+follows from the events in bulk (:func:`fleetring.operators.legacy.ring_after_replay`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from fleetring.operators.legacy import NULL_FIELD, legacy_resolution, replay_cursor
+from fleetring.operators.validate import validate_payloads
+from fleetring.sources.tables import Fleet
+from fleetring.sources.uploads import read_uploads
+
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("devid", T.LongType()),
+        T.StructField("rrcid", T.LongType()),
+        T.StructField("arrived_us", T.LongType()),
+        T.StructField("old_rrid", T.LongType()),
+        T.StructField("new_rrid", T.LongType()),
+        T.StructField("datastring", T.StringType()),
+    ]
+)
+
+STATE_SCHEMA = T.StructType([T.StructField("rrid", T.LongType()), T.StructField("time_us", T.LongType())])
+
+
+def move_cursor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one device's uploads of a micro-batch in feed order."""
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    first = pdf.iloc[0]
+    slot, time_us = state.get if state.exists else (int(first["cursor_rrid"]), int(first["cursor_us"]))
+    moves, (slot, time_us) = replay_cursor(slot, time_us, int(first["numrows"]), pdf["arrived_us"].tolist())
+    state.update((slot, time_us))
+    yield pd.DataFrame(
+        {
+            "seq": pdf["seq"].to_numpy(),
+            "devid": pdf["devid"].to_numpy(),
+            "rrcid": pdf["rrcid"].to_numpy(),
+            "arrived_us": pdf["arrived_us"].to_numpy(),
+            "old_rrid": [m[0] for m in moves],
+            "new_rrid": [m[1] for m in moves],
+            "datastring": pdf["datastring"].to_numpy(),
+        }
+    )
+
+
+def legacy_events(lines: DataFrame, fleet: Fleet) -> DataFrame:
+    """Events of the uploads the original update applied, from a feed stream.
+
+    Uploads whose payload is not JSON or too large failed as a whole and move
+    nothing, as do names no usable device holds.  A payload field of ``\\N``
+    was loaded as NULL: it moves the cursor without writing.
+    """
+    uploads = validate_payloads(read_uploads(lines)).where(
+        F.col("reject_reason").isNull() | (F.col("payload") == NULL_FIELD)
+    )
+    applied = uploads.join(legacy_resolution(fleet.devices, fleet.dev_config, fleet.cursors), "devname")
+    keyed = applied.select(
+        "seq",
+        "devid",
+        "rrcid",
+        "numrows",
+        "cursor_rrid",
+        F.unix_micros("cursor_time").alias("cursor_us"),
+        F.unix_micros("arrived_at").alias("arrived_us"),
+        F.when(F.col("payload") != NULL_FIELD, F.col("payload")).alias("datastring"),
+    )
+    return keyed.groupBy("devid").applyInPandasWithState(
+        move_cursor, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def legacy_replay(lines: DataFrame, fleet: Fleet, events_path: str, checkpoint: str) -> StreamingQuery:
+    """Start the replay; events are appended to ``events_path`` exactly once."""
+    return (
+        legacy_events(lines, fleet)
+        .writeStream.format("parquet")
+        .option("path", events_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -1,0 +1,60 @@
+"""The original in-place update, replayed: hand-traced results of the original."""
+
+import os
+import tempfile
+
+import pytest
+
+from fleetring import schemas
+from fleetring.operators.devices import device_settings
+from fleetring.operators.legacy import cursors_after_replay, legacy_step, replay_cursor, ring_after_replay
+from fleetring.operators.timeline import timeline_fixed_tick
+from fleetring.sources.tables import Fleet
+from fleetring.streaming.ingest import feed_stream
+from fleetring.streaming.legacy import EVENT_SCHEMA, legacy_replay
+from tests.builders import at, seconds, tables
+
+F3 = [(10, "A"), (21, "B"), (24, "C"), (49, "D"), (60, "E"), (79, "F")]
+
+
+def replay(spark, arrivals):
+    devices, config, cursors, ring = tables(
+        spark, [(1, "SN-1", "dev")], [(1, 1, 6, 10)], [(1, 1, 1, at(0))], [(s, 1, None) for s in range(1, 7)]
+    )
+    feed = tempfile.mkdtemp(prefix="legacy-feed-")
+    lines = [(i + 1, at(t), '{"p":"%s"}\tdev' % p) for i, (t, p) in enumerate(arrivals)]
+    spark.createDataFrame(lines, schemas.UPLOAD_LINES).coalesce(1).write.parquet(os.path.join(feed, "part0"))
+    root = tempfile.mkdtemp(prefix="legacy-")
+    fleet = Fleet(None, None, devices, config, cursors, ring)
+    query = legacy_replay(feed_stream(spark, os.path.join(feed, "part*")), fleet, f"{root}/events", f"{root}/checkpoint")
+    query.awaitTermination()
+    events = spark.read.schema(EVENT_SCHEMA).parquet(f"{root}/events")
+    new_ring = ring_after_replay(ring, events)
+    new_cursors = cursors_after_replay(cursors, events)
+    timeline = timeline_fixed_tick(new_ring, device_settings(config, new_cursors), devices)
+    return sorted((seconds(r.updatetime), r.datastring[6]) for r in timeline.collect()), new_cursors.first().rrid
+
+
+def test_rounding_and_single_wrap():
+    assert [legacy_step(us) for us in (4_999_999, 5_000_000, -5_000_000, -4_999_999)] == [0, 1, -1, 0]
+    moves, final = replay_cursor(3, 0, 6, [100_000_000])
+    assert moves == [(3, 7)] and final == (7, 100_000_000)
+
+
+def test_agrees_with_the_store_without_anomalies(spark):
+    got, _ = replay(spark, F3)
+    assert got == [(49.0, "D"), (59.0, "E"), (79.0, "F")]
+
+
+@pytest.mark.parametrize(
+    "arrival, expected, slot",
+    [
+        (139, [(109.0, "D"), (119.0, "E"), (139.0, "X")], 3),
+        (179, [(119.0, "E"), (139.0, "F")], 7),
+        (59, [(19.0, "F"), (59.0, "X")], 1),
+    ],
+)
+def test_original_losses_and_misdating(spark, arrival, expected, slot):
+    got, cursor_slot = replay(spark, F3 + [(arrival, "X")])
+    assert got == expected
+    assert cursor_slot == slot
