@@ -13,14 +13,16 @@ from fleetring.operators import sessions as S
 from fleetring.operators import ticks as K
 from fleetring.operators import validate as V
 from fleetring.sources import uploads as U
-from fleetring.sources.tables import Fleet, load_fleet, spread
+from fleetring.sources.tables import Fleet, load_fleet
 
 
 def _checked(spark: SparkSession, folder: str) -> tuple[Fleet, DataFrame, DataFrame]:
+    """The fleet, its device settings and the checked lines its ingest published."""
+    from fleetring.plans.store import ingest_folder
+
     fleet = load_fleet(spark, folder)
     settings = D.device_settings(fleet.dev_config, fleet.cursors)
-    lines = I.check_lines(U.read_uploads(spread(fleet.upload_lines)), fleet.devices, settings)
-    return fleet, settings, lines
+    return fleet, settings, ingest_folder(spark, folder).lines
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
