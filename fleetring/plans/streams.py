@@ -21,12 +21,19 @@ from fleetring.streaming import ingest as SI
 from fleetring.streaming import reports as SR
 
 
+# Feed files per micro-batch: bounds what one device's state function sees at
+# once when a stream catches up on a large backlog.
+FILES_PER_TRIGGER = 100
+
+
 def feed_glob(folder: str) -> str:
     """The feed files of a folder of fleet tables."""
     return os.path.join(folder, "upload_lines*.parquet")
 
 
-def run_ingest(spark: SparkSession, fleet: Fleet, folder: str, root: str, files_per_trigger: int | None = None) -> str:
+def run_ingest(
+    spark: SparkSession, fleet: Fleet, folder: str, root: str, files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> str:
     """Run the ingest stream over the folder's feed; returns the log path."""
     log_path, checkpoint = SI.log_folders(root)
     query = SI.stream_ingest(SI.feed_stream(spark, feed_glob(folder), files_per_trigger), fleet, log_path, checkpoint)
@@ -46,7 +53,9 @@ def stream_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per device name in closed 5-minute windows of the live feed."""
     root = new_folder(spark, "streams")
     out = os.path.join(root, "counts")
-    query = SR.upload_counts_stream(SI.feed_stream(spark, feed_glob(folder)), out, os.path.join(root, "checkpoint"))
+    query = SR.upload_counts_stream(
+        SI.feed_stream(spark, feed_glob(folder), FILES_PER_TRIGGER), out, os.path.join(root, "checkpoint")
+    )
     query.awaitTermination()
     return spark.read.schema(SR.COUNTS_SCHEMA).parquet(out)
 
@@ -100,7 +109,8 @@ def legacy_ring_update(spark: SparkSession, folder: str) -> DataFrame:
     fleet = load_fleet(spark, folder)
     root = new_folder(spark, "streams")
     events_path = os.path.join(root, "legacy_events")
-    query = legacy_replay(SI.feed_stream(spark, feed_glob(folder)), fleet, events_path, os.path.join(root, "checkpoint"))
+    lines = SI.feed_stream(spark, feed_glob(folder), FILES_PER_TRIGGER)
+    query = legacy_replay(lines, fleet, events_path, os.path.join(root, "checkpoint"))
     query.awaitTermination()
     events = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
     return ring_after_replay(fleet.ring_slots, events)
