@@ -74,8 +74,8 @@ def assign_ticks(
         ),
     )
 
-    # Segment totals are grouped on the window's own keys, so they reuse its
-    # shuffle; rejected lines form segments of their own that are never used.
+    # Segment totals are grouped on the window's own keys, so they need no
+    # shuffle of their own; rejected lines form segments that are never used.
     per_device = Window.partitionBy("devid", "_rejected").orderBy("_seg")
     segments = lines.groupBy(*keys).agg(
         F.min("_t").alias("_first_t"),
