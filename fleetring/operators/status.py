@@ -69,23 +69,56 @@ def flag_activity(masks: DataFrame) -> DataFrame:
     )
 
 
+# Length of the time segments of the fleet-wide edge comparison.
+GLOBAL_SEGMENT_SECONDS = 60
+
+
+def previous_active(flags: DataFrame, keys: list[str], order: list[str], segment_seconds: int) -> DataFrame:
+    """Add ``_prev``: ``active`` of the previous sample in ``order`` within
+    ``keys``, and ``_has_prev``.
+
+    The comparison runs inside time segments; a small table with the last
+    sample of every segment carries the value across segments, so no key's
+    samples need to meet in one task.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    rows = flags.withColumn("_seg", F.floor(F.unix_micros("updatetime") / (segment_seconds * 1_000_000)))
+    local = Window.partitionBy(*keys, "_seg").orderBy(*sort)
+    rows = rows.withColumn("_lp", F.lag(F.struct(F.col("active").alias("v"))).over(local))
+    # Structs order field by field with nulls first, as the samples do.
+    last = rows.groupBy(*keys, "_seg").agg(
+        F.max_by(F.struct(F.col("active").alias("v")), F.struct(*order)).alias("_last")
+    )
+    carry = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_seg"))).select(
+        *keys, "_seg", "_carry"
+    )
+    prev = F.coalesce(F.col("_lp"), F.col("_carry"))
+    return (
+        rows.join(carry, [*keys, "_seg"])
+        .withColumn("_has_prev", prev.isNotNull())
+        .withColumn("_prev", prev.getField("v"))
+        .drop("_seg", "_lp", "_carry")
+    )
+
+
 def detect_edges(flags: DataFrame, per_device: bool = True) -> DataFrame:
     """Add ``is_rising_edge`` and ``is_falling_edge`` by comparing each sample
     with the previous one of its state.
 
-    ``per_device=False`` compares across all devices of a state, ordered by
-    time and then device name, as the original dashboard view did; it has only
-    as many window partitions as there are states.
+    Per device, a state's samples are bounded by the device's ring capacity
+    and are compared in one window.  ``per_device=False`` compares across all
+    devices of a state, ordered by time and then device name, as the original
+    dashboard view did; those samples grow with the fleet, so the comparison
+    runs in time segments (:func:`previous_active`).
     """
     if per_device:
         w = Window.partitionBy("devname", "state").orderBy(*[F.col(c).asc_nulls_first() for c in SAMPLE_ORDER])
+        flagged = flags.withColumn("_prev", F.lag("active").over(w))
     else:
-        order = ("updatetime", "devname", "active", "status")
-        w = Window.partitionBy("state").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    prev = F.lag("active").over(w)
+        order = ["updatetime", "devname", "active", "status"]
+        flagged = previous_active(flags, ["state"], order, GLOBAL_SEGMENT_SECONDS).drop("_has_prev")
     return (
-        flags.withColumn("_prev", prev)
-        .withColumn("is_rising_edge", F.coalesce((F.col("_prev") == 0) & (F.col("active") == 1), F.lit(False)))
+        flagged.withColumn("is_rising_edge", F.coalesce((F.col("_prev") == 0) & (F.col("active") == 1), F.lit(False)))
         .withColumn("is_falling_edge", F.coalesce((F.col("_prev") == 1) & (F.col("active") == 0), F.lit(False)))
         .drop("_prev")
     )

@@ -103,21 +103,29 @@ def active(mask, status):
     return 1 if word > 0 else 0
 
 
-def event_rows(timeline_rows):
+def _nulls_first(value):
+    return (value is not None, value if value is not None else 0)
+
+
+def event_rows(timeline_rows, per_device=True):
+    """Condition intervals; ``per_device=False`` compares samples across the
+    devices of a state, ordered by time and then device name (bytewise).
+    Either way a rise ends at the earliest later fall of its device and state."""
     groups = {}
     for updatetime, devname, state, mask, status in mask_rows(timeline_rows):
-        groups.setdefault((devname, state), []).append((updatetime, active(mask, status), status))
-    out = []
-    for (devname, state), samples in groups.items():
-        samples.sort(key=lambda s: (s[0], s[1] is not None, s[1] or 0, s[2] is not None, s[2] or 0))
-        rises, falls = [], []
+        key = (devname, state) if per_device else state
+        groups.setdefault(key, []).append((updatetime, devname, state, active(mask, status), status))
+    rises, falls = [], {}
+    for samples in groups.values():
+        samples.sort(key=lambda s: (s[0], s[1].encode("utf-8"), _nulls_first(s[3]), _nulls_first(s[4])))
         for prev, cur in zip(samples, samples[1:]):
-            if prev[1] == 0 and cur[1] == 1:
+            if prev[3] == 0 and cur[3] == 1:
                 rises.append(cur)
-            if prev[1] == 1 and cur[1] == 0:
-                falls.append(cur[0])
-        for start, _, status in rises:
-            later = [t for t in falls if t > start]
-            hexword = "0x" + format(status & (2**64 - 1), "x")
-            out.append((state, start, min(later) if later else None, hexword, devname))
+            if prev[3] == 1 and cur[3] == 0:
+                falls.setdefault((cur[1], cur[2]), []).append(cur[0])
+    out = []
+    for start, devname, state, _, status in rises:
+        later = [t for t in falls.get((devname, state), []) if t > start]
+        hexword = "0x" + format(status & (2**64 - 1), "x")
+        out.append((state, start, min(later) if later else None, hexword, devname))
     return out

@@ -38,3 +38,10 @@ def test_status_events(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
     want = _norm(brute.event_rows(_timeline(spark, folder)))
     assert_same_rows(spark_rows(ring.status_events(spark, folder)), want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_status_events_with_fleet_wide_edges(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    want = _norm(brute.event_rows(_timeline(spark, folder), per_device=False))
+    assert_same_rows(spark_rows(ring.status_events_global_edges(spark, folder)), want)
