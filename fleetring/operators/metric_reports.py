@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetring.functions import payload as P
@@ -163,3 +163,37 @@ def metrics_during_states(timeline: DataFrame) -> DataFrame:
         .groupBy("devname", "state", "sensorname", "metric", "unit", "active")
         .agg(F.count("*").alias("n"), F.avg("value").cast("double").alias("avg_value"))
     )
+
+
+def sensor_dropouts(timeline: DataFrame) -> DataFrame:
+    """Sensors a device stopped reporting while the device kept uploading.
+
+    One row per device name and sensor whose block is missing from the
+    device's newest readings: ``first_seen`` and ``last_seen`` of the sensor,
+    the device's newest time, and ``n_missing``, the device's timeline rows
+    after the sensor's last appearance.  Counting later rows is a reverse
+    running count per device (bounded by its ring), joined on the exact time.
+    """
+    from fleetring.operators.metrics import explode_sensors
+
+    blocks = explode_sensors(timeline).where(F.col("sensorname").isNotNull())
+    seen = blocks.groupBy("devname", "sensorname").agg(
+        F.min("updatetime").alias("first_seen"), F.max("updatetime").alias("last_seen")
+    )
+    later = (
+        Window.partitionBy("devname")
+        .orderBy(F.col("_t").desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    per_time = (
+        timeline.select("devname", "updatetime", F.unix_micros("updatetime").alias("_t"))
+        .withColumn("n_missing", F.count("*").over(later))
+        .withColumn("device_last", F.max("updatetime").over(Window.partitionBy("devname")))
+        .select("devname", F.col("updatetime").alias("last_seen"), "n_missing", "device_last")
+        .distinct()
+    )
+    return (
+        seen.join(per_time, ["devname", "last_seen"])
+        .where(F.col("n_missing") > 0)
+        .select("devname", "sensorname", "first_seen", "last_seen", "device_last", "n_missing")
+    )

@@ -261,6 +261,11 @@ def metrics_during_states(spark: SparkSession, folder: str) -> DataFrame:
     return MR.metrics_during_states(timeline_of(ingest_folder(spark, folder)))
 
 
+def sensor_dropouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors missing from a device's newest readings after ingest."""
+    return MR.sensor_dropouts(timeline_of(ingest_folder(spark, folder)))
+
+
 # Condition reports.
 
 
