@@ -1,6 +1,6 @@
-"""The original in-place ring update, replayed upload by upload.
+"""The legacy in-place ring update, replayed upload by upload.
 
-The original system handled one upload per database session.  It moved the
+The legacy ring store handled one upload per database session.  It moved the
 device's cursor by the elapsed time since the cursor's own time, rounded to
 fixed 10-second ticks, subtracted the ring size once when the position ran
 past it, wrote the payload into the slot at the new position when that slot
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from fleetring.operators.devices import latest_config, latest_cursor
 
-# Tick length the original update used for every device.
+# Tick length the legacy update used for every device.
 LEGACY_TICK_S = 10
 
 MICROS = 1_000_000
 
-# A payload field that the original bulk load read as SQL NULL.
+# A payload field that the legacy bulk load read as SQL NULL.
 NULL_FIELD = "\\N"
 
 

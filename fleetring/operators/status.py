@@ -107,7 +107,7 @@ def detect_edges(flags: DataFrame, per_device: bool = True) -> DataFrame:
 
     Per device, a state's samples are bounded by the device's ring capacity
     and are compared in one window.  ``per_device=False`` compares across all
-    devices of a state, ordered by time and then device name, as the original
+    devices of a state, ordered by time and then device name, as the legacy
     dashboard view did; those samples grow with the fleet, so the comparison
     runs in time segments (:func:`previous_active`).
     """

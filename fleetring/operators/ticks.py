@@ -48,7 +48,7 @@ def assign_ticks(
     Rejected lines keep their reason and get null ``step``, ``tick``, ``rrid``.
 
     ``fixed_tick_s`` replaces every device's interval with a fixed tick, as
-    the original ring update did with 10 seconds.
+    the legacy ring update did with 10 seconds.
     """
     t = F.unix_micros("arrived_at")
     reason = F.coalesce(

@@ -36,7 +36,7 @@ def unroll_timeline(migrated: DataFrame, devices: DataFrame) -> DataFrame:
 def timeline_fixed_tick(ring_slots: DataFrame, settings: DataFrame, devices: DataFrame, tick_s: int = 10) -> DataFrame:
     """The ring timeline with slots at or before the cursor dated in fixed
     ``tick_s``-second steps and older slots in the device's own interval, the
-    dating of the original ring view.  Same rows as :func:`unroll_timeline`."""
+    dating of the legacy ring view.  Same rows as :func:`unroll_timeline`."""
     ring = (
         ring_slots.where(F.col("datastring").isNotNull() & F.col("devid").isNotNull())
         .select("devid", "rrid", "datastring")

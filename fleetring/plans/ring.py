@@ -30,7 +30,7 @@ def unroll_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timeline_fixed_tick(spark: SparkSession, folder: str) -> DataFrame:
-    """The ring timeline dated as the original view did (10 s before the cursor)."""
+    """The ring timeline dated as the legacy view did (10 s before the cursor)."""
     fleet = load_fleet(spark, folder)
     settings = D.device_settings(fleet.dev_config, fleet.cursors)
     return T.sort_timeline(T.timeline_fixed_tick(fleet.ring_slots, settings, fleet.devices))
@@ -80,7 +80,7 @@ def status_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_events_global_edges(spark: SparkSession, folder: str) -> DataFrame:
     """Condition intervals with edges compared across all devices of a state,
-    as the original dashboard view computed them."""
+    as the legacy dashboard view computed them."""
     return S.sort_events(S.status_events(_ring_timeline(spark, folder), per_device=False))
 
 

@@ -101,7 +101,7 @@ def stream_status_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_ring_update(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported ring after replaying the feed through the original in-place
+    """The exported ring after replaying the feed through the legacy in-place
     update, upload by upload, with its lost and misdated readings."""
     from fleetring.operators.legacy import ring_after_replay
     from fleetring.streaming.legacy import EVENT_SCHEMA, legacy_replay

@@ -1,8 +1,8 @@
-"""Replay of the original ring update over the feed stream, in feed order.
+"""Replay of the legacy ring update over the feed stream, in feed order.
 
 The cursor of each device is state carried between micro-batches; each
 micro-batch moves it one upload at a time, which is the sequential part of the
-original update.  Every applied upload becomes an event row; the ring content
+legacy update.  Every applied upload becomes an event row; the ring content
 follows from the events in bulk (:func:`fleetring.operators.legacy.ring_after_replay`).
 """
 
@@ -58,7 +58,7 @@ def move_cursor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
 
 def legacy_events(lines: DataFrame, fleet: Fleet) -> DataFrame:
-    """Events of the uploads the original update applied, from a feed stream.
+    """Events of the uploads the legacy update applied, from a feed stream.
 
     Uploads whose payload is not JSON or too large failed as a whole and move
     nothing, as do names no usable device holds.  A payload field of ``\\N``

@@ -1,4 +1,4 @@
-"""The original in-place update, replayed: hand-traced results of the original."""
+"""The legacy in-place update, replayed: hand-traced results of the legacy store."""
 
 import os
 import tempfile
@@ -54,7 +54,7 @@ def test_agrees_with_the_store_without_anomalies(spark):
         (59, [(19.0, "F"), (59.0, "X")], 1),
     ],
 )
-def test_original_losses_and_misdating(spark, arrival, expected, slot):
+def test_legacy_losses_and_misdating(spark, arrival, expected, slot):
     got, cursor_slot = replay(spark, F3 + [(arrival, "X")])
     assert got == expected
     assert cursor_slot == slot
