@@ -54,3 +54,26 @@ def online_sessions(accepted: DataFrame, gap_seconds: int = 600, segment_seconds
             ((F.col("_end") - F.col("_session")) / F.lit(1_000_000.0)).alias("duration_s"),
         )
     )
+
+
+def uptime_daily(sessions: DataFrame) -> DataFrame:
+    """Online time per device and UTC day: sessions split at midnights.
+
+    One row per ``(devid, day)`` a session touches: ``online_seconds`` = the
+    session time inside that day, ``n_sessions`` = sessions touching it (a
+    session of one upload counts with zero seconds).
+    """
+    day_us = 86_400 * MICROS
+    s, e = F.unix_micros("session_start"), F.unix_micros("session_end")
+    days = sessions.select(
+        "devid",
+        s.alias("_s"),
+        e.alias("_e"),
+        F.explode(F.sequence(F.floor(s / day_us), F.floor(e / day_us))).alias("_d"),
+    )
+    inside = F.least(F.col("_e"), (F.col("_d") + 1) * day_us) - F.greatest(F.col("_s"), F.col("_d") * day_us)
+    return (
+        days.withColumn("_in", F.greatest(inside, F.lit(0)))
+        .groupBy("devid", F.date_from_unix_date(F.col("_d").cast("int")).alias("day"))
+        .agg((F.sum("_in") / F.lit(float(MICROS))).alias("online_seconds"), F.count("*").alias("n_sessions"))
+    )

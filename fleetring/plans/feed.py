@@ -199,6 +199,12 @@ def connectivity_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return S.online_sessions(lines.where(F.col("tick").isNotNull()), gap_seconds=600)
 
 
+def device_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Online time and sessions per device and UTC day."""
+    _, _, lines = _checked(spark, folder)
+    return S.uptime_daily(S.online_sessions(lines.where(F.col("tick").isNotNull()), gap_seconds=600))
+
+
 def tick_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, accepted lines that landed in an already written tick."""
     _, _, lines = _checked(spark, folder)
