@@ -55,8 +55,6 @@ SORTED = {"current_timeline", "unroll_timeline", "timeline_fixed_tick", "timelin
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_dir, name, scale):
-    if name == "ingest_in_batches" and scale != "sf0.001":
-        pytest.skip("daily batches are checked at one scale")
     folder = os.path.join(data_dir, scale)
     job, sql = CASES[name]
     got = spark_rows(job(spark, folder))
