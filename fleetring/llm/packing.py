@@ -28,6 +28,9 @@ END_ID = 1
 # Words whose ids a worker keeps at most, and the longest word that it keeps.
 CACHED_WORDS = 500_000
 CACHED_WORD_BYTES = 64
+# Words that are encoded in one run, and signs that may follow a word.
+RUN_WORDS = 500
+SIGNS = b".,!*$%&#|;:?"
 # Text that is split into words at once.
 BLOCK_BYTES = 4 << 20
 
@@ -48,6 +51,8 @@ class WordEncoder:
 
     For tokenizers that split at white space and drop it, a text's ids are its
     words' ids one after another, so each word is encoded once and remembered.
+    Where the tokenizer also ignores case and splits signs from letters, words
+    that differ only in that share the work.
     """
 
     def __init__(self, definition: str) -> None:
@@ -55,19 +60,47 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.marks = {t.content.encode(): i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        probes = [(b"aB", s * n) for s in map(bytes, zip(SIGNS)) for n in (1, 2, 3)]
+        whole = self._encoded([core + tail for core, tail in probes])
+        apart = self._encoded([x for core, tail in probes for x in (core.lower(), tail)])
+        self.splits = whole == [a + b for a, b in zip(apart[::2], apart[1::2])]
+
+    def _encoded(self, words: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.asarray(e.ids, "<u4").tobytes() for e in found]
+
+    def _many(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode words in long runs, which costs less, with a special token between them."""
+        special = [w for w in words if any(m in w for m in self.marks)] if self.marks else words
+        ids = dict(zip(special, self._encoded(special)))
+        plain = [w for w in words if w not in ids]
+        for at in range(0, len(plain), RUN_WORDS):
+            run = plain[at : at + RUN_WORDS]
+            mark, number = next(iter(self.marks.items()))
+            own = self._encoded([mark.join(run)])[0]
+            ends = [*(4 * np.flatnonzero(np.frombuffer(own, "<u4") == number)).tolist(), len(own)]
+            ids.update(zip(run, (own[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))))
+        return ids
+
+    def _cut(self, word: bytes) -> tuple[bytes, bytes]:
+        """A word's letters in lower case and the signs after them, if they are encoded apart."""
+        core = word.rstrip(SIGNS)
+        if not self.splits or not core[-1:].isalpha() and not core.decode().lower()[-1:].isalpha() or any(m in word for m in self.marks):
+            return word, b""
+        return core.lower(), word[len(core) :]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        ids = {w: np.asarray(e.ids, "<u4").tobytes() for w, e in zip(new, found, strict=True)}
-        self.known.update(ids)
+        new = {w: self._cut(w) for w in set().union(*split).difference(self.known)}
+        self.known[b""] = b""
+        self.known.update(self._many(list({part for cut in new.values() for part in cut}.difference(self.known))))
+        self.known.update({w: self.known[core] + self.known[tail] for w, (core, tail) in new.items()})
         out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for w in new:
-            if len(w) > CACHED_WORD_BYTES:
-                del self.known[w]
+        for part in {part for w, cut in new.items() if len(w) > CACHED_WORD_BYTES for part in (w, *cut) if part}:
+            del self.known[part]
         return out
 
 
