@@ -59,7 +59,7 @@ RULES = [
 KNOWN = {text: key for key, text in SENTENCES.items()} | {s + v + name: f"notice-{spdx}" for s in SUBJECTS for v in VERBS for name, spdx in NAMES.items()}
 _LAST_WORDS = {text.rpartition(" ")[2] for text in KNOWN}
 
-_SENTENCE_END = re.compile(r"[.!?:;]+(?=\s|$)|\n\s*\n")
+_SENTENCE_END = re.compile(r"[.!?]+(?=\s|$)|\n\s*\n")
 _WORD = re.compile(r"[a-z0-9]+")
 LONGEST = max(map(len, KNOWN)) * 2  # characters before a sentence's end that are looked at
 
