@@ -72,34 +72,37 @@ class WordEncoder:
 
     def _many(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Encode words in long runs, which costs less, with a special token between them."""
-        special = [w for w in words if any(m in w for m in self.marks)] if self.marks else words
-        ids = dict(zip(special, self._encoded(special)))
-        plain = [w for w in words if w not in ids]
-        for at in range(0, len(plain), RUN_WORDS):
-            run = plain[at : at + RUN_WORDS]
-            mark, number = next(iter(self.marks.items()))
+        if not self.marks:
+            return dict(zip(words, self._encoded(words)))
+        mark, number = next(iter(self.marks.items()))
+        ids = {}
+        for at in range(0, len(words), RUN_WORDS):
+            run = words[at : at + RUN_WORDS]
             own = self._encoded([mark.join(run)])[0]
             ends = [*(4 * np.flatnonzero(np.frombuffer(own, "<u4") == number)).tolist(), len(own)]
-            ids.update(zip(run, (own[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends))))
+            ids.update(zip(run, [own[a:b] for a, b in zip([0, *[e + 4 for e in ends]], ends)]))
         return ids
 
     def _cut(self, word: bytes) -> tuple[bytes, bytes]:
         """A word's letters in lower case and the signs after them, if they are encoded apart."""
         core = word.rstrip(SIGNS)
-        if not self.splits or not core[-1:].isalpha() and not core.decode().lower()[-1:].isalpha() or any(m in word for m in self.marks):
-            return word, b""
-        return core.lower(), word[len(core) :]
+        if core[-1:].isalpha() or core.decode().lower()[-1:].isalpha():
+            return core.lower(), word[len(core) :]
+        return word, b""
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
+        data = [text.encode() for text in texts]
+        marked = [any(mark in d for mark in self.marks) for d in data]  # these are encoded as they are
+        split = [[] if m else d.split() for m, d in zip(marked, data)]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = {w: self._cut(w) for w in set().union(*split).difference(self.known)}
+        new = set().union(*split).difference(self.known)
+        cut = {w: self._cut(w) for w in new} if self.splits else {w: (w, b"") for w in new}
         self.known[b""] = b""
-        self.known.update(self._many(list({part for cut in new.values() for part in cut}.difference(self.known))))
-        self.known.update({w: self.known[core] + self.known[tail] for w, (core, tail) in new.items()})
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for part in {part for w, cut in new.items() if len(w) > CACHED_WORD_BYTES for part in (w, *cut) if part}:
+        self.known.update(self._many(list(set().union(*cut.values()).difference(self.known))))
+        self.known.update([(w, self.known[core] + self.known[tail]) for w, (core, tail) in cut.items()])
+        out = [self._encoded([d])[0] if m else b"".join(map(self.known.__getitem__, words)) for m, d, words in zip(marked, data, split)]
+        for part in {part for w in new if len(w) > CACHED_WORD_BYTES for part in (w, *cut[w]) if part}:
             del self.known[part]
         return out
 
