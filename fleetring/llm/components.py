@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetring.llm.tables import written
 
 
-def _nearest(links: DataFrame) -> DataFrame:
-    """Each link ``a, b`` with ``low``, the smallest node that ``a`` is linked to."""
-    lowest = links.groupBy("a").agg(F.min("b").alias("low"))
-    return links.join(lowest, "a")
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``.
 
     A component is named by its smallest node.  In turn, each node hands its
-    larger and its smaller neighbours to the smallest of them, until every node
-    is linked with its component's smallest alone.  Each turn starts from a
-    written table.  Nulls and links of a node with itself are ignored.
+    larger neighbours to the smallest of all, and then its smaller ones, until
+    every node is linked with its component's smallest alone.  Each turn starts
+    from a written table.  Nulls and links of a node with itself are ignored.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    links, seen = written(links, "links"), None
-    state = F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("a", "b")), F.lit(0))
-    while (now := tuple(links.agg(*state).first())) != seen:
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
+    state = F.count("*"), F.sum(F.pmod(F.xxhash64("a", "b"), F.lit(1 << 31)))
+    smaller = Window.partitionBy("a").orderBy("b")
+    seen = None
+    while True:
+        links = written(links, "links")
+        now = tuple(links.agg(*state).first())
+        if now == seen:
+            break
         seen = now
-        both = _nearest(links.union(links.select("b", "a")))
-        larger = both.where("b > a").select(F.col("b").alias("a"), F.least("low", "a").alias("b"))
-        larger = larger.union(both.where("b < a and b = low").select("a", "b")).distinct()
-        smaller = _nearest(larger)
-        smaller = smaller.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("l"))
-        links = written(smaller.select("l.a", "l.b").where("a <> b").distinct(), "links")
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+        ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("l"))
+        lowest = ends.groupBy(F.col("l.a").alias("node")).agg(F.min("l.b").alias("low"))
+        links = links.join(lowest, F.col("b") == F.col("node")).select("a", F.least("b", "low").alias("b"))
+        # A node has few smaller neighbours left, however many larger ones it has.
+        least = links.select("a", "b", F.first("b").over(smaller).alias("low"))
+        links = least.select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
+    return links.distinct().select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

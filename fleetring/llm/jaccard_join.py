@@ -144,21 +144,24 @@ def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _compare(texts: DataFrame, group: list[str], words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between the texts of each group that join their components.
+    """The components that links between the texts of each group make.
 
-    ``texts`` has the group's columns and ``doc_id, label, asked, text``.  Texts
-    with one label are known to be connected.  Each ``asked`` text is compared
-    with all others.  A group's sets are held in memory together.
+    Gives ``a, b`` for each document a and the smallest one b of its component
+    there.  ``texts`` has the group's columns and ``doc_id, label, asked, text``.
+    Texts with one label are known to be connected.  Each ``asked`` text is
+    compared with all others.  A group's sets are held in memory together.
     """
 
     def links(rows: list[tuple]) -> pa.RecordBatch:
         tree = PrefixTree([shingles(r[3], words) for r in rows], [r[1] for r in rows], percent)
-        found = []
         for i in sorted(range(len(rows)), key=lambda i: rows[i][2]):
             if rows[i][2]:
-                found += tree.link(i)
+                tree.link(i)
             tree.add(i)
-        pairs = np.array([(rows[i][0], rows[j][0]) for i, j in found], "i8").reshape(-1, 2)
+        roots, least = [tree.groups.find(i) for i in range(len(rows))], {}
+        for row, root in zip(rows, roots):
+            least[root] = min(row[0], least.get(root, row[0]))
+        pairs = np.array([(row[0], least[root]) for row, root in zip(rows, roots) if row[0] != least[root]], "i8").reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,12 +216,15 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     placed = written(placed, "blocks")
     everywhere = F.when(F.coalesce("shared", F.lit(False)), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     inside = placed.select("cluster", F.explode(everywhere).alias("block"), "doc_id", F.col("doc_id").alias("label"), F.lit(True).alias("asked"))
-    links = written(_compare(docs.join(inside, "doc_id"), ["cluster", "block"], words, percent), "similar")
-    links = links.union(_across(docs, placed.where("blocks > 1"), links, words, percent))
-
-    found = connected_components(links)
-    joined = sets.join(classes.drop("n"), ["high", "low"], "left").join(found, F.col("stands") == F.col("node"), "left")
-    least = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "stands", "doc_id"))
+    found = written(_compare(docs.join(inside, "doc_id"), ["cluster", "block"], words, percent), "similar")
+    large = placed.where("blocks > 1")
+    if not large.isEmpty():
+        linked = found.join(large, F.col("a") == F.col("doc_id"), "left_semi")
+        rest = connected_components(linked.union(_across(docs, large, linked, words, percent)))
+        found = found.join(large, F.col("a") == F.col("doc_id"), "left_anti").union(rest.where("node <> component"))
+
+    joined = sets.join(classes.drop("n"), ["high", "low"], "left").join(found, F.col("stands") == F.col("a"), "left")
+    least = F.when(F.col("doc_id").isNotNull(), F.coalesce("b", "stands", "doc_id"))
     return joined.select("doc_id", F.col("n").alias("n_shingles"), least.alias("component_id"))
 
 
@@ -228,7 +234,7 @@ def _across(docs: DataFrame, placed: DataFrame, links: DataFrame, words: int, pe
     Most of a large cluster is connected by now.  Only the documents outside its
     largest component still have to be compared with every block.
     """
-    found = connected_components(links.join(placed, F.col("a") == F.col("doc_id"), "left_semi"))
+    found = connected_components(links)
     labelled = placed.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "doc_id")).drop("node", "component")
     largest = labelled.groupBy("cluster", "label").count().groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     labelled = written(labelled.join(largest, "cluster").withColumn("outside", F.col("label") != F.col("main")), "labelled")

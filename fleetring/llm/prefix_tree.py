@@ -66,14 +66,14 @@ class PrefixTree:
                 return
             node = node.next[int(left[0])]
 
-    def link(self, i: int) -> list[tuple[int, int]]:
-        """Links of set ``i`` to stored sets that join it with other components.
+    def link(self, i: int) -> None:
+        """Join set ``i`` with the components of all stored sets similar to it.
 
         Overlaps are counted once per shared run.  A branch is left when even all
         elements that remain could not make its smallest set similar enough, or
         when all its sets are in the component of ``i``.
         """
-        asked, found, find = self.sets[i], [], self.groups.find
+        asked, find = self.sets[i], self.groups.find
         self.own[asked] = True
         walk = [(self.top, 0, 0)]
         while walk:
@@ -87,10 +87,8 @@ class PrefixTree:
             for j in node.ends:
                 if find(i) != find(j) and self._similar(common, len(asked) + len(self.sets[j])):
                     self.groups.up[find(i)] = find(j)
-                    found.append((i, j))
             walk += [(child, common, depth) for child in node.next.values()]
         self.own[asked] = False
-        return found
 
     def _similar(self, common: int, sizes: int) -> bool:
         """100 * intersection >= percent * union, from the intersection and both sizes."""
