@@ -91,9 +91,12 @@ def _later(keys: list[np.ndarray], doc: np.ndarray, at: np.ndarray) -> tuple[np.
 
 
 def _batch_stretches(docs: DataFrame) -> DataFrame:
-    """``anchor, whole, doc_id, at, count``; a null anchor marks a stretch that
-    repeats one of the same Arrow batch, which needs no comparison any more."""
-    names = ["anchor", "whole", "doc_id", "at", "count"]
+    """``anchor, whole, doc_id, at, count, local``.
+
+    ``local`` marks a stretch that repeats one of the same Arrow batch and needs
+    no comparison any more; it gets an anchor of its own, so the repeats of a
+    frequent stretch do not meet in one task."""
+    names = ["anchor", "whole", "doc_id", "at", "count", "local"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,10 +107,11 @@ def _batch_stretches(docs: DataFrame) -> DataFrame:
                     docs.append(np.full(len(rows), key))
             (anchor, whole, at, count), doc = np.concatenate(found).T, np.concatenate(docs)
             order, again = _later([whole, anchor], doc, at)
-            anchors = pa.array(anchor[order], mask=again)
-            yield pa.RecordBatch.from_arrays([anchors, *[pa.array(c[order]) for c in (whole, doc, at, count)]], names=names)
+            own = mixed((doc ^ at << 40).astype("u8")).view("i8")
+            columns = [np.where(again, own[order], anchor[order]), *[c[order] for c in (whole, doc, at, count)], again]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
-    return docs.mapInArrow(cut, ", ".join(f"{n} long" for n in names))
+    return docs.mapInArrow(cut, "anchor long, whole long, doc_id long, at long, count long, local boolean")
 
 
 def _scan(new: DataFrame, levels: list[DataFrame]) -> DataFrame:
@@ -119,10 +123,8 @@ def _scan(new: DataFrame, levels: list[DataFrame]) -> DataFrame:
         rows = rows.union(level.withColumn("new", F.lit(False)))
     same = Window.partitionBy("anchor", "whole").orderBy("doc_id", "at")
     alike = Window.partitionBy("anchor")
-    scanned = rows.where("anchor is not null").repartition("anchor").withColumn("again", F.row_number().over(same) > 1)
-    scanned = scanned.withColumn("mixed", ~F.col("again") & (F.min("whole").over(alike) != F.max("whole").over(alike)))
-    local = rows.where("anchor is null").withColumn("again", F.lit(True)).withColumn("mixed", F.lit(False))
-    return scanned.union(local)
+    scanned = rows.repartition("anchor").withColumn("again", F.col("local") | (F.row_number().over(same) > 1))
+    return scanned.withColumn("mixed", ~F.col("again") & (F.min("whole").over(alike) != F.max("whole").over(alike)))
 
 
 def _marks(docs: DataFrame, batches: int) -> DataFrame:
@@ -153,7 +155,7 @@ def _shared_windows(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """``doc_id, at, count`` of runs of windows that equal an earlier window of
     another stretch with the same anchor."""
     asked = marks.where("mixed").groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("at").alias("at"), F.collect_list("count").alias("count"))
-    names = ["hash", "doc_id", "at"]
+    names = ["hash", "doc_id", "at", "local"]
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,13 +173,15 @@ def _shared_windows(docs: DataFrame, marks: DataFrame) -> DataFrame:
                         places.append(own)
             hash_, doc, at = np.concatenate(found).view("i8"), np.concatenate(docs), np.concatenate(places)
             order, again = _later([hash_], doc, at)
-            yield pa.RecordBatch.from_arrays([pa.array(hash_[order], mask=again), pa.array(doc[order]), pa.array(at[order])], names=names)
-
-    windows = docs.join(asked, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "at", "count").mapInArrow(hashes, "hash long, doc_id long, at long")
-    windows = written(windows, "windows")
-    earlier = Window.partitionBy("hash").orderBy("doc_id", "at")
-    later = windows.where("hash is not null").withColumn("nth", F.row_number().over(earlier)).where("nth > 1")
-    return later.select("doc_id", "at").union(windows.where("hash is null").select("doc_id", "at")).withColumn("count", F.lit(1).cast("long"))
+            own = mixed((doc ^ at << 40).astype("u8")).view("i8")
+            columns = [np.where(again, own[order], hash_[order]), doc[order], at[order], again]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+
+    windows = docs.join(asked, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "at", "count")
+    windows = windows.mapInArrow(hashes, "hash long, doc_id long, at long, local boolean")
+    earlier = Window.partitionBy("hash").orderBy("local", "doc_id", "at")
+    later = windows.withColumn("nth", F.row_number().over(earlier)).where("local or nth > 1")
+    return later.select("doc_id", "at", F.lit(1).cast("long").alias("count"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batches: int = 2) -> DataFrame:
