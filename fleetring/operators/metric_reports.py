@@ -66,7 +66,7 @@ def metric_hourly_rollup(metrics: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.avg("value").cast("double").alias("avg_value"),
+            F.avg(F.col("value").cast("double")).alias("avg_value"),
             F.try_sum("value").cast("decimal(38,12)").alias("sum_value"),
         )
     )
@@ -80,7 +80,7 @@ def fleet_metric_hourly(metrics: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("devname").alias("n_devices"),
             F.count("*").alias("n"),
-            F.avg("value").cast("double").alias("avg_value"),
+            F.avg(F.col("value").cast("double")).alias("avg_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
@@ -161,7 +161,7 @@ def metrics_during_states(timeline: DataFrame) -> DataFrame:
     return (
         paired.where(F.col("active").isNotNull())
         .groupBy("devname", "state", "sensorname", "metric", "unit", "active")
-        .agg(F.count("*").alias("n"), F.avg("value").cast("double").alias("avg_value"))
+        .agg(F.count("*").alias("n"), F.avg(F.col("value").cast("double")).alias("avg_value"))
     )
 
 

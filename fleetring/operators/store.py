@@ -104,13 +104,16 @@ def head_positions(settings: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def retained(rows: DataFrame, heads: DataFrame) -> DataFrame:
+    """The rows whose tick retention still covers: ``H − N < tick ≤ H`` per device."""
+    rings = heads.select("devid", F.col("head_tick").alias("_head"), (F.col("head_tick") - F.col("numrows")).alias("_gone"))
+    covered = (F.col("tick") > F.col("_gone")) & (F.col("tick") <= F.col("_head"))
+    return rows.join(rings, "devid").where(covered).select(*rows.columns)
+
+
 def expire_readings(readings: DataFrame, heads: DataFrame) -> DataFrame:
-    """Keep the readings retention still covers: ``H − N < tick ≤ H`` per device."""
-    return (
-        readings.join(heads.select("devid", "head_tick", "numrows"), "devid")
-        .where((F.col("tick") > F.col("head_tick") - F.col("numrows")) & (F.col("tick") <= F.col("head_tick")))
-        .select(*READING_COLUMNS)
-    )
+    """Keep the readings retention still covers."""
+    return retained(readings, heads).select(*READING_COLUMNS)
 
 
 def advance_cursors(cursors: DataFrame, heads: DataFrame) -> DataFrame:

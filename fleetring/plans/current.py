@@ -129,8 +129,11 @@ def timeline_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF)
 
 
 def uploads_to_status_events(spark: SparkSession, folder: str) -> DataFrame:
-    """From the raw feed to condition intervals, sorted by device and start."""
-    return S.sort_events(events_of(ingest_folder(spark, folder)))
+    """From the raw feed to condition intervals, sorted by device and start;
+    also registers them as the view ``status_events``."""
+    events = S.sort_events(events_of(ingest_folder(spark, folder)))
+    events.createOrReplaceTempView("status_events")
+    return events
 
 
 def uploads_to_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,11 +72,9 @@ def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registration_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Registration requests that change nothing, with the reason."""
-    fleet = load_fleet(spark, folder)
-    return G.request_verdicts(fleet.registrations, fleet.devices).where(F.col("reject_reason").isNotNull()).select(
-        "req_id", "devname", "reject_reason"
-    )
+    """Registration requests that change nothing, with the reason, as written
+    next to the new registry snapshot."""
+    return register_snapshot(spark, load_fleet(spark, folder)).rejects.select("req_id", "devname", "reject_reason")
 
 
 def register_fleet(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,8 @@ from fleetring.operators import metrics as M
 from fleetring.operators import status as S
 from fleetring.operators import store as R
 from fleetring.operators import timeline as T
+from fleetring.session import new_folder
+from fleetring.sources.snapshots import save
 from fleetring.sources.tables import load_fleet
 
 
@@ -19,9 +21,10 @@ def _ring_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migrate_legacy_ring(spark: SparkSession, folder: str) -> DataFrame:
-    """The ring export as readings with absolute ticks and dates."""
+    """The ring export as readings with absolute ticks and dates, written as a new table."""
     fleet = load_fleet(spark, folder)
-    return R.migrate_legacy_ring(fleet.ring_slots, D.device_settings(fleet.dev_config, fleet.cursors))
+    readings = R.migrate_legacy_ring(fleet.ring_slots, D.device_settings(fleet.dev_config, fleet.cursors))
+    return save(spark, readings, new_folder(spark, "migrated"), "readings", readings.schema)
 
 
 def unroll_timeline(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,11 +25,12 @@ from fleetring.operators.store import (
     expire_readings,
     head_positions,
     migrate_legacy_ring,
+    retained,
     stored_readings,
     upsert_latest,
 )
 from fleetring.session import new_folder
-from fleetring.sources.snapshots import save
+from fleetring.sources.snapshots import read_table, save
 from fleetring.sources.tables import Fleet, load_fleet, spread
 from fleetring.sources.uploads import read_uploads
 
@@ -77,7 +78,8 @@ def ingest_snapshot(
         stored = stored_readings(migrate_legacy_ring(fleet.ring_slots, settings))
     accepted = accepted_lines(lines)
     heads = save(spark, head_positions(settings, accepted), folder, "heads", schemas.HEADS)
-    readings = expire_readings(upsert_latest(stored, accepted), heads)
+    # What retention drops is known by now and never reaches the merge's shuffle.
+    readings = upsert_latest(expire_readings(stored, heads), retained(accepted, heads))
     return Snapshot(
         path=folder,
         lines=lines,
@@ -90,19 +92,38 @@ def ingest_snapshot(
     )
 
 
-# Snapshots published in this session, by the inputs they were built from.
-_PUBLISHED: dict[tuple, Snapshot] = {}
+def open_snapshot(spark: SparkSession, fleet: Fleet, folder: str) -> Snapshot:
+    """A published snapshot of the fleet's feed, read with the given session."""
+    return Snapshot(
+        path=folder,
+        lines=read_table(spark, folder, "lines", schemas.CHECKED_LINES),
+        rejects=read_table(spark, folder, "rejects", schemas.UPLOAD_REJECTS),
+        readings=read_table(spark, folder, "readings", schemas.READINGS),
+        cursors=read_table(spark, folder, "cursors", schemas.HEAD_CURSORS),
+        heads=read_table(spark, folder, "heads", schemas.HEADS),
+        devices=fleet.devices,
+        dev_config=fleet.dev_config,
+    )
+
+
+# Folders of the snapshots published by this application, by their inputs.
+_PUBLISHED: dict[tuple, str] = {}
+
+
+def _file_system(spark: SparkSession, folder: str) -> tuple:
+    """The Hadoop path of a folder and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> tuple:
     """Path, length and modification time of every file of the six tables."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for name in schemas.SOURCE_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        for status in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
+        path, fs = _file_system(spark, f"{folder.rstrip('/')}/{name}.parquet")
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
             entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return tuple(sorted(entries))
 
@@ -110,13 +131,19 @@ def input_fingerprint(spark: SparkSession, folder: str) -> tuple:
 def ingest_folder(spark: SparkSession, folder: str) -> Snapshot:
     """The store after ingesting the whole feed of a folder of fleet tables.
 
-    A snapshot is immutable, so one published in this session from the very
-    same input files is returned again instead of ingesting twice.
+    A snapshot is immutable, so one that this application published from the
+    very same input files is opened again instead of ingesting twice, as long
+    as its folder exists.
     """
     key = (spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder))
-    if key not in _PUBLISHED:
-        _PUBLISHED[key] = ingest_snapshot(spark, load_fleet(spark, folder))
-    return _PUBLISHED[key]
+    fleet = load_fleet(spark, folder)
+    if key in _PUBLISHED:
+        path, fs = _file_system(spark, _PUBLISHED[key])
+        if fs.exists(path):
+            return open_snapshot(spark, fleet, _PUBLISHED[key])
+    snap = ingest_snapshot(spark, fleet)
+    _PUBLISHED[key] = snap.path
+    return snap
 
 
 def feed_days(upload_lines: DataFrame) -> list[dt.date]:

@@ -98,19 +98,3 @@ def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def stream_status_events(spark: SparkSession, folder: str) -> DataFrame:
     """The status events kept current from the ingest stream."""
     return S.sort_events(_refreshed(spark, folder, S.status_events))
-
-
-def legacy_ring_update(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported ring after replaying the feed through the legacy in-place
-    update, upload by upload, with its lost and misdated readings."""
-    from fleetring.operators.legacy import ring_after_replay
-    from fleetring.streaming.legacy import EVENT_SCHEMA, legacy_replay
-
-    fleet = load_fleet(spark, folder)
-    root = new_folder(spark, "streams")
-    events_path = os.path.join(root, "legacy_events")
-    lines = SI.feed_stream(spark, feed_glob(folder), FILES_PER_TRIGGER)
-    query = legacy_replay(lines, fleet, events_path, os.path.join(root, "checkpoint"))
-    query.awaitTermination()
-    events = spark.read.schema(EVENT_SCHEMA).parquet(events_path)
-    return ring_after_replay(fleet.ring_slots, events)
