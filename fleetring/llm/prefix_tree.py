@@ -9,7 +9,11 @@ import numpy as np
 
 @dataclass
 class Node:
-    """A run of elements shared by all sets below, which have ``least`` to ``most`` elements."""
+    """A run of elements that all sets below have.
+
+    The smallest of them has ``least`` elements; the one with most elements that
+    occur elsewhere has ``most`` of these.
+    """
 
     run: np.ndarray
     least: int
@@ -34,20 +38,29 @@ class Groups:
 
 
 class PrefixTree:
-    """Sets as sorted arrays of element numbers, with the components found so far."""
+    """Sets as sorted arrays of element numbers, with the components found so far.
+
+    Only elements that several sets have are stored, since no others can overlap.
+    Sets with too few of them to be similar to any other are left out.
+    """
 
     def __init__(self, sets: list[np.ndarray], labels: list[int], percent: int) -> None:
         values, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         place = np.empty(len(values), "i4")
         place[np.argsort(-count, kind="stable")] = np.arange(len(values))  # common elements first, so more is shared
-        self.sets = [np.sort(part) for part in np.split(place[number], np.cumsum([len(s) for s in sets])[:-1])]
+        self.sizes = [len(s) for s in sets]
+        parts = zip(*(np.split(x, np.cumsum(self.sizes)[:-1]) for x in (place[number], count[number] > 1)))
+        self.sets = [np.sort(part[shared]) for part, shared in parts]
         self.groups, self.percent = Groups(labels), percent
         self.own = np.zeros(len(values), bool)
         self.top = Node(np.zeros(0, "i4"), 1 << 60, 0, -1)
 
     def add(self, i: int) -> None:
         """Store set ``i``, splitting a run where it differs."""
-        node, left, size = self.top, self.sets[i], len(self.sets[i])
+        node, left, size = self.top, self.sets[i], self.sizes[i]
+        shared = len(left)
+        if self._alone(i):
+            return
         while True:
             same = min(len(left), len(node.run))
             apart = np.flatnonzero(node.run[:same] != left[:same])
@@ -56,13 +69,13 @@ class PrefixTree:
                 rest = Node(node.run[same:], node.least, node.most, node.member, node.joined, node.ends, node.next)
                 node.run, node.ends, node.next = node.run[:same], [], {int(rest.run[0]): rest}
             node.joined = node.member < 0 or node.joined and self.groups.find(node.member) == self.groups.find(i)
-            node.least, node.most, node.member = min(node.least, size), max(node.most, size), i
+            node.least, node.most, node.member = min(node.least, size), max(node.most, shared), i
             left = left[same:]
             if not len(left):
                 node.ends.append(i)
                 return
             if int(left[0]) not in node.next:
-                node.next[int(left[0])] = Node(left, size, size, i, ends=[i])
+                node.next[int(left[0])] = Node(left, size, shared, i, ends=[i])
                 return
             node = node.next[int(left[0])]
 
@@ -73,7 +86,9 @@ class PrefixTree:
         elements that remain could not make its smallest set similar enough, or
         when all its sets are in the component of ``i``.
         """
-        asked, find = self.sets[i], self.groups.find
+        if self._alone(i):
+            return
+        asked, size, find = self.sets[i], self.sizes[i], self.groups.find
         self.own[asked] = True
         walk = [(self.top, 0, 0)]
         while walk:
@@ -82,14 +97,18 @@ class PrefixTree:
                 continue
             common, depth = common + int(self.own[node.run].sum()), depth + len(node.run)
             left = len(asked) - (int(np.searchsorted(asked, node.run[-1], "right")) if len(node.run) else 0)
-            if not self._similar(common + min(left, node.most - depth), len(asked) + node.least):
+            if not self._similar(common + min(left, node.most - depth), size + node.least):
                 continue
             for j in node.ends:
-                if find(i) != find(j) and self._similar(common, len(asked) + len(self.sets[j])):
+                if find(i) != find(j) and self._similar(common, size + self.sizes[j]):
                     self.groups.up[find(i)] = find(j)
             walk += [(child, common, depth) for child in node.next.values()]
         self.own[asked] = False
 
+    def _alone(self, i: int) -> bool:
+        """Whether too few elements of set ``i`` occur in other sets."""
+        return 100 * len(self.sets[i]) < self.percent * self.sizes[i] or not self.sizes[i]
+
     def _similar(self, common: int, sizes: int) -> bool:
         """100 * intersection >= percent * union, from the intersection and both sizes."""
         return (100 + self.percent) * common >= self.percent * sizes
