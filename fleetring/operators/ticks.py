@@ -22,6 +22,9 @@ LATE = "late"
 # segment.
 SEGMENT_SECONDS = 60
 
+# Feed numbers in a segment of the running maximum over the feed order.
+SEGMENT_LINES = 65_536
+
 MICROS = 1_000_000
 
 
@@ -50,19 +53,20 @@ def assign_ticks(
     ``fixed_tick_s`` replaces every device's interval with a fixed tick, as
     the legacy ring update did with 10 seconds.
     """
-    t = F.unix_micros("arrived_at")
     reason = F.coalesce(
         F.col("reject_reason"),
         F.when(F.col("arrived_at") < F.col("cursor_time"), F.lit(LATE)),
     )
+    judged = resolved.withColumn("reject_reason", reason)
+    # Rejected lines take no part in the sums, so they are not shuffled for them.
+    rejected = judged.where(F.col("reject_reason").isNotNull())
     lines = (
-        resolved.withColumn("reject_reason", reason)
-        .withColumn("_t", t)
+        judged.where(F.col("reject_reason").isNull())
+        .withColumn("_t", F.unix_micros("arrived_at"))
         .withColumn("_i", (F.lit(fixed_tick_s) if fixed_tick_s else F.col("interval_s")).cast("bigint") * MICROS)
-        .withColumn("_rejected", F.col("reject_reason").isNotNull())
         .withColumn("_seg", F.floor(F.col("_t") / (segment_seconds * MICROS)))
     )
-    keys = ["devid", "_rejected", "_seg"]
+    keys = ["devid", "_seg"]
     local = Window.partitionBy(*keys).orderBy("_t", "seq")
     lines = (
         lines.withColumn("_prev_t", F.lag("_t").over(local))
@@ -75,8 +79,8 @@ def assign_ticks(
     )
 
     # Segment totals are grouped on the window's own keys, so they need no
-    # shuffle of their own; rejected lines form segments that are never used.
-    per_device = Window.partitionBy("devid", "_rejected").orderBy("_seg")
+    # shuffle of their own.
+    per_device = Window.partitionBy("devid").orderBy("_seg")
     segments = lines.groupBy(*keys).agg(
         F.min("_t").alias("_first_t"),
         F.max("_t").alias("_last_t"),
@@ -98,12 +102,34 @@ def assign_ticks(
     )
 
     tick = F.col("base_tick") + F.col("_before") + F.col("_first_step") + F.col("_local_sum")
-    out = lines.join(segments, keys, "left")
+    ticked = (
+        lines.join(segments, keys)
+        .withColumn("step", F.coalesce("_local_step", "_first_step"))
+        .withColumn("tick", tick)
+        .select(*judged.columns, "step", "tick")
+    )
+    return wrap_slots(ticked).unionByName(rejected, allowMissingColumns=True)
+
+
+def reject_overtaken(resolved: DataFrame, segment_lines: int = SEGMENT_LINES) -> DataFrame:
+    """Reject as ``late`` what arrived before an earlier line of its device.
+
+    Lines are taken in feed order (``seq``).  A late line arrived before the
+    greatest arrival so far, so it never raises that bound itself.  The running
+    maximum is taken inside segments of ``segment_lines`` feed numbers and
+    carried over by a table of segment maxima.  Only lines without a reject
+    reason may be passed in.
+    """
+    keys = ["devid", "_seg"]
+    lines = resolved.withColumn("_seg", F.floor(F.col("seq") / segment_lines))
+    earlier = Window.partitionBy(*keys).orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("devid").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    segments = lines.groupBy(*keys).agg(F.max("arrived_at").alias("_last")).select(*keys, F.max("_last").over(before).alias("_carried"))
+    newest = F.greatest(F.max("arrived_at").over(earlier), F.col("_carried"))
     return (
-        out.withColumn("step", F.when(~F.col("_rejected"), F.coalesce("_local_step", "_first_step")))
-        .withColumn("tick", F.when(~F.col("_rejected"), tick))
-        .withColumn("rrid", F.when(~F.col("_rejected"), (F.pmod(F.col("tick"), F.col("numrows")) + 1).cast("int")))
-        .drop(*[c for c in out.columns if c.startswith("_")])
+        lines.join(segments, keys)
+        .withColumn("reject_reason", F.when(F.col("arrived_at") < newest, F.lit(LATE)))
+        .select(*resolved.columns)
     )
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,11 +68,11 @@ def ingest_snapshot(
     folder = folder or new_folder(spark, "snapshots")
     settings = device_settings(fleet.dev_config, fleet.cursors)
     uploads = uploads if uploads is not None else read_uploads(spread(fleet.upload_lines))
-    # The tick scan reads the resolved lines twice (rows and segment totals);
-    # keeping them on the executors validates every payload only once.
-    resolved = resolve_lines(uploads, fleet.devices, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    # The tick scan reads the resolved lines several times; writing them first
+    # validates every payload only once.
+    resolved = resolve_lines(uploads, fleet.devices, settings)
+    resolved = save(spark, resolved, folder, "resolved", resolved.schema)
     lines = save(spark, tick_lines(resolved), folder, "lines", schemas.CHECKED_LINES)
-    resolved.unpersist()
     if stored is None:
         stored = stored_readings(migrate_legacy_ring(fleet.ring_slots, settings))
     accepted = accepted_lines(lines)

@@ -8,21 +8,23 @@ new folder under the session's shared folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetring.operators import metrics as M
 from fleetring.operators import status as S
 from fleetring.operators import timeline as T
+from fleetring.operators.store import accepted_lines
 from fleetring.session import new_folder
-from fleetring.sources.snapshots import write_table
+from fleetring.sources.snapshots import save
 from fleetring.sources.tables import Fleet, load_fleet
 from fleetring.streaming import ingest as SI
 from fleetring.streaming import reports as SR
 
 
-# Feed files per micro-batch: bounds what one device's state function sees at
-# once when a stream catches up on a large backlog.
+# Feed files per micro-batch: bounds the work that a stop can lose when a
+# stream catches up on a large backlog.  It does not change any ingest result.
 FILES_PER_TRIGGER = 100
 
 
@@ -60,41 +62,40 @@ def stream_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SR.COUNTS_SCHEMA).parquet(out)
 
 
-def stream_device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's accepted count and newest line, kept by a streaming aggregation."""
-    fleet = load_fleet(spark, folder)
-    root = new_folder(spark, "streams")
-    log_path = run_ingest(spark, fleet, folder, root)
-    changes = os.path.join(root, "last_seen")
-    query = SR.last_seen_stream(SR.log_stream(spark, log_path), changes, os.path.join(root, "last_seen_checkpoint"))
-    query.awaitTermination()
-    return SR.last_seen_table(spark, changes)
-
-
-def _refreshed(spark: SparkSession, folder: str, build) -> DataFrame:
+def _refreshed(spark: SparkSession, folder: str, build: Callable[[Fleet, DataFrame], DataFrame]) -> DataFrame:
+    """Ingest the folder's feed and rebuild a table of its ticked lines for
+    every micro-batch of the log; returns the last table written."""
     fleet = load_fleet(spark, folder)
     root = new_folder(spark, "streams")
     log_path = run_ingest(spark, fleet, folder, root)
     tables = os.path.join(root, "refreshed")
-    written: list[str] = []
+    current: list[DataFrame] = []
 
     def refresh(name: str) -> None:
-        store = SI.store_from_log(spark, fleet, log_path)
-        df = build(T.current_timeline(store.readings, store.heads, fleet.devices))
-        write_table(df, tables, name, df.schema)
-        written.append(name)
+        table = build(fleet, SI.ticked_log(spark, fleet, log_path))
+        current[:] = [save(spark, table, tables, name, table.schema)]
 
-    query = SR.refresh_stream(SR.log_stream(spark, log_path), refresh, os.path.join(root, "refresh_checkpoint"))
-    query.awaitTermination()
-    store = SI.store_from_log(spark, fleet, log_path)
-    return build(T.current_timeline(store.readings, store.heads, fleet.devices))
+    SR.refresh_stream(SR.log_stream(spark, log_path), refresh, os.path.join(root, "refresh_checkpoint")).awaitTermination()
+    if not current:
+        refresh("empty-feed")
+    return current[0]
+
+
+def _timeline(fleet: Fleet, lines: DataFrame) -> DataFrame:
+    store = SI.fold_lines(fleet, lines)
+    return T.current_timeline(store.readings, store.heads, fleet.devices)
+
+
+def stream_device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's accepted count and newest line, kept current from the ingest stream."""
+    return _refreshed(spark, folder, lambda fleet, lines: SR.last_seen(accepted_lines(lines)))
 
 
 def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics table kept current from the ingest stream."""
-    return M.sort_metrics(_refreshed(spark, folder, M.metrics))
+    return M.sort_metrics(_refreshed(spark, folder, lambda fleet, lines: M.metrics(_timeline(fleet, lines))))
 
 
 def stream_status_events(spark: SparkSession, folder: str) -> DataFrame:
     """The status events kept current from the ingest stream."""
-    return S.sort_events(_refreshed(spark, folder, S.status_events))
+    return S.sort_events(_refreshed(spark, folder, lambda fleet, lines: S.status_events(_timeline(fleet, lines))))

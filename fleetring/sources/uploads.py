@@ -54,14 +54,20 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Collector output files read as a stream of ``line_id, received_at, line``.
 
-    ``line_id`` orders the lines of one micro-batch; a stream's order across
-    batches is the order in which files arrive.
+    ``line_id`` follows from the file and the line alone, so it is the same
+    whenever a file is read: the file's modification time in milliseconds, then
+    22 bits from its path and the line's number.  Lines of one file never share
+    an id up to 4 million lines; lines of two files written in the same
+    millisecond rarely do, and then only their order is open.  Each file is held
+    in memory while it is split, as the collector writes one file per upload.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("wholetext", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("line"),
+    written = F.col("_metadata.file_modification_time")
+    lines = F.split(F.regexp_replace("value", r"(\r\n|\n|\r)\z", ""), r"\r\n|\n|\r")
+    files = reader.load(path).where("value <> ''").select(
+        written.alias("received_at"), F.xxhash64("_metadata.file_path").alias("file"), F.posexplode(lines).alias("number", "line")
     )
+    within = F.pmod(F.pmod("file", F.lit(1 << 22)) + F.col("number"), F.lit(1 << 22))
+    return files.select((F.unix_millis("received_at") * (1 << 22) + within).alias("line_id"), "received_at", "line")

@@ -1,53 +1,45 @@
 """Continuous ingest of the upload feed.
 
-Lines are validated and resolved without state, then grouped by device into
-``applyInPandasWithState``, which keeps each device's head tick and last
-accepted arrival between micro-batches.  Lines are taken in feed order
-(``seq``): a line arriving earlier than an accepted line of its device with a
-smaller ``seq`` is late.  The state is seeded from the stored cursors through
-a stream-static join, so the first line of a device continues its ring.
-
-The output is an append-only log of every checked line, written by the
-exactly-once Parquet file sink and partitioned into accepted and rejected
-lines: the readings sink and the quarantine sink.  The store is the fold of
-the log into the stored readings (:func:`store_from_log`), a batch job.
+The stream validates every new line, finds its device and appends it to a log
+with the exactly-once Parquet file sink, partitioned into readable and rejected
+lines.  It keeps no state, so neither the order in which files arrive nor their
+split into micro-batches changes the log.
+
+The store is a fold of that log, a batch job: lines are taken in feed order
+(``seq``), a line that arrived before an earlier one of its device is late, and
+the rest are given ticks from the stored cursors on and merged into the stored
+readings.  Payloads are validated once, in the stream.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetring import schemas
 from fleetring.functions.payload import MAX_PAYLOAD_BYTES
-from fleetring.operators.devices import device_settings, resolve_devices
-from fleetring.operators.ingest import Store
+from fleetring.operators.devices import device_settings
+from fleetring.operators.ingest import REJECT_COLUMNS, Store, rejected_lines, resolve_lines, tick_lines
 from fleetring.operators.store import (
+    accepted_lines,
     advance_cursors,
     expire_readings,
     head_positions,
     migrate_legacy_ring,
+    retained,
     stored_readings,
     upsert_latest,
 )
-from fleetring.operators.ticks import LATE
-from fleetring.operators.validate import validate_payloads
+from fleetring.operators.ticks import reject_overtaken
+from fleetring.session import new_folder
+from fleetring.sources.snapshots import save
 from fleetring.sources.tables import Fleet
 from fleetring.sources.uploads import read_uploads
 
-MICROS = 1_000_000
-
-# Spreads lines without a device over a few state keys; they carry no state.
-UNRESOLVED_KEYS = 64
-
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -56,104 +48,17 @@ LOG_SCHEMA = T.StructType(
         T.StructField("devname", T.StringType()),
         T.StructField("devid", T.LongType()),
         T.StructField("reject_reason", T.StringType()),
-        T.StructField("step", T.LongType()),
-        T.StructField("tick", T.LongType()),
-        T.StructField("rrid", T.IntegerType()),
         T.StructField("verdict", T.StringType()),
     ]
 )
 
-STATE_SCHEMA = T.StructType([T.StructField("head_tick", T.LongType()), T.StructField("last_us", T.LongType())])
-
-_IN_COLUMNS = ["seq", "arrived_us", "payload", "devname", "devid", "reject_reason", "numrows", "interval_s", "base_tick", "cursor_us"]
-
-
-def tick_device(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Assign ticks to one device's lines of a micro-batch, in feed order."""
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    out = pdf[["seq", "arrived_us", "payload", "devname", "devid", "reject_reason"]].copy()
-    out["step"] = pd.array([None] * len(out), dtype="Int64")
-    out["tick"] = pd.array([None] * len(out), dtype="Int64")
-    out["rrid"] = pd.array([None] * len(out), dtype="Int32")
-    if key[0] >= 0:
-        ok = pdf["reject_reason"].isna().to_numpy()
-        if ok.any():
-            first = pdf[ok].iloc[0]
-            if state.exists:
-                head, last = state.get
-            else:
-                head, last = int(first["base_tick"]), int(first["cursor_us"])
-            interval = int(first["interval_s"]) * MICROS
-            numrows = int(first["numrows"])
-            t = pdf["arrived_us"].to_numpy(dtype=np.int64)[ok]
-            # A line is late when it arrived before the newest earlier accepted
-            # line (or the cursor); late lines never raise that bound.
-            bound = np.maximum.accumulate(np.concatenate(([last], t)))[:-1]
-            late = t < bound
-            acc_t = t[~late]
-            prev = np.concatenate(([last], acc_t[:-1]))
-            steps = (2 * (acc_t - prev) + interval) // (2 * interval)
-            ticks = head + np.cumsum(steps)
-            idx = np.flatnonzero(ok)
-            reasons = out["reject_reason"].to_numpy(dtype=object)
-            reasons[idx[late]] = LATE
-            out["reject_reason"] = reasons
-            acc_idx = idx[~late]
-            out.loc[out.index[acc_idx], "step"] = steps
-            out.loc[out.index[acc_idx], "tick"] = ticks
-            out.loc[out.index[acc_idx], "rrid"] = (np.mod(ticks, numrows) + 1).astype(np.int32)
-            if len(acc_t):
-                state.update((int(ticks[-1]), int(acc_t[-1])))
-    out["verdict"] = np.where(out["tick"].isna(), "rejected", "accepted")
-    yield out
-
 
 def checked_stream(lines: DataFrame, fleet: Fleet, max_bytes: int | None = MAX_PAYLOAD_BYTES) -> DataFrame:
-    """The checked-lines stream of a stream of raw feed rows."""
+    """The lines of a raw feed stream with their device or reject reason."""
     settings = device_settings(fleet.dev_config, fleet.cursors)
-    resolved = resolve_devices(validate_payloads(read_uploads(lines), max_bytes), fleet.devices, settings)
-    keyed = resolved.select(
-        "seq",
-        F.unix_micros("arrived_at").alias("arrived_us"),
-        "payload",
-        "devname",
-        "devid",
-        "reject_reason",
-        "numrows",
-        "interval_s",
-        "base_tick",
-        F.unix_micros("cursor_time").alias("cursor_us"),
-        F.coalesce(F.col("devid"), -1 - F.pmod(F.xxhash64("devname"), F.lit(UNRESOLVED_KEYS))).alias("_key"),
-    )
-    out_schema = T.StructType(
-        [
-            T.StructField("seq", T.LongType()),
-            T.StructField("arrived_us", T.LongType()),
-            T.StructField("payload", T.StringType()),
-            T.StructField("devname", T.StringType()),
-            T.StructField("devid", T.LongType()),
-            T.StructField("reject_reason", T.StringType()),
-            T.StructField("step", T.LongType()),
-            T.StructField("tick", T.LongType()),
-            T.StructField("rrid", T.IntegerType()),
-            T.StructField("verdict", T.StringType()),
-        ]
-    )
-    ticked = keyed.groupBy("_key").applyInPandasWithState(
-        tick_device, out_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return ticked.select(
-        "seq",
-        F.timestamp_micros("arrived_us").alias("arrived_at"),
-        "payload",
-        "devname",
-        "devid",
-        "reject_reason",
-        "step",
-        "tick",
-        "rrid",
-        "verdict",
-    )
+    verdict = F.when(F.col("reject_reason").isNull(), "readable").otherwise("rejected")
+    resolved = resolve_lines(read_uploads(lines), fleet.devices, settings, max_bytes)
+    return resolved.withColumn("verdict", verdict).select(*LOG_SCHEMA.names)
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -174,7 +79,7 @@ def stream_ingest(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start continuous ingest: checked lines appended to the log at
-    ``log_path`` (``verdict=accepted`` and ``verdict=rejected``)."""
+    ``log_path`` (``verdict=readable`` and ``verdict=rejected``)."""
     writer = (
         checked_stream(lines, fleet)
         .writeStream.format("parquet")
@@ -195,26 +100,39 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
-def store_from_log(spark: SparkSession, fleet: Fleet, log_path: str) -> Store:
-    """Fold the accepted lines of the log into the fleet's stored readings."""
+def ticked_log(spark: SparkSession, fleet: Fleet, log_path: str) -> DataFrame:
+    """The log's readable lines with their tick, or rejected as late.
+
+    The result is written to a new folder and read back, so the scans over the
+    feed run once however many tables are built from it.
+    """
     settings = device_settings(fleet.dev_config, fleet.cursors)
-    accepted = read_log(spark, log_path).where(F.col("verdict") == "accepted").join(
-        settings.select("devid", "numrows", "interval_s"), "devid"
-    )
+    readable = read_log(spark, log_path).where(F.col("verdict") == "readable").drop("verdict").join(settings, "devid")
+    return save(spark, tick_lines(reject_overtaken(readable)), new_folder(spark, "ticked"), "lines", schemas.CHECKED_LINES)
+
+
+def fold_lines(fleet: Fleet, lines: DataFrame) -> Store:
+    """Merge ticked lines into the fleet's stored readings."""
+    settings = device_settings(fleet.dev_config, fleet.cursors)
+    accepted = accepted_lines(lines)
     heads = head_positions(settings, accepted)
     stored = stored_readings(migrate_legacy_ring(fleet.ring_slots, settings))
     return Store(
-        readings=expire_readings(upsert_latest(stored, accepted), heads),
+        readings=upsert_latest(expire_readings(stored, heads), retained(accepted, heads)),
         cursors=advance_cursors(fleet.cursors, heads),
         heads=heads,
     )
 
 
-def quarantine_from_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The rejected lines of the log, with their reason."""
-    return read_log(spark, log_path).where(F.col("verdict") == "rejected").select(
-        "seq", "arrived_at", "payload", "devname", "reject_reason"
-    )
+def store_from_log(spark: SparkSession, fleet: Fleet, log_path: str) -> Store:
+    """The store after all lines of the log."""
+    return fold_lines(fleet, ticked_log(spark, fleet, log_path))
+
+
+def quarantine_from_log(spark: SparkSession, fleet: Fleet, log_path: str) -> DataFrame:
+    """All rejected lines of the log, late ones included, with their reason."""
+    unreadable = read_log(spark, log_path).where(F.col("verdict") == "rejected").select(*REJECT_COLUMNS)
+    return unreadable.unionByName(rejected_lines(ticked_log(spark, fleet, log_path)))
 
 
 def log_folders(root: str) -> tuple[str, str]:

@@ -46,62 +46,18 @@ def upload_counts_stream(
     )
 
 
-LAST_SEEN_CHANGES = T.StructType(
-    [
-        T.StructField("devid", T.LongType()),
-        T.StructField("n_accepted", T.LongType()),
-        T.StructField("last_arrived_at", T.TimestampType()),
-        T.StructField("last_seq", T.LongType()),
-        T.StructField("last_payload", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-
-def last_seen_stream(log: DataFrame, changes_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep per device the count and the newest accepted line of the ingest
-    log.  Each micro-batch appends the devices it changed, tagged with the
-    batch id, to a changes table; a replayed batch appends identical rows."""
-    state = (
-        log.where(F.col("verdict") == "accepted")
-        .groupBy("devid")
-        .agg(
-            F.count("*").alias("n_accepted"),
-            F.max_by(F.struct("arrived_at", "seq", "payload"), F.struct("arrived_at", "seq")).alias("w"),
-        )
-        .select(
-            "devid",
-            "n_accepted",
-            F.col("w.arrived_at").alias("last_arrived_at"),
-            F.col("w.seq").alias("last_seq"),
-            F.col("w.payload").alias("last_payload"),
-        )
-    )
-
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes_path)
-
-    return (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(append_changes)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def last_seen_table(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current row of every device: its change of the latest batch."""
-    changes = spark.read.schema(LAST_SEEN_CHANGES).parquet(changes_path)
-    latest = changes.groupBy("devid").agg(
-        F.max_by(F.struct("n_accepted", "last_arrived_at", "last_seq", "last_payload"), "batch_id").alias("c")
+def last_seen(accepted: DataFrame) -> DataFrame:
+    """Per device the number of accepted lines, the newest one and its status."""
+    newest = accepted.groupBy("devid").agg(
+        F.count("*").alias("n_accepted"),
+        F.max_by(F.struct("arrived_at", "seq", "payload"), F.struct("arrived_at", "seq")).alias("w"),
     )
-    first_item = F.get(P.lax_items(P.parse(F.col("c.last_payload"))), 0)
-    return latest.select(
+    first_item = F.get(P.lax_items(P.parse(F.col("w.payload"))), 0)
+    return newest.select(
         "devid",
-        "c.n_accepted",
-        "c.last_arrived_at",
-        "c.last_seq",
+        "n_accepted",
+        F.col("w.arrived_at").alias("last_arrived_at"),
+        F.col("w.seq").alias("last_seq"),
         P.whole_number(first_item, "status").alias("last_status"),
     )
 

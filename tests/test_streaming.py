@@ -6,8 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from fleetring.operators.devices import device_settings
 from fleetring.plans import current_sql, streams
 from fleetring.sources.tables import load_fleet
+from fleetring.sources.uploads import read_feed_stream
 from fleetring.streaming import ingest as SI
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -53,19 +55,51 @@ def test_stream_in_micro_batches_with_restart(spark, data_dir):
     assert_same_rows(got, want)
     log = SI.read_log(spark, log_path)
     assert log.count() == fleet.upload_lines.count()
+    late = SI.quarantine_from_log(spark, fleet, log_path).where("reject_reason = 'late'")
+    assert not late.isEmpty()
 
 
-def test_last_seen_equals_batch_aggregation(spark, data_dir):
-    from fleetring.functions import payload as P
+def test_order_of_files_does_not_matter(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    fleet = load_fleet(spark, folder)
+    feed = _split_feed(spark, folder, 4)
+    log_path, checkpoint = SI.log_folders(tempfile.mkdtemp(prefix="stream-"))
+    for part in ("part003", "part00[23]", "part00[123]", "part*"):
+        stream = SI.feed_stream(spark, os.path.join(feed, part), 1)
+        SI.stream_ingest(stream, fleet, log_path, checkpoint).awaitTermination()
+    got = spark_rows(SI.store_from_log(spark, fleet, log_path).readings)
+    assert_same_rows(got, duck_rows(duck(folder), current_sql.STREAM_INGEST))
+
 
+def test_last_seen_counts_lines_in_feed_order(spark, data_dir):
+    """Worked out line by line from the checked lines of the log."""
     folder = os.path.join(data_dir, "odd")
-    got = spark_rows(streams.stream_device_last_seen(spark, folder))
-    root = tempfile.mkdtemp(prefix="stream-")
-    log_path = streams.run_ingest(spark, load_fleet(spark, folder), folder, root)
-    accepted = SI.read_log(spark, log_path).where(F.col("verdict") == "accepted")
-    last = accepted.groupBy("devid").agg(
-        F.count("*").alias("n"), F.max_by(F.struct("arrived_at", "seq", "payload"), F.struct("arrived_at", "seq")).alias("w")
-    )
-    first = F.get(P.lax_items(P.parse(F.col("w.payload"))), 0)
-    want = spark_rows(last.select("devid", "n", "w.arrived_at", "w.seq", P.whole_number(first, "status")))
-    assert_same_rows(got, want)
+    fleet = load_fleet(spark, folder)
+    log_path = streams.run_ingest(spark, fleet, folder, tempfile.mkdtemp(prefix="stream-"))
+    cursors = device_settings(fleet.dev_config, fleet.cursors).select("devid", "cursor_time")
+    newest = {r.devid: r.cursor_time for r in cursors.collect()}
+    want = {}
+    for line in SI.read_log(spark, log_path).where("verdict = 'readable'").orderBy("seq").collect():
+        if line.arrived_at >= newest[line.devid]:
+            newest[line.devid] = line.arrived_at
+            count = want.get(line.devid, (0,))[0]
+            want[line.devid] = (count + 1, line.arrived_at, line.seq)
+    got = streams.stream_device_last_seen(spark, folder).collect()
+    assert want and {r.devid: (r.n_accepted, r.last_arrived_at, r.last_seq) for r in got} == want
+
+
+def test_text_files_arriving_between_runs(spark, data_dir):
+    fleet = load_fleet(spark, os.path.join(data_dir, "sf0.001"))
+    name = fleet.devices.join(device_settings(fleet.dev_config, fleet.cursors), "devid").first().devname
+    folder = tempfile.mkdtemp(prefix="collector-")
+    log_path, checkpoint = SI.log_folders(tempfile.mkdtemp(prefix="stream-"))
+    # Upload lines made up for the test.
+    for run in range(2):
+        for i in range(3):
+            with open(os.path.join(folder, f"upload-{run}-{i}.txt"), "w", encoding="utf-8") as handle:
+                handle.write("".join(f'{{"status":{100 * run + 10 * i + k}}}\t{name}\n' for k in range(2)))
+        SI.stream_ingest(read_feed_stream(spark, folder), fleet, log_path, checkpoint).awaitTermination()
+    log = SI.read_log(spark, log_path).collect()
+    assert sorted(r.payload for r in log) == sorted(f'{{"status":{100 * r + 10 * i + k}}}' for r in range(2) for i in range(3) for k in range(2))
+    assert len({r.seq for r in log}) == 12
+    assert {r.verdict for r in log} == {"readable"}
