@@ -24,8 +24,9 @@ from fleetring.llm.tables import written
 WORDS = 5
 PERCENT = 80
 
-# Elements of the sets that one task compares at once.
+# Elements of the sets that one task compares at once, and as how many a small set counts.
 BLOCK_SHINGLES = 1_000_000
+SMALL_SET = 128
 # Ways to deal a set into parts that are tried while too many parts are empty.
 DEALS = 4
 CACHED_WORDS = 500_000
@@ -152,27 +153,28 @@ def _compare(texts: DataFrame, group: list[str], words: int, percent: int) -> Da
     compared with all others.  A group's sets are held in memory together.
     """
 
-    def links(rows: list[tuple]) -> pa.RecordBatch:
-        tree = PrefixTree([shingles(r[3], words) for r in rows], [r[1] for r in rows], percent)
-        for i in sorted(range(len(rows)), key=lambda i: rows[i][2]):
-            if rows[i][2]:
-                tree.link(i)
-            tree.add(i)
-        roots, least = [tree.groups.find(i) for i in range(len(rows))], {}
-        for row, root in zip(rows, roots):
-            least[root] = min(row[0], least.get(root, row[0]))
-        pairs = np.array([(row[0], least[root]) for row, root in zip(rows, roots) if row[0] != least[root]], "i8").reshape(-1, 2)
+    def links(rows: dict[tuple, list]) -> pa.RecordBatch:
+        ids = [doc for doc, _ in rows]
+        tree = PrefixTree([shingles(text, words) for _, text in rows], [label for label, _ in rows.values()], percent)
+        tree.link([i for i, (_, asked) in enumerate(rows.values()) if asked])
+        least: dict[int, int] = {}
+        for doc, label in zip(ids, tree.labels):
+            least[label] = min(doc, least.get(label, doc))
+        pairs = np.array([(doc, least[label]) for doc, label in zip(ids, tree.labels) if doc != least[label]], "i8").reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, rows = None, []
+        of, rows = None, {}
         for batch in batches:
             for key, row in zip(zip(*(batch.column(c).to_pylist() for c in group)), zip(*(batch.column(c) for c in ("doc_id", "label", "asked", "text")))):
                 if key != of and rows:
                     yield links(rows)
-                    rows = []
+                    rows = {}
                 of = key
-                rows.append(tuple(v.as_py() for v in row))
+                doc, label, asked, text = (v.as_py() for v in row)
+                # A text that is both asked and stored is one set, or its elements would count as common.
+                known = rows.setdefault((doc, text), [label, False])
+                known[1] |= asked
         if rows:
             yield links(rows)
 
@@ -209,7 +211,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     members = written(members, "candidates")
     # Large clusters are split into blocks that share the document with most common keys.
     popular = star.groupBy(F.col("b").alias("doc_id")).count().join(members, "doc_id").groupBy("cluster").agg(F.max_by("doc_id", "count").alias("pivot"))
-    clusters = members.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("n").alias("total")).where("size > 1")
+    clusters = members.groupBy("cluster").agg(F.count("*").alias("size"), F.sum(F.greatest("n", F.lit(SMALL_SET))).alias("total")).where("size > 1")
     clusters = clusters.join(popular, "cluster", "left").select("cluster", "pivot", _blocks("total").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
     placed = members.join(clusters, "cluster").select("cluster", "doc_id", "n", "blocks", own.alias("block"), (F.col("doc_id") == F.col("pivot")).alias("shared"))
@@ -238,7 +240,7 @@ def _across(docs: DataFrame, placed: DataFrame, links: DataFrame, words: int, pe
     labelled = placed.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "doc_id")).drop("node", "component")
     largest = labelled.groupBy("cluster", "label").count().groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
     labelled = written(labelled.join(largest, "cluster").withColumn("outside", F.col("label") != F.col("main")), "labelled")
-    rest = labelled.where("outside").groupBy("cluster").agg(F.sum("n").alias("left")).select("cluster", _blocks("left").alias("rounds"))
+    rest = labelled.where("outside").groupBy("cluster").agg(F.sum(F.greatest("n", F.lit(SMALL_SET))).alias("left")).select("cluster", _blocks("left").alias("rounds"))
     both = labelled.join(rest, "cluster")
     count = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     asked = both.where("outside").select("cluster", F.pmod(F.xxhash64("doc_id"), "rounds").alias("round"), F.explode(count("blocks")).alias("block"), "doc_id", "label", F.lit(True).alias("asked"))

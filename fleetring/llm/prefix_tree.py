@@ -6,6 +6,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+# Bytes of the table that tells which of the walking sets have an element.
+TABLE_BYTES = 64_000_000
+
 
 @dataclass
 class Node:
@@ -18,28 +21,14 @@ class Node:
     run: np.ndarray
     least: int
     most: int
-    member: int  # any set below
-    joined: bool = True  # all sets below are in one component
     ends: list[int] = field(default_factory=list)
     next: dict[int, Node] = field(default_factory=dict)
 
 
-class Groups:
-    """Disjoint sets of numbers."""
-
-    def __init__(self, labels: list[int]) -> None:
-        first: dict[int, int] = {}
-        self.up = [first.setdefault(label, i) for i, label in enumerate(labels)]
-
-    def find(self, i: int) -> int:
-        while self.up[i] != i:
-            self.up[i] = i = self.up[self.up[i]]
-        return i
-
-
 class PrefixTree:
     """Sets as sorted arrays of element numbers, with the components found so far.
 
+    Sets with one label are in one component; ``labels`` follows the links found.
     Only elements that several sets have are stored, since no others can overlap.
     Sets with too few of them to be similar to any other are left out.
     """
@@ -48,67 +37,78 @@ class PrefixTree:
         values, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         place = np.empty(len(values), "i4")
         place[np.argsort(-count, kind="stable")] = np.arange(len(values))  # common elements first, so more is shared
-        self.sizes = [len(s) for s in sets]
-        parts = zip(*(np.split(x, np.cumsum(self.sizes)[:-1]) for x in (place[number], count[number] > 1)))
-        self.sets = [np.sort(part[shared]) for part, shared in parts]
-        self.groups, self.percent = Groups(labels), percent
-        self.own = np.zeros(len(values), bool)
-        self.top = Node(np.zeros(0, "i4"), 1 << 60, 0, -1)
-
-    def add(self, i: int) -> None:
+        self.elements = int((count > 1).sum())
+        self.sizes = np.array([len(s) for s in sets])
+        parts = np.split(place[number], np.cumsum(self.sizes)[:-1])
+        self.sets = [np.sort(part[part < self.elements]) for part in parts]
+        self.labels, self.percent = np.array(labels), percent
+        self.top = Node(np.zeros(0, "i4"), 1 << 60, 0)
+        for i in range(len(sets)):
+            if not self._alone(i):
+                self._add(i)
+
+    def _add(self, i: int) -> None:
         """Store set ``i``, splitting a run where it differs."""
-        node, left, size = self.top, self.sets[i], self.sizes[i]
+        node, left, size = self.top, self.sets[i], int(self.sizes[i])
         shared = len(left)
-        if self._alone(i):
-            return
         while True:
             same = min(len(left), len(node.run))
             apart = np.flatnonzero(node.run[:same] != left[:same])
             same = int(apart[0]) if len(apart) else same
             if same < len(node.run):
-                rest = Node(node.run[same:], node.least, node.most, node.member, node.joined, node.ends, node.next)
+                rest = Node(node.run[same:], node.least, node.most, node.ends, node.next)
                 node.run, node.ends, node.next = node.run[:same], [], {int(rest.run[0]): rest}
-            node.joined = node.member < 0 or node.joined and self.groups.find(node.member) == self.groups.find(i)
-            node.least, node.most, node.member = min(node.least, size), max(node.most, shared), i
+            node.least, node.most = min(node.least, size), max(node.most, shared)
             left = left[same:]
             if not len(left):
                 node.ends.append(i)
                 return
             if int(left[0]) not in node.next:
-                node.next[int(left[0])] = Node(left, size, shared, i, ends=[i])
+                node.next[int(left[0])] = Node(left, size, shared, ends=[i])
                 return
             node = node.next[int(left[0])]
 
-    def link(self, i: int) -> None:
-        """Join set ``i`` with the components of all stored sets similar to it.
+    def link(self, asked: list[int]) -> None:
+        """Join the components of each ``asked`` set and all stored sets similar to it."""
+        asked = [i for i in asked if not self._alone(i)]
+        width = max(1, TABLE_BYTES // max(1, self.elements))
+        for start in range(0, len(asked), width):
+            self._walk(np.array(asked[start : start + width]))
+
+    def _walk(self, asked: np.ndarray) -> None:
+        """Take all ``asked`` sets through the tree together.
 
-        Overlaps are counted once per shared run.  A branch is left when even all
-        elements that remain could not make its smallest set similar enough, or
-        when all its sets are in the component of ``i``.
+        Overlaps are counted once per shared run.  A set leaves a branch when even
+        all elements that remain could not make the smallest set there similar.
         """
-        if self._alone(i):
-            return
-        asked, size, find = self.sets[i], self.sizes[i], self.groups.find
-        self.own[asked] = True
-        walk = [(self.top, 0, 0)]
+        own = np.zeros((self.elements, len(asked)), bool)
+        for k, i in enumerate(asked):
+            own[self.sets[i], k] = True
+        sizes, shared = self.sizes[asked], np.array([len(self.sets[i]) for i in asked])
+        walk = [(self.top, np.arange(len(asked)), np.zeros(len(asked), "i8"), 0)]
         while walk:
-            node, common, depth = walk.pop()
-            if node.member < 0 or node.joined and find(node.member) == find(i):
-                continue
-            common, depth = common + int(self.own[node.run].sum()), depth + len(node.run)
-            left = len(asked) - (int(np.searchsorted(asked, node.run[-1], "right")) if len(node.run) else 0)
-            if not self._similar(common + min(left, node.most - depth), size + node.least):
-                continue
+            node, here, common, depth = walk.pop()
+            if len(node.run):
+                common, depth = common + own[np.ix_(node.run, here)].sum(0), depth + len(node.run)
             for j in node.ends:
-                if find(i) != find(j) and self._similar(common, size + self.sizes[j]):
-                    self.groups.up[find(i)] = find(j)
-            walk += [(child, common, depth) for child in node.next.values()]
-        self.own[asked] = False
+                self._join(j, asked[here[self._similar(common, sizes[here] + self.sizes[j])]])
+            for child in node.next.values():
+                most = np.minimum(shared[here], common + child.most - depth)
+                stay = self._similar(most, sizes[here] + child.least)
+                if stay.any():
+                    walk.append((child, here[stay], common[stay], depth))
+
+    def _join(self, j: int, similar: np.ndarray) -> None:
+        """Give the components of the ``similar`` sets the label of set ``j``."""
+        other = self.labels[similar]
+        other = np.unique(other[other != self.labels[j]])
+        if len(other):
+            self.labels[np.isin(self.labels, other)] = self.labels[j]
 
     def _alone(self, i: int) -> bool:
         """Whether too few elements of set ``i`` occur in other sets."""
         return 100 * len(self.sets[i]) < self.percent * self.sizes[i] or not self.sizes[i]
 
-    def _similar(self, common: int, sizes: int) -> bool:
+    def _similar(self, common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """100 * intersection >= percent * union, from the intersection and both sizes."""
         return (100 + self.percent) * common >= self.percent * sizes
