@@ -71,9 +71,9 @@ def mix_sources(
 
     ``turn`` numbers the blocks of the whole corpus, ``block`` those of a source
     and ``start`` is where a document starts in its source, in characters.  A
-    document belongs to the block it starts in; a block is as large as the
-    longest document at least.  Without ``weights`` a source weighs the square
-    root of its size.  Every row stays, once.  A null source is one of its own;
+    document belongs to the block it starts in.  The blocks that a long document
+    covers besides stay empty, so it shifts its own source by its length and no
+    other.  Without ``weights`` a source weighs the square root of its size.  Every row stays, once.  A null source is one of its own;
     null and empty texts count one character.
 
     Returns ``docs`` with these columns, dealt out and sorted in that order, so
@@ -81,9 +81,9 @@ def mix_sources(
     """
     docs = without(docs, "turn", "block", "start")
     size = F.greatest(F.coalesce(F.char_length(text_col), F.lit(0)), F.lit(1)).cast("long")
-    sources = docs.groupBy(F.col(source_col).cast("string").alias("s")).agg(F.sum(size).alias("n"), F.max(size).alias("most")).collect()
+    sources = docs.groupBy(F.col(source_col).cast("string").alias("s")).agg(F.sum(size).alias("n")).collect()
     sizes = {r["s"]: r["n"] for r in sources}
-    step = max([1, *(r["most"] for r in sources), -(-sum(sizes.values()) // blocks)])
+    step = max(1, -(-sum(sizes.values()) // blocks))
     order = schedule({s: -(-n // step) for s, n in sizes.items()}, {s: n**SMOOTHING for s, n in sizes.items()} if weights is None else weights)
     seen: dict[str | None, int] = {}
     turns = []

@@ -94,3 +94,11 @@ def test_mixing_keeps_every_row_in_a_gapless_order(make_docs, texts):
     for r in sorted(mixed, key=lambda r: (str(r.source), r.start)):
         assert r.start == ends.get(r.source, 0)
         ends[r.source] = r.start + max(1, len(r.text or ""))
+
+
+def test_a_long_document_leaves_the_other_sources_mixed(spark):
+    rows = [(i, "x" * 100, "ab"[i % 2]) for i in range(400)] + [(400, "x" * 20_000, "c")]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), blocks=600).collect()
+    others = [r.source for r in mixed if r.source != "c"]
+    assert len(mixed) == 401
+    assert all(abs(others[:n].count("a") - n / 2) <= 2 for n in range(401))
