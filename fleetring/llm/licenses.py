@@ -1,8 +1,8 @@
 """Find licence notices in documents by their sentences.
 
-Every sentence of a text is normalised and looked up among sentences that
-licence notices are made of.  The sequence of those found is then matched
-against rules, each an ordered list of sentences that stands for a licence.
+Wherever a sentence, a clause or a line starts, its words are looked up among
+sentences that licence notices are made of.  The sequence of those found is then
+matched against rules, each an ordered list of sentences that stands for a licence.
 """
 
 from __future__ import annotations
@@ -56,34 +56,53 @@ RULES = [
     *(((f"notice-{spdx}",), spdx) for spdx in NAMES.values()),
 ]
 
-KNOWN = {text: key for key, text in SENTENCES.items()} | {s + v + name: f"notice-{spdx}" for s in SUBJECTS for v in VERBS for name, spdx in NAMES.items()}
-_LAST_WORDS = {text.rpartition(" ")[2] for text in KNOWN}
+KNOWN = {s + v + name: f"notice-{spdx}" for s in SUBJECTS for v in VERBS for name, spdx in NAMES.items()} | {text: key for key, text in SENTENCES.items()}
 
-_SENTENCE_END = re.compile(r"[.!?]+(?=\s|$)|\n\s*\n")
-_WORD = re.compile(r"[a-z0-9]+")
-LONGEST = max(map(len, KNOWN)) * 2  # characters before a sentence's end that are looked at
+
+def _tree(known: dict[str, str]) -> dict:
+    """The sentences by their words; "" holds the identifier where one ends."""
+    root: dict = {}
+    for text, key in known.items():
+        node = root
+        for word in text.split():
+            node = node.setdefault(word, {})
+        node[""] = key
+    return root
+
+
+_TREE = _tree(KNOWN)
+_WORD = re.compile(r"[A-Za-z0-9]+")
+_START = re.compile(r"(?:^|[.!?;:)]\s)[^A-Za-z0-9\n]*", re.MULTILINE)  # matches without a word too, so no sign is read twice
+_END = re.compile(r"[^\w\n.!?;:(<]*(?:[.!?;:]+(?!\w)|[(<\n]|\Z)")
+LONGEST = max(map(len, KNOWN)) * 2  # characters that a sentence may run over
 
 FOUND = T.ArrayType(T.StructType([T.StructField("license", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
+def _sentence(text: str, start: int) -> tuple[str, int] | None:
+    """The longest known sentence from ``start`` on: identifier and end."""
+    node, found = _TREE, None
+    for word in _WORD.finditer(text, start, start + LONGEST):
+        node = node.get(word[0].lower())
+        if not node:
+            break
+        if "" in node and _END.match(text, word.end()):
+            found = node[""], word.end()
+    return found
+
+
 def sentences(text: str) -> Iterator[tuple[str, int, int]]:
     """The known sentences of a text: identifier, start and end.
 
-    A sentence starts after the one before it or on a line of its own, and may
-    run over several lines.  Case, punctuation and spacing do not matter.
+    A sentence starts on a line of its own or after a punctuation mark, ends
+    before one or with its line, and may run over several lines.  Case,
+    punctuation, spacing and the signs that mark comments do not matter.
     """
-    start = 0
-    for mark in [*_SENTENCE_END.finditer(text), None]:
-        end = mark.start() if mark else len(text)
-        last = _WORD.findall(text[max(start, end - 32) : end].lower())
-        if last and last[-1] in _LAST_WORDS:
-            begin = max(start, end - LONGEST)
-            lines = [start] * (begin == start) + [begin + m.end() for m in re.finditer(r"\n", text[begin:end])]
-            for at in lines:
-                if key := KNOWN.get(" ".join(_WORD.findall(text[at:end].lower()))):
-                    yield key, at + len(text[at:end]) - len(text[at:end].lstrip()), end
-                    break
-        start = mark.end() if mark else end
+    done = 0
+    for start in _START.finditer(text):
+        if start.end() >= done and _WORD.match(text, start.end()) and (found := _sentence(text, start.end())):
+            key, done = found
+            yield key, start.end(), done
 
 
 def licenses(text: str | None) -> list[tuple[str, int, int]]:

@@ -75,6 +75,51 @@ def test_licence_notices_are_found_by_their_sentences(spark):
     assert [r.licenses for r in scan_licenses(df).collect()] == [[], [], []]
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+GNU = """This program is free software{} you can redistribute it and/or modify
+it under the terms of the GNU {} as published by
+the Free Software Foundation{}.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+LATER = "; either version {} of the License, or\n(at your option) any later version"
+NOTICES = [
+    (MIT, "MIT"),
+    (APACHE, "Apache-2.0"),
+    (GNU.format(":", "General Public License", LATER.format(3)), "GPL-3.0-or-later"),
+    ("Licensed under the MIT License", "MIT"),
+]
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "// "])
+@pytest.mark.parametrize("notice, spdx", NOTICES)
+def test_standard_notices_are_found_in_text_and_comments(notice, spdx, mark):
+    head = "".join(f"{mark}{line}".rstrip() + "\n" for line in ["Copyright 2020 Some Body", *notice.split("\n")])
+    found = licenses(f"{head}import os\n\n{head}")
+    assert [x[0] for x in found] == [spdx, spdx]
+
+
+def test_a_name_that_goes_on_is_no_notice():
+    assert licenses("Licensed under the MIT License and other terms.\nLicensed under the GNU General Public License version 2.7.") == []
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 1, "b": 1, "c": 7}])
 def test_sources_stay_within_a_block_of_their_share(weights):
     order = schedule({"a": 300, "b": 300, "c": 300, None: 2}, weights)
