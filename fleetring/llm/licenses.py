@@ -22,6 +22,7 @@ NAMES = {
     "the apache license version 2 0": "Apache-2.0",
     "the gnu general public license version 2": "GPL-2.0-only",
     "the gnu general public license version 3": "GPL-3.0-only",
+    "the gnu lesser general public license version 2 1": "LGPL-2.1-only",
     "the gnu lesser general public license version 3": "LGPL-3.0-only",
     "the gnu affero general public license version 3": "AGPL-3.0-only",
     "the mozilla public license version 2 0": "MPL-2.0",
@@ -32,31 +33,84 @@ NAMES = {
     "cc by nc 4 0": "CC-BY-NC-4.0",
     "cc0 1 0": "CC0-1.0",
 }
+for _article in ("a ", "the "):
+    for _terms, _spdx in (("", "CC-BY-4.0"), ("sharealike ", "CC-BY-SA-4.0"), ("noncommercial ", "CC-BY-NC-4.0")):
+        NAMES[f"{_article}creative commons attribution {_terms}4 0 international license"] = _spdx
+LATER = ["or later", "or any later version", "or at your option any later version"]
+NAMES |= {f"{name} {later}": spdx.replace("-only", "-or-later") for name, spdx in NAMES.items() if spdx.endswith("-only") for later in LATER}
 SUBJECTS = ["", "this work is ", "this software is ", "this project is ", "this file is ", "this document is "]
 VERBS = ["licensed under ", "released under ", "distributed under ", "available under "]
 
-# Sentences of the longer notices, by an identifier of their own.
+# Sentences of the longer notices with an identifier; * stands for any words.
+_ENDORSE = "be used to endorse or promote products derived from this software without specific prior written permission"
+_HOPE = "is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose"
 SENTENCES = {
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "apache-use": "you may not use this file except in compliance with the license",
-    "apache-short": "licensed under the apache license version 2 0 the license",
-    "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "mit-grant",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice",
+    "the above copyright notice and this permission notice including the next paragraph shall be included in all copies or substantial portions of the software": "mit-notice",
+    "you may not use this file except in compliance with the license": "apache-use",
+    "licensed under the apache license version 2 0 the license": "apache-short",
+    "the asf licenses this file to you under the apache license version 2 0 the license": "apache-short",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement": "bsd-advertising",
+    f"neither the name of * nor the names of its contributors may {_ENDORSE}": "bsd-names",
+    f"neither the name of * nor the names of any contributors may {_ENDORSE}": "bsd-names",
+    f"neither the name of * nor the names of contributors may {_ENDORSE}": "bsd-names",
+    f"the name of the author may not {_ENDORSE}": "bsd-names",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-terms",
+    "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0": "mpl-copy",
+    "if a copy of the mpl was not distributed with this file you can obtain one at https mozilla org mpl 2 0": "mpl-copy",
+    "to the extent possible under law * waived all copyright and related or neighboring rights to this work": "cc0-waiver",
+    f"this program {_HOPE}": "gpl-hope",
+    f"this library {_HOPE}": "gpl-hope",
 }
 
+# The GNU licences share their notice, which names the program, the licence and its version.
+GNU = {
+    "general": ("GPL", {"2": "2.0", "3": "3.0"}),
+    "lesser general": ("LGPL", {"2 1": "2.1", "3": "3.0"}),
+    "library general": ("LGPL", {"2": "2.0"}),
+    "affero general": ("AGPL", {"3": "3.0"}),
+}
+_BY = "as published by the free software foundation"
+_GNU_RULES = []
+for _name, (_short, _versions) in GNU.items():
+    for _number, _version in _versions.items():
+        _forms = {
+            "only": [f"{_BY} version {_number}", f"{_BY} version {_number} of the license", f"version {_number} {_BY}", f"version {_number} only {_BY}"],
+            "or-later": [
+                *[f"{_BY} {either}version {_number} {of}{later}" for either in ("", "either ") for of in ("", "of the license ") for later in LATER],
+                *[f"version {_number} {later} {_BY}" for later in LATER],
+            ],
+        }
+        for _which, _endings in _forms.items():
+            _spdx = f"{_short}-{_version}-{_which}"
+            for _ending in _endings:
+                for _subject in ("", "this program is free software ", "this library is free software "):
+                    SENTENCES[f"{_subject}you can redistribute it and or modify it under the terms of the gnu {_name} public license {_ending}"] = f"free-{_spdx}"
+            _GNU_RULES += [((f"free-{_spdx}", "gpl-hope"), _spdx), ((f"free-{_spdx}",), _spdx)]
+
 # Tried in this order where a recognised sentence stands.
+_BSD = ("bsd-grant", "bsd-source", "bsd-binary")
 RULES = [
     (("mit-grant", "mit-notice"), "MIT"),
-    (("gpl-free", "gpl-hope"), "GPL-3.0-or-later"),
     (("apache-short", "apache-use"), "Apache-2.0"),
+    ((*_BSD, "bsd-advertising", "bsd-names"), "BSD-4-Clause"),
+    ((*_BSD, "bsd-advertising"), "BSD-4-Clause"),
+    ((*_BSD, "bsd-names"), "BSD-3-Clause"),
+    (_BSD, "BSD-2-Clause"),
+    (("mpl-terms", "mpl-copy"), "MPL-2.0"),
+    *_GNU_RULES,
     (("mit-grant",), "MIT"),
-    (("gpl-free",), "GPL-3.0-or-later"),
     (("apache-short",), "Apache-2.0"),
-    *(((f"notice-{spdx}",), spdx) for spdx in NAMES.values()),
+    (("mpl-terms",), "MPL-2.0"),
+    (("cc0-waiver",), "CC0-1.0"),
+    *(((f"notice-{spdx}",), spdx) for spdx in dict.fromkeys(NAMES.values())),
 ]
 
-KNOWN = {s + v + name: f"notice-{spdx}" for s in SUBJECTS for v in VERBS for name, spdx in NAMES.items()} | {text: key for key, text in SENTENCES.items()}
+KNOWN = {s + v + name: f"notice-{spdx}" for s in SUBJECTS for v in VERBS for name, spdx in NAMES.items()} | SENTENCES
 
 
 def _tree(known: dict[str, str]) -> dict:
@@ -65,7 +119,10 @@ def _tree(known: dict[str, str]) -> dict:
     for text, key in known.items():
         node = root
         for word in text.split():
-            node = node.setdefault(word, {})
+            if word == "*":
+                node["*"] = node  # any other word stays here
+            else:
+                node = node.setdefault(word, {})
         node[""] = key
     return root
 
@@ -83,7 +140,7 @@ def _sentence(text: str, start: int) -> tuple[str, int] | None:
     """The longest known sentence from ``start`` on: identifier and end."""
     node, found = _TREE, None
     for word in _WORD.finditer(text, start, start + LONGEST):
-        node = node.get(word[0].lower())
+        node = node.get(word[0].lower()) or node.get("*")
         if not node:
             break
         if "" in node and _END.match(text, word.end()):

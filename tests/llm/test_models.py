@@ -91,6 +91,28 @@ you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
 
     http://www.apache.org/licenses/LICENSE-2.0"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+BSD_NAMES = """
+
+3. Neither the name of Some Group, Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+BSD_ADVERTISING = """
+
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+   This product includes software developed by Some Group."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 GNU = """This program is free software{} you can redistribute it and/or modify
 it under the terms of the GNU {} as published by
 the Free Software Foundation{}.
@@ -103,8 +125,25 @@ LATER = "; either version {} of the License, or\n(at your option) any later vers
 NOTICES = [
     (MIT, "MIT"),
     (APACHE, "Apache-2.0"),
+    (BSD, "BSD-2-Clause"),
+    (BSD + BSD_NAMES, "BSD-3-Clause"),
+    (BSD + BSD_ADVERTISING + BSD_NAMES.replace("3.", "4."), "BSD-4-Clause"),
+    (MPL, "MPL-2.0"),
+    (GNU.format(";", "General Public License", LATER.format(2)), "GPL-2.0-or-later"),
+    (GNU.format(";", "General Public License", ", version 2"), "GPL-2.0-only"),
     (GNU.format(":", "General Public License", LATER.format(3)), "GPL-3.0-or-later"),
+    (GNU.format(":", "General Public License", ", version 3 of the License"), "GPL-3.0-only"),
+    (GNU.format(";", "Lesser General Public License", LATER.format("2.1")).replace("program", "library"), "LGPL-2.1-or-later"),
+    (GNU.format(":", "Lesser General Public License", LATER.format(3)), "LGPL-3.0-or-later"),
+    (GNU.format(":", "Lesser General Public License", ", version 3"), "LGPL-3.0-only"),
+    (GNU.format(":", "Affero General Public License", LATER.format(3)), "AGPL-3.0-or-later"),
+    (GNU.format(":", "Affero General Public License", ", version 3"), "AGPL-3.0-only"),
+    ("This work is licensed under the Creative Commons Attribution 4.0\nInternational License. To view a copy, visit the site.", "CC-BY-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("To the extent possible under law, Some Body has waived all copyright and\nrelated or neighboring rights to this work.", "CC0-1.0"),
     ("Licensed under the MIT License", "MIT"),
+    ("Licensed under the GNU General Public License, version 2 or later", "GPL-2.0-or-later"),
 ]
 
 
