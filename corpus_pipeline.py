@@ -35,13 +35,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Put the documents in an order that mixes their sources by weight."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    """Put the documents in an order that mixes their sources by weight, numbered by ``turn``."""
+    return mixing.mix_sources(docs).drop("block", "start")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the documents and pack them into training sequences."""
-    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"))
+    """Tokenise the documents and pack them into training sequences that follow their turns."""
+    return packing.pack_documents(docs, tokenizer("word_bpe_49k.json"), turn_col="turn").drop("turn")
 
 
 STAGES = [

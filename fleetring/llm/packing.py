@@ -4,19 +4,23 @@ The packing is planned on the histogram of piece lengths, whose size is bounded
 by the sequence length and not by the corpus: best-fit decreasing places whole
 runs of equally long pieces at once.  Each piece then takes the planned slot
 that belongs to its length and its rank among the pieces of that length.
+
+Documents that come in an order, such as one that mixes their sources, are packed
+stretch by stretch, so the training sequences follow that order.
 """
 
 from __future__ import annotations
 
 import bisect
 import hashlib
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +28,10 @@ from fleetring.llm.tables import running_total, written
 
 MAX_TOKENS = 4096
 END_ID = 1
+# Stretches that ordered documents are packed in, at most, and the sequences that
+# each fills at least, about: short stretches leave more room unused.
+STRETCHES = 50
+STRETCH_SEQUENCES = 64
 
 # Words whose ids a worker keeps at most, and the longest word that it keeps.
 CACHED_WORDS = 500_000
@@ -137,13 +145,15 @@ def token_pieces(
     max_tokens: int = MAX_TOKENS,
     end_id: int = END_ID,
     keep_ids: bool = True,
+    turn_col: str | None = None,
 ) -> DataFrame:
     """Tokenise each document, end it with ``end_id`` and cut it into pieces.
 
     Only documents of more than ``max_tokens`` ids are cut; their last piece may
     be shorter.  A null text counts as empty and gives one piece with the end id.
     Returns ``doc_id, piece, start, length, ids_crc32, ids``; ``ids`` holds
-    little-endian unsigned 32-bit ids and is null without ``keep_ids``.
+    little-endian unsigned 32-bit ids and is null without ``keep_ids``.  With
+    ``turn_col``, each piece also has its document's ``turn``.
     The tokenizer's file is read on Spark's driver and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -151,22 +161,27 @@ def token_pieces(
     schema = pa.schema(
         [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())]
     )
+    turns = [] if turn_col is None else [F.col(turn_col).cast("long").alias("turn")]
+    if turns:
+        schema = schema.append(pa.field("turn", pa.int64()))
     end, step = np.asarray([end_id], "<u4").tobytes(), 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            more = list(zip(*[c.to_pylist() for c in batch.columns[2:]])) or [()] * len(keys)
             for first, block in blocks(texts):
                 rows = []
-                for key, ids in zip(keys[first:], encoder.encode(block)):
+                for key, turn, ids in zip(keys[first:], more[first:], encoder.encode(block)):
                     ids += end
                     for k, at in enumerate(range(0, len(ids), step)):
                         part = ids[at : at + step]
-                        rows.append((key, k, at // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None))
+                        rows.append((key, k, at // 4, len(part) // 4, zlib.crc32(part), part if keep_ids else None, *turn))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(cut, PIECES)
+    out_type = T.StructType([*PIECES.fields, *[T.StructField("turn", T.LongType()) for _ in turns]])
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), *turns).mapInArrow(cut, out_type)
 
 
 class Slot(NamedTuple):
@@ -224,33 +239,68 @@ def plan_slots(histogram: dict[int, int], capacity: int = MAX_TOKENS) -> list[Sl
     return slots
 
 
+def _stretch(pieces: DataFrame, max_tokens: int) -> Column:
+    """The stretch of neighbouring turns that a piece is packed in."""
+    whole = pieces.agg(F.sum("length").alias("tokens"), F.max("turn").alias("last")).first()
+    count = max(1, min(STRETCHES, (whole["tokens"] or 0) // (STRETCH_SEQUENCES * max_tokens)))
+    return F.floor(F.col("turn") * count / ((whole["last"] or 0) + 1))
+
+
+def _stride(count: int) -> int:
+    """A step that visits each of ``count`` places once and spreads neighbours evenly."""
+    step = max(1, round(count * (math.sqrt(5) - 1) / 2))
+    while math.gcd(step, count) > 1:
+        step += 1
+    return step
+
+
 def pack(pieces: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id, piece, length``.
 
     Every piece gets a place; the pieces of a sequence lie gapless from offset 0
     and fill at most ``max_tokens``.  Repeated rows are packed once each.  The
     input is read several times: pass a written table.
+
+    If pieces have a ``turn``, the sequences follow it: neighbouring turns are
+    packed together, and their sequences are numbered so that long and short
+    pieces alternate instead of coming by length.
     """
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # max_tokens rows at most
-    slots = np.array(sorted(plan_slots(histogram, max_tokens)), "i8").reshape(-1, 5)
-    ranked = running_total(pieces, "length", ["doc_id", "piece"], F.lit(1), "_rank")
+    ordered = "turn" in pieces.columns
+    grouped = pieces.withColumn("_group", (_stretch(pieces, max_tokens) if ordered else F.lit(0)) * (max_tokens + 1) + F.col("length"))
+    histograms: dict[int, dict[int, int]] = {}
+    for r in grouped.groupBy("_group").count().collect():  # max_tokens rows for each stretch at most
+        stretch, length = divmod(r["_group"], max_tokens + 1)
+        histograms.setdefault(stretch, {})[length] = r["count"]
+    plans, opened = [np.zeros((0, 7), "i8")], 0
+    for stretch, histogram in sorted(histograms.items()):
+        plan = np.array(sorted(plan_slots(histogram, max_tokens)), "i8")
+        length, rank, each, sequence, _ = plan.T
+        ends = np.where(np.r_[length[1:] == length[:-1], False], np.r_[rank[1:], 0], [histogram[n] for n in length.tolist()])
+        count = int((sequence + (ends - rank - 1) // each).max()) + 1
+        plan[:, 0] += stretch * (max_tokens + 1)
+        plans.append(np.c_[plan, np.full(len(plan), opened), np.full(len(plan), count)])
+        opened += count
+    slots = np.concatenate(plans)
+    strides = {count: _stride(count) if ordered else 1 for count in np.unique(slots[:, 6]).tolist()}
+    slots = np.c_[slots, np.array([strides[count] for count in slots[:, 6].tolist()], "i8")]
+    ranked = running_total(grouped, "_group", ["doc_id", "piece"], F.lit(1), "_rank")
     keys = (slots[:, 0] << 40) + slots[:, 1]
     out_type = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "_rank"))
-            at = slots[np.searchsorted(keys, (length << 40) + rank, "right") - 1]
-            nth = rank - at[:, 1]
-            more = {"sequence_id": at[:, 3] + nth // at[:, 2], "offset": at[:, 4] + nth % at[:, 2] * length}
-            kept = [n for n in batch.schema.names if n != "_rank"]
+            length, group, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "_group", "_rank"))
+            _, first, each, sequence, offset, opened, count, stride = slots[np.searchsorted(keys, (group << 40) + rank, "right") - 1].T
+            nth = rank - first
+            more = {"sequence_id": opened + (sequence + nth // each) * stride % count, "offset": offset + nth % each * length}
+            kept = [n for n in batch.schema.names if n not in ("_group", "_rank")]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], *map(pa.array, more.values())], names=[*kept, *more])
 
-    return ranked.select(*pieces.columns, "_rank").mapInArrow(place, out_type)
+    return ranked.select(*pieces.columns, "_group", "_rank").mapInArrow(place, out_type)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, keep_ids: bool = True, **columns: str) -> DataFrame:
-    """Tokenise documents and pack them: one row per piece with its ids and place."""
+    """Tokenise documents and pack them, in order of ``turn_col`` if given: one row per piece with its ids and place."""
     return pack(written(token_pieces(docs, tokenizer_file, keep_ids=keep_ids, **columns), "pieces"))
 
 

@@ -1,10 +1,14 @@
+import os
 import zlib
+from collections import Counter
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
+from fleetring.llm import packing
 from fleetring.llm.packing import WordEncoder, pack_documents, plan_slots, sequences
 
 
@@ -54,3 +58,33 @@ def test_packed_pieces_hold_every_document(make_docs, texts, word_file):
 
 def test_no_documents_give_no_pieces(make_docs, word_file):
     assert pack_documents(make_docs([]), word_file).count() == 0
+
+
+def test_packed_sequences_follow_the_mixed_order(spark, word_file, monkeypatch):
+    monkeypatch.setattr(packing, "STRETCH_SEQUENCES", 4)
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(word_file))
+    # "a" has long documents, "b" short ones and "c", the largest source, lasts longest.
+    rows = [(i, "word " * n, s) for i, (s, n) in enumerate([("a", 900)] * 100 + [("b", 90)] * 1000 + [("c", 300)] * 1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    packed = corpus_pipeline.pack_documents(spark, mixed, "").select("doc_id", "sequence_id", "offset", "length").collect()
+    assert sorted(r.doc_id for r in packed) == list(range(len(rows)))
+    filled = Counter()
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled[r.sequence_id]
+        filled[r.sequence_id] += r.length
+    assert sorted(filled) == list(range(len(filled))) and max(filled.values()) <= 4096
+
+    def shares(places):
+        """Each source's share of the tokens in every fifth of the corpus."""
+        fifths, done = [Counter() for _ in range(5)], 0
+        for _, source, size in sorted(places):
+            fifths[5 * done // total][source] += size / total * 5
+            done += size
+        return fifths
+
+    total = sum(r.length for r in packed)
+    turns = {r.doc_id: r.turn for r in mixed.collect()}
+    planned = shares((turns[r.doc_id], rows[r.doc_id][2], r.length) for r in packed)
+    found = shares((r.sequence_id, rows[r.doc_id][2], r.length) for r in packed)
+    assert all(abs(p[s] - f[s]) < 0.1 for p, f in zip(planned, found) for s in "abc")
