@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetring.llm import exact_dedup, jaccard_join, language, licenses, line_dedup, mixing, packing, quality, repeat_index
+from fleetring.llm import exact_dedup, jaccard_join, language, licenses, line_dedup, mixing, packing, quality, repeat_index, whitening
 from fleetring.llm.tables import read_table
 from fleetring.llm.training import held_out
 
@@ -74,3 +74,19 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in each document."""
     return licenses.scan_licenses(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place along the main directions of all distinct ones."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    whitened, model, error = whitening.whiten(vectors)
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(float(error)).alias("identity_error"),
+    )

@@ -34,6 +34,14 @@ def without(df: DataFrame, *names: str) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in taken])
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def split_count(spark: SparkSession) -> int:
     """Into how many parts a hot key is dealt: as many as a shuffle has partitions."""
     return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
