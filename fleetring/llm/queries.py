@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetring.llm import exact_dedup, jaccard_join, language, licenses, line_dedup, mixing, packing, quality, repeat_index, whitening
+from fleetring.llm import exact_dedup, jaccard_join, language, licenses, line_dedup, mixing, packing, quality, repeat_index, secrets, whitening
 from fleetring.llm.tables import read_table
 from fleetring.llm.training import held_out
 
@@ -90,3 +90,13 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.get(explained, F.col("place")).alias("explained"),
         F.lit(float(error)).alias("identity_error"),
     )
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many assigned, access-key and hexadecimal secrets each document holds, and where all kinds lie."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(listed(base).cast("binary"), 256).alias("base_sha256")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, listed(F.col("secrets")).alias("spans"))
