@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetring.llm import exact_dedup, jaccard_join, language, licenses, line_dedup, mixing, packing, quality, repeat_index, secrets, whitening
+from fleetring.llm import collocations, exact_dedup, jaccard_join, language, licenses, line_dedup, mixing, packing, quality, repeat_index, secrets, whitening
 from fleetring.llm.tables import read_table
 from fleetring.llm.training import held_out
 
@@ -100,3 +100,10 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     digest = F.sha2(listed(base).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", count("assign"), count("access"), count("hex"), digest, listed(F.col("secrets")).alias("spans"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = collocations.top_collocations(collocations.score_phrases(collocations.frequent_phrases(docs)))
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
