@@ -7,8 +7,10 @@ word were.  If none of the border is frequent, nothing was missed.  If some is,
 further pass counts the phrases that this brings into reach, until none is left.
 
 The border is never listed beforehand.  A pass knows the proposed phrases by a bit
-array of bounded size and counts what it meets in the texts.  A chance match in the
-array adds a phrase to count and cannot lose one.
+array of bounded size and counts what it meets in the texts: proposed phrases by
+their words, the border by 64-bit hashes, which are shorter.  A frequent one of the
+border joins the proposed ones, so the further pass counts it by its words too.  A
+chance match, in the array or of two hashes, adds a phrase to count and loses none.
 """
 
 from __future__ import annotations
@@ -30,19 +32,19 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 
-# One text in this many is in the sample.  It proposes the phrases that have this
-# part of the count that a frequent phrase has there on average.
+# One piece of text in this many is in the sample.  It proposes the phrases that have
+# this part of the count that a frequent phrase has there on average.
 SAMPLED = 8
 LENIENT = 0.3
 # Bits for each phrase that a set may have to hold, and the most bits it has.
 BITS_PER_PHRASE = 8
 MAX_BITS = 1 << 27
 # Bytes of text in which a task counts phrases at once.
-SEGMENT = 1 << 22
+SEGMENT = 1 << 20
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _TABLE = bytes.maketrans(_ENDS + b"\t", b"\n" * len(_ENDS) + b" ").lower()
-_KEYS = ["lang", "words", "phrase", "hash", "known"]
+_KEYS = ["lang", "words", "phrase", "hash"]
 
 
 @dataclass(frozen=True)
@@ -94,78 +96,95 @@ def _segments(texts: pa.Array) -> Iterator[bytes]:
     yield b"\n".join(parts)
 
 
-def _count_phrases(data: bytes, lang: bytes, longest: int, new: PhraseSet | None, old: PhraseSet | None) -> Iterator[tuple]:
-    """Columns ``words, phrase, hash, known, count`` of what a pass counts, by length.
+def _count_phrases(data: bytes, lang: bytes, longest: int, new: PhraseSet, old: PhraseSet | None, named: bool) -> Iterator[tuple]:
+    """Columns ``words, phrase, hash, count`` of what a pass counts, by length.
 
-    It counts the phrases in reach of ``new`` but not of ``old``, the set of the
-    pass before.  A word is always in reach; a longer phrase is if the two phrases
-    it has without its last and first word are in the set and in reach.  The
-    phrase without words counts all words.
+    A word is always in reach of a set; a longer phrase is if the two phrases it has
+    without its last and first word are in the set and in reach.  Counted are the
+    phrases of ``new`` that are not in ``old``, the set of the pass before, if they
+    are to be ``named``; and, by their hashes alone, those outside ``new`` but in its
+    reach and not in that of ``old``.  The phrase without words counts all words.
     """
     ids = {b"": -2, b"\n": -1}
     words = data.replace(b"\n", b" \n ").split(b" ")
     own = np.fromiter((ids.setdefault(w, len(ids) - 2) for w in words), "i8", len(words))
     words, own = np.array(words, object)[own > -2], own[own > -2]
     if old is None:
-        yield [0], [""], [0], [True], [int((own >= 0).sum())]
+        yield [0], [""], [0], [int((own >= 0).sum())]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, list(ids)[2:]), "u8", len(ids) - 2)
     # ``phrase`` numbers the phrase that starts at each place, -1 where none is in reach.
     phrase, own_hash = own, mixed(hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))
-    counted = np.full(len(own), old is None)
+    reached = np.full(len(own), old is not None)
     for size in range(1, longest + 1):
         here = np.flatnonzero(phrase >= 0)
-        known = new.holds(own_hash) if new else np.zeros(len(own_hash), bool)
-        at = here[counted[here]]
-        count, first = np.bincount(phrase[at], minlength=len(own_hash)), np.zeros(len(own_hash), "i8")
-        first[phrase[at]] = at
-        found = np.flatnonzero(count)
-        texts = [b" ".join(words[i : i + size]).decode() for i in first[found]]
-        yield np.full(len(found), size), texts, own_hash[found].view("i8"), known[found], count[found]
-        if size == longest or not len(here):
+        if not len(here):
             return
-        inside, before = np.zeros((2, len(own) + 1), bool)
-        inside[here] = known[phrase[here]]
+        count, first = np.bincount(phrase[here]), np.empty(len(own_hash), "i8")
+        first[phrase[here]] = here
+        known, before = new.holds(own_hash), reached[first]
+        border = np.flatnonzero(~known & ~before)
+        yield np.full(len(border), size), [None] * len(border), own_hash[border].view("i8"), count[border]
         if old:
-            before[here] = old.holds(own_hash)[phrase[here]] & ~counted[here]
-        counted = ~(before[:-1] & before[1:])
-        at = np.flatnonzero(inside[:-1] & inside[1:])
-        pairs, number = np.unique(phrase[at] << 32 | own[at + size], return_inverse=True)
+            before &= old.holds(own_hash)
+        if named:
+            found = np.flatnonzero(known & ~before)
+            texts = [b" ".join(words[i : i + size]).decode() for i in first[found]]
+            yield np.full(len(found), size), texts, own_hash[found].view("i8"), count[found]
+        inside, reached = np.zeros((2, len(own) + 1), bool)
+        inside[here], reached[here] = known[phrase[here]], before[phrase[here]]
+        reached = reached[:-1] & reached[1:]
+        at = np.flatnonzero(inside[:-1] & inside[1:]) if size < longest else here[:0]
+        pairs, number = np.unique(phrase[at] << 32 | own[at + size] if len(at) else at, return_inverse=True)
         own_hash = mixed(own_hash[pairs >> 32] * np.uint64(0x9E3779B97F4A7C15) + hashes[pairs & 0xFFFFFFFF])
         phrase = np.full(len(own), -1)
         phrase[at] = number
 
 
-def _pass(texts: DataFrame, longest: int, new: PhraseSet | None, old: PhraseSet | None, min_count: float) -> DataFrame:
-    """Count the phrases in reach of ``new`` but not of ``old`` and keep the frequent ones.
-
-    ``known`` tells the phrases that were in ``new``."""
-    types = [pa.int32(), pa.string(), pa.int64(), pa.bool_(), pa.int64()]
+def _pass(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet | None, min_count: float, named: bool = True) -> DataFrame:
+    """Count phrases as :func:`_count_phrases` does in all texts and keep the frequent ones."""
+    types = [pa.int32(), pa.string(), pa.int64(), pa.int64()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column("lang")
             for lang in langs.unique().to_pylist():
                 for data in _segments(batch.column("text").filter(pc.equal(langs, lang))):
-                    for found in _count_phrases(data, lang.encode(), longest, new, old):
+                    for found in _count_phrases(data, lang.encode(), longest, new, old, named):
                         columns = [pa.array([lang] * len(found[0]), pa.string()), *map(pa.array, found, types)]
                         yield pa.RecordBatch.from_arrays(columns, names=[*_KEYS, "count"])
 
-    counts = texts.mapInArrow(count, "lang string, words int, phrase string, hash long, known boolean, count long")
+    counts = texts.mapInArrow(count, "lang string, words int, phrase string, hash long, count long")
     counts = counts.groupBy(*_KEYS).agg(F.sum("count").alias("count"))
     return written(counts.where((F.col("words") == 0) | (F.col("count") >= min_count)), "phrase-counts")
 
 
-def _propose(texts: DataFrame, id_col: str, longest: int, min_count: int) -> PhraseSet:
-    """The phrases that are frequent in a sample, found word by word."""
-    sample = written(texts.where(F.pmod(F.xxhash64(id_col, "text"), F.lit(SAMPLED)) == 0), "phrase-sample")
-    enough = max(2.0, LENIENT * min_count / SAMPLED)
-    found = _pass(sample, longest, None, None, enough)
-    words = found.where("words = 0").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    new = PhraseSet.for_phrases(longest * words / enough)
-    while not (fresh := found.where((F.col("words") > 0) & (F.col("words") < longest) & ~F.col("known"))).isEmpty():
-        old, new = new, new.with_phrases(fresh)
-        found = _pass(sample, longest, new, old, enough)
-    return new
+def _sample(texts: DataFrame) -> DataFrame:
+    """``lang, text`` with one in ``SAMPLED`` pieces of the texts, so that a phrase one
+    long text repeats is met like one that many texts share."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for text, seed in zip(batch.column("text"), batch.column("seed").to_numpy().view("u8")):
+                pieces = np.array((text.as_py() or "").encode().translate(_TABLE).split(b"\n"), object)
+                kept.append(b"\n".join(pieces[mixed(seed + np.arange(len(pieces), dtype="u8")) % np.uint64(SAMPLED) == 0]).decode())
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(kept, pa.string())], names=["lang", "text"])
+
+    return written(texts.withColumn("seed", F.xxhash64("id", "text")).mapInArrow(draw, "lang string, text string"), "phrase-sample")
+
+
+def _propose(texts: DataFrame, longest: int, min_count: int) -> PhraseSet:
+    """The phrases that are frequent in a sample, found by length."""
+    sample, enough = _sample(texts), max(2.0, LENIENT * min_count / SAMPLED)
+    old, new = None, PhraseSet.for_phrases(0)
+    while True:
+        found = _pass(sample, longest, new, old, enough, named=False)
+        if old is None:
+            words = found.where("words = 0").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+            new = PhraseSet.for_phrases(longest * words / enough)
+        old, new = new, new.with_phrases(found.where("words > 0"))
+        if found.where(F.col("words").between(1, longest - 1)).isEmpty():
+            return new
 
 
 def frequent_phrases(
@@ -182,14 +201,13 @@ def frequent_phrases(
     """
     lang, text = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")), F.col(text_col).cast("string")
     texts = docs.select(F.col(id_col).alias("id"), lang.alias("lang"), text.alias("text"))
-    old, new = None, _propose(texts, "id", longest, min_count)
-    counts = None
+    counts, old, new = None, None, _propose(texts, longest, min_count)
     while True:
         found = _pass(texts, longest, new, old, min_count)
         counts = found if counts is None else counts.union(found)
-        missed = found.where((F.col("words") > 0) & (F.col("words") < longest) & ~F.col("known"))
+        missed = found.where("phrase is null")
         if missed.isEmpty():
-            return counts.select("lang", "words", "phrase", "count")
+            return counts.where("phrase is not null").select("lang", "words", "phrase", "count")
         old, new = new, new.with_phrases(missed)
 
 
