@@ -34,7 +34,7 @@ TOP = 2000
 
 # One piece of text in this many is in the sample.  It proposes the phrases that have
 # this part of the count that a frequent phrase has there on average.
-SAMPLED = 8
+SAMPLED = 4
 LENIENT = 0.3
 # Bits for each phrase that a set may have to hold, and the most bits it has.
 BITS_PER_PHRASE = 8
@@ -105,13 +105,13 @@ def _count_phrases(data: bytes, lang: bytes, longest: int, new: PhraseSet, old:
     are to be ``named``; and, by their hashes alone, those outside ``new`` but in its
     reach and not in that of ``old``.  The phrase without words counts all words.
     """
-    ids = {b"": -2, b"\n": -1}
-    words = data.replace(b"\n", b" \n ").split(b" ")
-    own = np.fromiter((ids.setdefault(w, len(ids) - 2) for w in words), "i8", len(words))
-    words, own = np.array(words, object)[own > -2], own[own > -2]
+    words = pc.split_pattern(data.replace(b"\n", b" \n ").decode(), " ").values
+    words = words.filter(pc.not_equal(words, "")).dictionary_encode()
+    own, spelled = words.indices.to_numpy().astype("i8"), words.dictionary
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in spelled.to_pylist()), "u8", len(spelled))
+    own[np.isin(own, pc.index(spelled, "\n").as_py())] = -1
     if old is None:
         yield [0], [""], [0], [int((own >= 0).sum())]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, list(ids)[2:]), "u8", len(ids) - 2)
     # ``phrase`` numbers the phrase that starts at each place, -1 where none is in reach.
     phrase, own_hash = own, mixed(hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))
     reached = np.full(len(own), old is not None)
@@ -119,16 +119,16 @@ def _count_phrases(data: bytes, lang: bytes, longest: int, new: PhraseSet, old:
         here = np.flatnonzero(phrase >= 0)
         if not len(here):
             return
-        count, first = np.bincount(phrase[here]), np.empty(len(own_hash), "i8")
+        count, first = np.bincount(phrase[here], minlength=len(own_hash)), np.zeros(len(own_hash), "i8")
         first[phrase[here]] = here
         known, before = new.holds(own_hash), reached[first]
         border = np.flatnonzero(~known & ~before)
-        yield np.full(len(border), size), [None] * len(border), own_hash[border].view("i8"), count[border]
+        yield np.full(len(border), size), pa.nulls(len(border), pa.string()), own_hash[border].view("i8"), count[border]
         if old:
             before &= old.holds(own_hash)
         if named:
             found = np.flatnonzero(known & ~before)
-            texts = [b" ".join(words[i : i + size]).decode() for i in first[found]]
+            texts = pc.binary_join_element_wise(*[spelled.take(pa.array(own[first[found] + k])) for k in range(size)], " ")
             yield np.full(len(found), size), texts, own_hash[found].view("i8"), count[found]
         inside, reached = np.zeros((2, len(own) + 1), bool)
         inside[here], reached[here] = known[phrase[here]], before[phrase[here]]
@@ -150,7 +150,7 @@ def _pass(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet | None,
             for lang in langs.unique().to_pylist():
                 for data in _segments(batch.column("text").filter(pc.equal(langs, lang))):
                     for found in _count_phrases(data, lang.encode(), longest, new, old, named):
-                        columns = [pa.array([lang] * len(found[0]), pa.string()), *map(pa.array, found, types)]
+                        columns = [pa.array([lang] * len(found[0]), pa.string()), *[c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(found, types)]]
                         yield pa.RecordBatch.from_arrays(columns, names=[*_KEYS, "count"])
 
     counts = texts.mapInArrow(count, "lang string, words int, phrase string, hash long, count long")
