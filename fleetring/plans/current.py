@@ -29,19 +29,6 @@ from fleetring.sources.tables import load_fleet
 # Moment of the past dashboard view rebuilt by timeline_as_of.
 AS_OF = dt.datetime(2025, 6, 9, tzinfo=dt.timezone.utc)
 
-METRICS_SCHEMA = schemas.T.StructType(
-    [
-        schemas.T.StructField("devname", schemas.T.StringType()),
-        schemas.T.StructField("updatetime", schemas.T.TimestampType()),
-        schemas.T.StructField("sensorname", schemas.T.StringType()),
-        schemas.T.StructField("metric", schemas.T.StringType()),
-        schemas.T.StructField("timemillis", schemas.T.LongType()),
-        schemas.T.StructField("value", schemas.T.DecimalType(38, 12)),
-        schemas.T.StructField("unit", schemas.T.StringType()),
-    ]
-)
-
-
 def timeline_of(snap: Snapshot) -> DataFrame:
     """The unsorted, deduplicated timeline of a snapshot."""
     return T.current_timeline(snap.readings, snap.heads, snap.devices)
@@ -139,7 +126,7 @@ def uploads_to_status_events(spark: SparkSession, folder: str) -> DataFrame:
 def uploads_to_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """From the raw feed to the metrics table, written to the snapshot."""
     snap = ingest_folder(spark, folder)
-    table = snap_io.save(spark, metrics_of(snap), new_folder(spark, "metrics"), "metrics", METRICS_SCHEMA)
+    table = snap_io.save(spark, metrics_of(snap), new_folder(spark, "metrics"), "metrics", schemas.METRICS)
     return M.sort_metrics(table)
 
 

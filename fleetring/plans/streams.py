@@ -8,19 +8,19 @@ new folder under the session's shared folder.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetring import schemas
 from fleetring.operators import metrics as M
 from fleetring.operators import status as S
 from fleetring.operators import timeline as T
-from fleetring.operators.store import accepted_lines
 from fleetring.session import new_folder
-from fleetring.sources.snapshots import save
-from fleetring.sources.tables import Fleet, load_fleet
+from fleetring.sources.tables import load_fleet
 from fleetring.streaming import ingest as SI
 from fleetring.streaming import reports as SR
+from fleetring.streaming.store import DerivedTable, StreamStore
 
 
 # Feed files per micro-batch: bounds the work that a stop can lose when a
@@ -34,21 +34,28 @@ def feed_glob(folder: str) -> str:
 
 
 def run_ingest(
-    spark: SparkSession, fleet: Fleet, folder: str, root: str, files_per_trigger: int | None = FILES_PER_TRIGGER
-) -> str:
-    """Run the ingest stream over the folder's feed; returns the log path."""
-    log_path, checkpoint = SI.log_folders(root)
-    query = SI.stream_ingest(SI.feed_stream(spark, feed_glob(folder), files_per_trigger), fleet, log_path, checkpoint)
+    spark: SparkSession, folder: str, derived: tuple[DerivedTable, ...] = (), files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> StreamStore:
+    """Run the ingest stream over the folder's feed; the store it leaves."""
+    fleet = load_fleet(spark, folder)
+    feed = SI.feed_stream(spark, feed_glob(folder), files_per_trigger)
+    store, query = SI.ingest_feed(fleet, feed, new_folder(spark, "streams"), derived)
     query.awaitTermination()
-    return log_path
+    return store
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Readings after ingesting the feed as a stream."""
+    return run_ingest(spark, folder).readings()
+
+
+def ingest_collector_files(spark: SparkSession, folder: str, files: str, arrived_at: Column | None = None) -> DataFrame:
+    """Every line of the collectors' text files with its device, tick or reject reason,
+    and whether the ring still holds it."""
     fleet = load_fleet(spark, folder)
-    root = new_folder(spark, "streams")
-    log_path = run_ingest(spark, fleet, folder, root)
-    return SI.store_from_log(spark, fleet, log_path).readings
+    store, query = SI.ingest_files(spark, fleet, files, new_folder(spark, "streams"), arrived_at, FILES_PER_TRIGGER)
+    query.awaitTermination()
+    return SI.lines_with_fate(store)
 
 
 def stream_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,40 +69,25 @@ def stream_upload_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SR.COUNTS_SCHEMA).parquet(out)
 
 
-def _refreshed(spark: SparkSession, folder: str, build: Callable[[Fleet, DataFrame], DataFrame]) -> DataFrame:
-    """Ingest the folder's feed and rebuild a table of its ticked lines for
-    every micro-batch of the log; returns the last table written."""
-    fleet = load_fleet(spark, folder)
-    root = new_folder(spark, "streams")
-    log_path = run_ingest(spark, fleet, folder, root)
-    tables = os.path.join(root, "refreshed")
-    current: list[DataFrame] = []
-
-    def refresh(name: str) -> None:
-        table = build(fleet, SI.ticked_log(spark, fleet, log_path))
-        current[:] = [save(spark, table, tables, name, table.schema)]
-
-    SR.refresh_stream(SR.log_stream(spark, log_path), refresh, os.path.join(root, "refresh_checkpoint")).awaitTermination()
-    if not current:
-        refresh("empty-feed")
-    return current[0]
+def _timeline(readings: DataFrame, state: DataFrame, devices: DataFrame) -> DataFrame:
+    return T.current_timeline(readings, state, devices)
 
 
-def _timeline(fleet: Fleet, lines: DataFrame) -> DataFrame:
-    store = SI.fold_lines(fleet, lines)
-    return T.current_timeline(store.readings, store.heads, fleet.devices)
+METRICS = DerivedTable("metrics", schemas.METRICS, lambda *store: M.metrics(_timeline(*store)))
+STATUS_EVENTS = DerivedTable("status_events", schemas.STATUS_EVENTS, lambda *store: S.status_events(_timeline(*store)))
 
 
 def stream_device_last_seen(spark: SparkSession, folder: str) -> DataFrame:
-    """Each device's accepted count and newest line, kept current from the ingest stream."""
-    return _refreshed(spark, folder, lambda fleet, lines: SR.last_seen(accepted_lines(lines)))
+    """Each device's accepted count and newest line, from the state the ingest stream keeps."""
+    seen = run_ingest(spark, folder).state().where("reported")
+    return seen.select("devid", "n_accepted", F.col("head_time").alias("last_arrived_at"), "last_seq", "last_status")
 
 
 def stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The metrics table kept current from the ingest stream."""
-    return M.sort_metrics(_refreshed(spark, folder, lambda fleet, lines: M.metrics(_timeline(fleet, lines))))
+    """The metrics table, refreshed by every micro-batch of the ingest stream for its devices."""
+    return M.sort_metrics(run_ingest(spark, folder, (METRICS,)).table("metrics"))
 
 
 def stream_status_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The status events kept current from the ingest stream."""
-    return S.sort_events(_refreshed(spark, folder, lambda fleet, lines: S.status_events(_timeline(fleet, lines))))
+    """The status events, refreshed by every micro-batch of the ingest stream for its devices."""
+    return S.sort_events(run_ingest(spark, folder, (STATUS_EVENTS,)).table("status_events"))

@@ -151,3 +151,27 @@ HEADS = T.StructType(
         T.StructField("reported", T.BooleanType()),
     ]
 )
+
+# Typed measurements of a timeline.
+METRICS = T.StructType(
+    [
+        T.StructField("devname", T.StringType()),
+        T.StructField("updatetime", T.TimestampType()),
+        T.StructField("sensorname", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("timemillis", T.LongType()),
+        T.StructField("value", T.DecimalType(38, 12)),
+        T.StructField("unit", T.StringType()),
+    ]
+)
+
+# Intervals in which a device was in a condition.
+STATUS_EVENTS = T.StructType(
+    [
+        T.StructField("state", T.StringType()),
+        T.StructField("start_time", T.TimestampType()),
+        T.StructField("end_time", T.TimestampType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("devname", T.StringType()),
+    ]
+)

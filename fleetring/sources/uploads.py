@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Name given to lines that carry no tab, as the collector does.
 DEFAULT_DEVNAME = "default"
@@ -51,23 +52,46 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Collector output files read as a stream of ``line_id, received_at, line``.
+FILE_LINES = T.StructType(
+    [
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("file", T.StringType()),
+        T.StructField("block", T.LongType()),
+        T.StructField("row", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
 
-    ``line_id`` follows from the file and the line alone, so it is the same
-    whenever a file is read: the file's modification time in milliseconds, then
-    22 bits from its path and the line's number.  Lines of one file never share
-    an id up to 4 million lines; lines of two files written in the same
-    millisecond rarely do, and then only their order is open.  Each file is held
-    in memory while it is split, as the collector writes one file per upload.
+
+def stream_feed_files(spark: SparkSession, path: str, arrived_at: Column | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Collector output files read as a stream, one row per text line with its place.
+
+    Lines end with CR, LF or CRLF.  ``arrived_at`` gives the arrival of a file, by
+    default the time of its last change; it may read the file's path from
+    ``_metadata.file_path``.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    written = F.col("_metadata.file_modification_time")
-    lines = F.split(F.regexp_replace("value", r"(\r\n|\n|\r)\z", ""), r"\r\n|\n|\r")
-    files = reader.load(path).where("value <> ''").select(
-        written.alias("received_at"), F.xxhash64("_metadata.file_path").alias("file"), F.posexplode(lines).alias("number", "line")
+    return reader.load(path).select(
+        (F.col("_metadata.file_modification_time") if arrived_at is None else arrived_at).alias("arrived_at"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
-    within = F.pmod(F.pmod("file", F.lit(1 << 22)) + F.col("number"), F.lit(1 << 22))
-    return files.select((F.unix_millis("received_at") * (1 << 22) + within).alias("line_id"), "received_at", "line")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Feed rows ``line_id, received_at, line`` of lines read from files.
+
+    ``lines`` is a written table of :func:`stream_feed_files` rows with a number
+    ``row`` that grows down each block.  ``line_id``
+    grows down each file and keeps the lines of a file together, and it is the same
+    whenever and with whatever other files a file is read: 20 bits from its path,
+    then the block's first byte plus the line's number in the block, which no line
+    of a later block can reach.
+    """
+    blocks = lines.groupBy("file", "block").agg(F.min("row").alias("first"))
+    place = F.col("block") + F.col("row") - F.col("first")
+    line_id = F.pmod(F.xxhash64("file"), F.lit(1 << 20)) * (1 << 42) + place
+    return lines.join(blocks, ["file", "block"]).select(line_id.alias("line_id"), F.col("arrived_at").alias("received_at"), "line")

@@ -1,64 +1,19 @@
-"""Continuous ingest of the upload feed.
-
-The stream validates every new line, finds its device and appends it to a log
-with the exactly-once Parquet file sink, partitioned into readable and rejected
-lines.  It keeps no state, so neither the order in which files arrive nor their
-split into micro-batches changes the log.
-
-The store is a fold of that log, a batch job: lines are taken in feed order
-(``seq``), a line that arrived before an earlier one of its device is late, and
-the rest are given ticks from the stored cursors on and merged into the stored
-readings.  Payloads are validated once, in the stream.
-"""
+"""Feeds of uploads as streams, and the store they keep current."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetring import schemas
-from fleetring.functions.payload import MAX_PAYLOAD_BYTES
-from fleetring.operators.devices import device_settings
-from fleetring.operators.ingest import REJECT_COLUMNS, Store, rejected_lines, resolve_lines, tick_lines
-from fleetring.operators.store import (
-    accepted_lines,
-    advance_cursors,
-    expire_readings,
-    head_positions,
-    migrate_legacy_ring,
-    retained,
-    stored_readings,
-    upsert_latest,
-)
-from fleetring.operators.ticks import reject_overtaken
-from fleetring.session import new_folder
+from fleetring.operators.ingest import REJECT_COLUMNS
 from fleetring.sources.snapshots import save
 from fleetring.sources.tables import Fleet
-from fleetring.sources.uploads import read_uploads
-
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("payload", T.StringType()),
-        T.StructField("devname", T.StringType()),
-        T.StructField("devid", T.LongType()),
-        T.StructField("reject_reason", T.StringType()),
-        T.StructField("verdict", T.StringType()),
-    ]
-)
-
-
-def checked_stream(lines: DataFrame, fleet: Fleet, max_bytes: int | None = MAX_PAYLOAD_BYTES) -> DataFrame:
-    """The lines of a raw feed stream with their device or reject reason."""
-    settings = device_settings(fleet.dev_config, fleet.cursors)
-    verdict = F.when(F.col("reject_reason").isNull(), "readable").otherwise("rejected")
-    resolved = resolve_lines(read_uploads(lines), fleet.devices, settings, max_bytes)
-    return resolved.withColumn("verdict", verdict).select(*LOG_SCHEMA.names)
+from fleetring.sources.uploads import FILE_LINES, number_lines, read_uploads, stream_feed_files
+from fleetring.streaming.store import DerivedTable, StreamStore, keep_current
 
 
 def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -70,71 +25,46 @@ def feed_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     return reader.parquet(path)
 
 
-def stream_ingest(
-    lines: DataFrame,
+def ingest_feed(
+    fleet: Fleet, feed: DataFrame, root: str, derived: tuple[DerivedTable, ...] = (), processing_time: str | None = None
+) -> tuple[StreamStore, StreamingQuery]:
+    """Ingest a stream of raw feed rows into a store under ``root``, in feed order."""
+    store = StreamStore(feed.sparkSession, fleet, os.path.join(root, "store"), derived=derived)
+    return store, keep_current(store, feed, os.path.join(root, "checkpoint"), processing_time=processing_time)
+
+
+def ingest_files(
+    spark: SparkSession,
     fleet: Fleet,
-    log_path: str,
-    checkpoint: str,
-    available_now: bool = True,
+    path: str,
+    root: str,
+    arrived_at: Column | None = None,
+    files_per_trigger: int | None = None,
     processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start continuous ingest: checked lines appended to the log at
-    ``log_path`` (``verdict=readable`` and ``verdict=rejected``)."""
-    writer = (
-        checked_stream(lines, fleet)
-        .writeStream.format("parquet")
-        .option("path", log_path)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("verdict")
-        .outputMode("append")
-    )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def read_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The ingest log written so far (only files the sink committed)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path)
-
-
-def ticked_log(spark: SparkSession, fleet: Fleet, log_path: str) -> DataFrame:
-    """The log's readable lines with their tick, or rejected as late.
-
-    The result is written to a new folder and read back, so the scans over the
-    feed run once however many tables are built from it.
-    """
-    settings = device_settings(fleet.dev_config, fleet.cursors)
-    readable = read_log(spark, log_path).where(F.col("verdict") == "readable").drop("verdict").join(settings, "devid")
-    return save(spark, tick_lines(reject_overtaken(readable)), new_folder(spark, "ticked"), "lines", schemas.CHECKED_LINES)
+) -> tuple[StreamStore, StreamingQuery]:
+    """Ingest collector output files, as they land under ``path``, into a store under ``root``.
 
+    Lines count in the order in which their files arrived, whenever they are
+    picked up.  See :func:`fleetring.sources.uploads.stream_feed_files`.
+    """
+    store = StreamStore(spark, fleet, os.path.join(root, "store"), by_arrival=True)
 
-def fold_lines(fleet: Fleet, lines: DataFrame) -> Store:
-    """Merge ticked lines into the fleet's stored readings."""
-    settings = device_settings(fleet.dev_config, fleet.cursors)
-    accepted = accepted_lines(lines)
-    heads = head_positions(settings, accepted)
-    stored = stored_readings(migrate_legacy_ring(fleet.ring_slots, settings))
-    return Store(
-        readings=upsert_latest(expire_readings(stored, heads), retained(accepted, heads)),
-        cursors=advance_cursors(fleet.cursors, heads),
-        heads=heads,
-    )
-
+    def uploads(batch: DataFrame, folder: str) -> DataFrame:
+        rows = batch.withColumn("row", F.monotonically_increasing_id())
+        return read_uploads(number_lines(save(spark, rows, folder, "text", FILE_LINES)))
 
-def store_from_log(spark: SparkSession, fleet: Fleet, log_path: str) -> Store:
-    """The store after all lines of the log."""
-    return fold_lines(fleet, ticked_log(spark, fleet, log_path))
+    feed = stream_feed_files(spark, path, arrived_at, files_per_trigger)
+    return store, keep_current(store, feed, os.path.join(root, "checkpoint"), uploads, processing_time)
 
 
-def quarantine_from_log(spark: SparkSession, fleet: Fleet, log_path: str) -> DataFrame:
-    """All rejected lines of the log, late ones included, with their reason."""
-    unreadable = read_log(spark, log_path).where(F.col("verdict") == "rejected").select(*REJECT_COLUMNS)
-    return unreadable.unionByName(rejected_lines(ticked_log(spark, fleet, log_path)))
+def quarantine(store: StreamStore) -> DataFrame:
+    """All rejected lines of a store, late ones included, with their reason."""
+    return store.lines().where("reject_reason is not null").select(*REJECT_COLUMNS)
 
 
-def log_folders(root: str) -> tuple[str, str]:
-    """Log and checkpoint folders of an ingest stream under ``root``."""
-    return os.path.join(root, "lines"), os.path.join(root, "checkpoint")
+def lines_with_fate(store: StreamStore) -> DataFrame:
+    """Every line of a store with its tick or reject reason, and ``kept``: whether it
+    is the reading that the ring holds for its tick."""
+    held = store.readings().where("seq is not null").select("devid", "tick", "arrived_at", "seq", F.lit(True).alias("held"))
+    lines = store.lines().join(held, ["devid", "tick", "arrived_at", "seq"], "left")
+    return lines.select("arrived_at", "payload", "devname", "devid", "tick", "reject_reason", F.col("held").isNotNull().alias("kept"))

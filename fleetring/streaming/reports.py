@@ -1,18 +1,13 @@
-"""Live reports fed by streams: upload counts, last seen devices, refreshed views."""
+"""Live upload counts in time windows."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetring.functions import payload as P
 from fleetring.sources.uploads import read_uploads
-from fleetring.streaming.ingest import LOG_SCHEMA
 
 COUNTS_SCHEMA = T.StructType(
     [
@@ -44,42 +39,3 @@ def upload_counts_stream(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def last_seen(accepted: DataFrame) -> DataFrame:
-    """Per device the number of accepted lines, the newest one and its status."""
-    newest = accepted.groupBy("devid").agg(
-        F.count("*").alias("n_accepted"),
-        F.max_by(F.struct("arrived_at", "seq", "payload"), F.struct("arrived_at", "seq")).alias("w"),
-    )
-    first_item = F.get(P.lax_items(P.parse(F.col("w.payload"))), 0)
-    return newest.select(
-        "devid",
-        "n_accepted",
-        F.col("w.arrived_at").alias("last_arrived_at"),
-        F.col("w.seq").alias("last_seq"),
-        P.whole_number(first_item, "status").alias("last_status"),
-    )
-
-
-def refresh_stream(log: DataFrame, refresh: Callable[[str], None], checkpoint: str) -> StreamingQuery:
-    """Rebuild a derived table after every micro-batch of the ingest log.
-
-    ``refresh`` receives a new, unused folder name per batch and writes the
-    table there; readers take the newest complete folder.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        refresh(f"{batch_id:012d}-{uuid.uuid4().hex}")
-
-    return (
-        log.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(run)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def log_stream(spark: SparkSession, log_path: str) -> DataFrame:
-    """The ingest log read as a stream (only files its sink committed)."""
-    return spark.readStream.schema(LOG_SCHEMA).parquet(log_path)

@@ -1,16 +1,22 @@
-"""Streaming ingest equals its batch statement, whatever the micro-batches,
-and resumes from its checkpoint without loss or repeats."""
+"""The stream store equals its batch statement, whatever the micro-batches and the
+order of files, after every one of them and across restarts."""
 
 import os
 import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from fleetring.operators import metrics as M
+from fleetring.operators import status as S
+from fleetring.operators import timeline as T
 from fleetring.operators.devices import device_settings
 from fleetring.plans import current_sql, streams
 from fleetring.sources.tables import load_fleet
-from fleetring.sources.uploads import read_feed_stream
 from fleetring.streaming import ingest as SI
+from fleetring.streaming.store import StreamStore
+from tests import brute
 from tests.frames import assert_same_rows, duck, duck_rows, spark_rows
 
 
@@ -37,69 +43,90 @@ def test_stream_equals_batch_statement(spark, data_dir):
     assert_same_rows(got, want)
 
 
-def test_stream_in_micro_batches_with_restart(spark, data_dir):
+def _last_seen(fleet, uploads):
+    """Accepted lines per device, worked out line by line from the judged uploads."""
+    cursors = device_settings(fleet.dev_config, fleet.cursors).select("devid", "cursor_time")
+    newest = {r.devid: r.cursor_time for r in cursors.collect()}
+    seen = {}
+    for line in sorted(uploads, key=lambda r: r.seq):
+        if line.arrived_at >= newest[line.devid]:
+            newest[line.devid] = line.arrived_at
+            seen[line.devid] = (seen.get(line.devid, (0,))[0] + 1, line.arrived_at, line.seq)
+    return seen
+
+
+@pytest.mark.parametrize("globs", [("part000", "part00[01]", "part*"), ("part003", "part00[23]", "part00[023]", "part*")])
+def test_every_table_is_right_after_every_batch(spark, data_dir, globs):
+    """One stream, stopped and restarted, with files in feed order and out of it."""
     folder = os.path.join(data_dir, "odd")
     fleet = load_fleet(spark, folder)
-    feed = _split_feed(spark, folder, 4)
-    root = tempfile.mkdtemp(prefix="stream-")
-    log_path, checkpoint = SI.log_folders(root)
-    first = SI.stream_ingest(
-        SI.feed_stream(spark, os.path.join(feed, "part00[01]"), 1), fleet, log_path, checkpoint
-    )
-    first.awaitTermination()
-    # The same query restarted from its checkpoint over the whole feed.
-    second = SI.stream_ingest(SI.feed_stream(spark, os.path.join(feed, "part*"), 1), fleet, log_path, checkpoint)
-    second.awaitTermination()
-    got = spark_rows(SI.store_from_log(spark, fleet, log_path).readings)
+    feed, root = _split_feed(spark, folder, 4), tempfile.mkdtemp(prefix="stream-")
+    derived = (streams.METRICS, streams.STATUS_EVENTS)
+    for glob in globs:
+        path = os.path.join(feed, glob)
+        store, query = SI.ingest_feed(fleet, SI.feed_stream(spark, path, 1), root, derived)
+        query.awaitTermination()
+        read = spark.read.parquet(path)
+        lines = store.lines().select("seq", "arrived_at", "devid", "reject_reason", "tick").collect()
+        assert Counter(r.seq for r in lines) == Counter(r.line_id for r in read.select("line_id").collect())
+        readable = [r for r in lines if r.reject_reason in (None, "late")]
+        seen = _last_seen(fleet, readable)
+        state = store.state().where("reported").collect()
+        assert {r.devid: (r.n_accepted, r.head_time, r.last_seq) for r in state} == seen
+        assert sum(r.tick is not None for r in lines) == sum(n for n, *_ in seen.values())
+        timeline = T.current_timeline(store.readings(), store.state(), fleet.devices)
+        assert_same_rows(spark_rows(store.table("metrics")), spark_rows(M.metrics(timeline)))
+        assert_same_rows(spark_rows(store.table("status_events")), spark_rows(S.status_events(timeline)))
     want = duck_rows(duck(folder), current_sql.STREAM_INGEST)
-    assert_same_rows(got, want)
-    log = SI.read_log(spark, log_path)
-    assert log.count() == fleet.upload_lines.count()
-    late = SI.quarantine_from_log(spark, fleet, log_path).where("reject_reason = 'late'")
-    assert not late.isEmpty()
+    assert_same_rows(spark_rows(store.readings()), want)
+    assert not SI.quarantine(store).where("reject_reason = 'late'").isEmpty()
 
 
-def test_order_of_files_does_not_matter(spark, data_dir):
-    folder = os.path.join(data_dir, "odd")
-    fleet = load_fleet(spark, folder)
-    feed = _split_feed(spark, folder, 4)
-    log_path, checkpoint = SI.log_folders(tempfile.mkdtemp(prefix="stream-"))
-    for part in ("part003", "part00[23]", "part00[123]", "part*"):
-        stream = SI.feed_stream(spark, os.path.join(feed, part), 1)
-        SI.stream_ingest(stream, fleet, log_path, checkpoint).awaitTermination()
-    got = spark_rows(SI.store_from_log(spark, fleet, log_path).readings)
-    assert_same_rows(got, duck_rows(duck(folder), current_sql.STREAM_INGEST))
+def test_a_repeated_batch_replaces_itself(spark, data_dir):
+    fleet = load_fleet(spark, os.path.join(data_dir, "sf0.001"))
+    uploads = SI.read_uploads(fleet.upload_lines)
+    store = StreamStore(spark, fleet, tempfile.mkdtemp(prefix="store-"), parts=3)
+    store.start()
+    middle = fleet.upload_lines.approxQuantile("line_id", [0.5], 0.0)[0]
+    first, second = uploads.where(F.col("seq") <= middle), uploads.where(F.col("seq") > middle)
+    store.apply(first, 0)
+    store.apply(second, 1)
+    once = spark_rows(store.readings()), spark_rows(store.state().drop("moved_in")), store.lines().count()
+    store.apply(second, 1)
+    store.start()
+    again = spark_rows(store.readings()), spark_rows(store.state().drop("moved_in")), store.lines().count()
+    assert_same_rows(once[0], again[0])
+    assert_same_rows(once[1], again[1])
+    assert once[2] == again[2] == fleet.upload_lines.count()
 
 
-def test_last_seen_counts_lines_in_feed_order(spark, data_dir):
-    """Worked out line by line from the checked lines of the log."""
-    folder = os.path.join(data_dir, "odd")
-    fleet = load_fleet(spark, folder)
-    log_path = streams.run_ingest(spark, fleet, folder, tempfile.mkdtemp(prefix="stream-"))
-    cursors = device_settings(fleet.dev_config, fleet.cursors).select("devid", "cursor_time")
-    newest = {r.devid: r.cursor_time for r in cursors.collect()}
-    want = {}
-    for line in SI.read_log(spark, log_path).where("verdict = 'readable'").orderBy("seq").collect():
-        if line.arrived_at >= newest[line.devid]:
-            newest[line.devid] = line.arrived_at
-            count = want.get(line.devid, (0,))[0]
-            want[line.devid] = (count + 1, line.arrived_at, line.seq)
-    got = streams.stream_device_last_seen(spark, folder).collect()
-    assert want and {r.devid: (r.n_accepted, r.last_arrived_at, r.last_seq) for r in got} == want
+def test_last_status_is_that_of_the_newest_line(spark, data_dir):
+    store = streams.run_ingest(spark, os.path.join(data_dir, "odd"))
+    payloads = {(r.devid, r.seq): r.payload for r in store.lines().where("tick is not null").collect()}
+    seen = store.state().where("reported").collect()
+    first = lambda text: brute.items(brute.load(text))[:1] or [None]
+    status = lambda item: brute.whole(item.get("status")) if isinstance(item, dict) else None
+    assert seen and all(r.last_status == status(first(payloads[r.devid, r.last_seq])[0]) for r in seen)
 
 
-def test_text_files_arriving_between_runs(spark, data_dir):
+def test_text_files_out_of_order(spark, data_dir):
+    """Files picked up in any order, with all kinds of line ends, across a restart."""
     fleet = load_fleet(spark, os.path.join(data_dir, "sf0.001"))
-    name = fleet.devices.join(device_settings(fleet.dev_config, fleet.cursors), "devid").first().devname
-    folder = tempfile.mkdtemp(prefix="collector-")
-    log_path, checkpoint = SI.log_folders(tempfile.mkdtemp(prefix="stream-"))
-    # Upload lines made up for the test.
-    for run in range(2):
-        for i in range(3):
-            with open(os.path.join(folder, f"upload-{run}-{i}.txt"), "w", encoding="utf-8") as handle:
-                handle.write("".join(f'{{"status":{100 * run + 10 * i + k}}}\t{name}\n' for k in range(2)))
-        SI.stream_ingest(read_feed_stream(spark, folder), fleet, log_path, checkpoint).awaitTermination()
-    log = SI.read_log(spark, log_path).collect()
-    assert sorted(r.payload for r in log) == sorted(f'{{"status":{100 * r + 10 * i + k}}}' for r in range(2) for i in range(3) for k in range(2))
-    assert len({r.seq for r in log}) == 12
-    assert {r.verdict for r in log} == {"readable"}
+    device = fleet.devices.join(device_settings(fleet.dev_config, fleet.cursors), "devid").orderBy("devid").first()
+    path = F.regexp_extract(F.col("_metadata.file_path"), r"upload-(\d+)", 1).cast("long")
+    arrived = F.timestamp_seconds(F.unix_timestamp(F.lit(device.cursor_time)) + path * device.interval_s)
+    results = []
+    for order in ([0, 1, 2, 3], [3, 1, 0, 2]):
+        folder, root = tempfile.mkdtemp(prefix="collector-"), tempfile.mkdtemp(prefix="stream-")
+        for i in order:
+            # Upload lines made up for the test.
+            ends = ["\n", "\r\n", "\r", "\n"]
+            with open(os.path.join(folder, f"upload-{i}.txt"), "w", encoding="utf-8", newline="") as handle:
+                handle.write("".join(f'{{"status":{10 * i + k}}}\t{device.devname}{ends[k]}' for k in range(4)) + "broken\n")
+            store, query = SI.ingest_files(spark, fleet, folder, root, arrived)
+            query.awaitTermination()
+        results.append(sorted(map(str, SI.lines_with_fate(store).collect())))
+        rows = SI.lines_with_fate(store).where("reject_reason is null").collect()
+        first = min(r.tick for r in rows)
+        assert sorted((r.tick - first, r.payload, r.kept) for r in rows) == [(i, f'{{"status":{10 * i + k}}}', k == 3) for i in range(4) for k in range(4)]
+    assert results[0] == results[1] and len(results[0]) == 20
