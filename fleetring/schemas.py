@@ -175,3 +175,18 @@ STATUS_EVENTS = T.StructType(
         T.StructField("devname", T.StringType()),
     ]
 )
+
+# Every measurement of accepted uploads, by the day of its arrival.
+HISTORY = T.StructType(
+    [
+        T.StructField("devid", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("sensorname", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("timemillis", T.LongType()),
+        T.StructField("value", T.DecimalType(38, 12)),
+        T.StructField("unit", T.StringType()),
+    ]
+)
