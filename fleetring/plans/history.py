@@ -10,9 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetring.operators import air_index, series
+from fleetring.operators import air_index, humidity, profiles, series
+from fleetring.operators.archive import add_to_archive, read_archive
 from fleetring.operators.history import add_to_history
 from fleetring.plans.store import ingest_folder
+from fleetring.session import new_folder
 
 
 def measurement_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +36,21 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
 def particle_index_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's air quality index by day, from its dust readings."""
     return air_index.particle_index_daily(measurement_history(spark, folder))
+
+
+def measurement_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly, daily and monthly summaries of every series, each within its retention."""
+    archive = new_folder(spark, "archive")
+    add_to_archive(spark, ingest_folder(spark, folder).accepted(), measurement_history(spark, folder), archive)
+    return read_archive(spark, archive)
+
+
+def weekly_metric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """What each metric looked like over the week before each day, from daily sketches."""
+    summaries = os.path.join(ingest_folder(spark, folder).path, "daily_summaries")
+    return profiles.weekly_profile(profiles.add_daily_summaries(measurement_history(spark, folder), summaries))
+
+
+def corrected_fine_dust(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine dust readings corrected for the humidity measured nearest in time."""
+    return humidity.corrected_fine_dust(measurement_history(spark, folder))
