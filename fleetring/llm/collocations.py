@@ -36,8 +36,8 @@ TOP = 2000
 # this part of the count that a frequent phrase has there on average.
 SAMPLED = 4
 LENIENT = 0.3
-# Bits for each phrase that a set may have to hold, and the most bits it has.
-BITS_PER_PHRASE = 8
+# Bits for each phrase that could be frequent, of which few are, and the most bits of a set.
+BITS_PER_PHRASE = 1
 MAX_BITS = 1 << 27
 # Bytes of text in which a task counts phrases at once.
 SEGMENT = 1 << 20
@@ -150,7 +150,9 @@ def _pass(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet | None,
             for lang in langs.unique().to_pylist():
                 for data in _segments(batch.column("text").filter(pc.equal(langs, lang))):
                     for found in _count_phrases(data, lang.encode(), longest, new, old, named):
-                        columns = [pa.array([lang] * len(found[0]), pa.string()), *[c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(found, types)]]
+                        # The hash of a border phrase tells its language too.
+                        own = None if isinstance(found[1], pa.Array) and found[1].null_count else lang
+                        columns = [pa.array([own] * len(found[0]), pa.string()), *[c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(found, types)]]
                         yield pa.RecordBatch.from_arrays(columns, names=[*_KEYS, "count"])
 
     counts = texts.mapInArrow(count, "lang string, words int, phrase string, hash long, count long")

@@ -37,6 +37,7 @@ _WORDS = re.compile(r"[^\W\d_]+")
 def words(text: str | None) -> list[str]:
     """The runs of letters of a text, in lower case, long ones in parts."""
     found = _WORDS.findall((text or "").lower())
+    found = [w for w in found if w.isalpha() or any(map(str.isalpha, w))]  # signs such as ½ and Ⅷ are no letters
     if found and max(map(len, found)) > MAX_LETTERS:
         found = [w[i : i + MAX_LETTERS] for w in found for i in range(0, len(w), MAX_LETTERS)]
     return found

@@ -34,7 +34,7 @@ STRETCHES = 50
 STRETCH_SEQUENCES = 64
 
 # Words whose ids a worker keeps at most, and the longest word that it keeps.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 64
 # Words that are encoded in one run, and signs that may follow a word.
 RUN_WORDS = 500

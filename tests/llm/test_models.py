@@ -36,6 +36,10 @@ def test_quality_without_labels_is_undecided(spark):
     assert [r.score for r in quality.score(docs, model).collect()] == [0.5, 0.5]
 
 
+def test_numbers_are_no_words():
+    assert language.words("½ ² ① Ⅷ 12") == [] and language.words("m² Ünder") == ["m²", "ünder"]
+
+
 def test_languages_hold_on_unseen_documents(spark):
     kinds = {"en": ["ing", "the", "and"], "fr": ["eau", "ment", "é"], "de": ["sch", "ung", "ü"]}
     rows = [(i, prose(kinds[k], i, 20), k) for i, k in enumerate(list(kinds) * 60)] + [(900, None, "en"), (901, "12 !", None), (902, "ing" * 50, None)]
