@@ -12,17 +12,16 @@ from fleetring.operators import ingest as I
 from fleetring.operators import sessions as S
 from fleetring.operators import ticks as K
 from fleetring.operators import validate as V
+from fleetring.plans.store import checked_lines, ingest_folder
 from fleetring.sources import uploads as U
 from fleetring.sources.tables import Fleet, load_fleet
 
 
 def _checked(spark: SparkSession, folder: str) -> tuple[Fleet, DataFrame, DataFrame]:
-    """The fleet, its device settings and the checked lines its ingest published."""
-    from fleetring.plans.store import ingest_folder
-
+    """The fleet, its device settings and its checked lines."""
     fleet = load_fleet(spark, folder)
     settings = D.device_settings(fleet.dev_config, fleet.cursors)
-    return fleet, settings, ingest_folder(spark, folder).lines
+    return fleet, settings, checked_lines(spark, folder)
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +60,6 @@ def wrap_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine of an ingest: every rejected line with its reason."""
-    from fleetring.plans.store import ingest_folder
-
     return ingest_folder(spark, folder).rejects
 
 

@@ -51,28 +51,36 @@ class Snapshot:
         return self.lines.where(F.col("tick").isNotNull())
 
 
+def write_lines(spark: SparkSession, fleet: Fleet, folder: str, uploads: DataFrame | None = None) -> DataFrame:
+    """Check every line of the feed and publish it with its tick or reject reason."""
+    settings = device_settings(fleet.dev_config, fleet.cursors)
+    uploads = uploads if uploads is not None else read_uploads(spread(fleet.upload_lines))
+    # The tick scan reads the resolved lines several times; writing them first
+    # validates every payload only once.
+    resolved = resolve_lines(uploads, fleet.devices, settings)
+    resolved = save(spark, resolved, folder, "resolved", resolved.schema)
+    return save(spark, tick_lines(resolved), folder, "lines", schemas.CHECKED_LINES)
+
+
 def ingest_snapshot(
     spark: SparkSession,
     fleet: Fleet,
     folder: str | None = None,
     stored: DataFrame | None = None,
     uploads: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> Snapshot:
     """Ingest the fleet's feed into its stored readings and publish the result.
 
     ``stored`` defaults to the fleet's ring export migrated to readings and
     ``uploads`` to the fleet's whole feed as read by
     :func:`fleetring.sources.uploads.read_uploads`.  ``folder`` defaults to a
-    new folder under the session's shared checkpoint folder.
+    new folder under the session's shared checkpoint folder; ``lines`` are its
+    checked lines if :func:`write_lines` has published them there.
     """
     folder = folder or new_folder(spark, "snapshots")
     settings = device_settings(fleet.dev_config, fleet.cursors)
-    uploads = uploads if uploads is not None else read_uploads(spread(fleet.upload_lines))
-    # The tick scan reads the resolved lines several times; writing them first
-    # validates every payload only once.
-    resolved = resolve_lines(uploads, fleet.devices, settings)
-    resolved = save(spark, resolved, folder, "resolved", resolved.schema)
-    lines = save(spark, tick_lines(resolved), folder, "lines", schemas.CHECKED_LINES)
+    lines = lines if lines is not None else write_lines(spark, fleet, folder, uploads)
     if stored is None:
         stored = stored_readings(migrate_legacy_ring(fleet.ring_slots, settings))
     accepted = accepted_lines(lines)
@@ -105,8 +113,10 @@ def open_snapshot(spark: SparkSession, fleet: Fleet, folder: str) -> Snapshot:
     )
 
 
-# Folders of the snapshots published by this application, by their inputs.
+# Folders of the snapshots published by this application, by their inputs, and of
+# those that so far have the checked lines alone.
 _PUBLISHED: dict[tuple, str] = {}
+_CHECKED: dict[tuple, str] = {}
 
 
 def _file_system(spark: SparkSession, folder: str) -> tuple:
@@ -127,6 +137,33 @@ def input_fingerprint(spark: SparkSession, folder: str) -> tuple:
     return tuple(sorted(entries))
 
 
+def _existing(spark: SparkSession, published: dict[tuple, str], key: tuple) -> str | None:
+    """The folder published for some inputs, if it is still there."""
+    if key in published:
+        path, fs = _file_system(spark, published[key])
+        if fs.exists(path):
+            return published[key]
+    return None
+
+
+def _key(spark: SparkSession, folder: str) -> tuple:
+    return spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder)
+
+
+def checked_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's feed with ticks and reject reasons, without touching the ring.
+
+    An ingest of the same files goes on from these lines."""
+    key = _key(spark, folder)
+    path = _existing(spark, _PUBLISHED, key) or _existing(spark, _CHECKED, key)
+    if path:
+        return read_table(spark, path, "lines", schemas.CHECKED_LINES)
+    path = new_folder(spark, "snapshots")
+    lines = write_lines(spark, load_fleet(spark, folder), path)
+    _CHECKED[key] = path
+    return lines
+
+
 def ingest_folder(spark: SparkSession, folder: str) -> Snapshot:
     """The store after ingesting the whole feed of a folder of fleet tables.
 
@@ -134,13 +171,12 @@ def ingest_folder(spark: SparkSession, folder: str) -> Snapshot:
     very same input files is opened again instead of ingesting twice, as long
     as its folder exists.
     """
-    key = (spark.sparkContext.applicationId, folder, input_fingerprint(spark, folder))
+    key = _key(spark, folder)
     fleet = load_fleet(spark, folder)
-    if key in _PUBLISHED:
-        path, fs = _file_system(spark, _PUBLISHED[key])
-        if fs.exists(path):
-            return open_snapshot(spark, fleet, _PUBLISHED[key])
-    snap = ingest_snapshot(spark, fleet)
+    if path := _existing(spark, _PUBLISHED, key):
+        return open_snapshot(spark, fleet, path)
+    lines, path = checked_lines(spark, folder), _CHECKED.pop(key)
+    snap = ingest_snapshot(spark, fleet, path, lines=lines)
     _PUBLISHED[key] = snap.path
     return snap
 

@@ -5,11 +5,17 @@ import shutil
 from decimal import Decimal
 
 from fleetring.operators import metric_reports
-from fleetring.plans import current, ring, store
+from fleetring.plans import current, feed, ring, store
+from fleetring.schemas import SOURCE_TABLES
 
 
 def copied(data_dir, tmp_path):
-    return shutil.copytree(os.path.join(data_dir, "sf0.001"), tmp_path / "fleet")
+    """A copy of the tables that may be changed, also where the tables may not."""
+    folder = tmp_path / "fleet"
+    folder.mkdir()
+    for name in SOURCE_TABLES:
+        shutil.copyfile(os.path.join(data_dir, "sf0.001", f"{name}.parquet"), folder / f"{name}.parquet")
+    return folder
 
 
 def test_views_work_in_a_second_session(spark, data_dir):
@@ -53,3 +59,11 @@ def test_means_of_very_large_values(spark):
 def test_migrated_readings_are_a_table_of_their_own(spark, data_dir):
     migrated = ring.migrate_legacy_ring(spark, os.path.join(data_dir, "sf0.001"))
     assert len(migrated.inputFiles()) > 0 and "migrated" in migrated.inputFiles()[0]
+
+
+def test_ticks_need_no_ring(spark, data_dir, tmp_path):
+    folder = copied(data_dir, tmp_path)
+    ticks = feed.assign_ticks(spark, str(folder))
+    path = os.path.dirname(os.path.dirname(ticks.inputFiles()[0].removeprefix("file://")))
+    assert sorted(os.listdir(path)) == ["lines", "resolved"]
+    assert store.ingest_folder(spark, str(folder)).path.removeprefix("file:") == path
