@@ -8,7 +8,7 @@ further pass counts the phrases that this brings into reach, until none is left.
 
 The border is never listed beforehand.  A pass knows the proposed phrases by a bit
 array of bounded size and counts what it meets in the texts: proposed phrases by
-their words, the border by 64-bit hashes, which are shorter.  A frequent one of the
+their words, the border by hashes, which are shorter.  A frequent one of the
 border joins the proposed ones, so the further pass counts it by its words too.  A
 chance match, in the array or of two hashes, adds a phrase to count and loses none.
 """
@@ -39,6 +39,8 @@ LENIENT = 0.3
 # Bits for each phrase that could be frequent, of which few are, and the most bits of a set.
 BITS_PER_PHRASE = 1
 MAX_BITS = 1 << 27
+# The part of a border phrase's hash that is counted: the first 40 bits.
+BORDER_BITS = -1 << 24
 # Bytes of text in which a task counts phrases at once.
 SEGMENT = 1 << 20
 
@@ -96,7 +98,9 @@ def _segments(texts: pa.Array) -> Iterator[bytes]:
     yield b"\n".join(parts)
 
 
-def _count_phrases(data: bytes, lang: bytes, longest: int, new: PhraseSet, old: PhraseSet | None, named: bool) -> Iterator[tuple]:
+def _count_phrases(
+    data: bytes, lang: bytes, longest: int, new: PhraseSet, old: PhraseSet | None, named: bool, pieces: list | None = None
+) -> Iterator[tuple]:
     """Columns ``words, phrase, hash, count`` of what a pass counts, by length.
 
     A word is always in reach of a set; a longer phrase is if the two phrases it has
@@ -104,6 +108,7 @@ def _count_phrases(data: bytes, lang: bytes, longest: int, new: PhraseSet, old:
     phrases of ``new`` that are not in ``old``, the set of the pass before, if they
     are to be ``named``; and, by their hashes alone, those outside ``new`` but in its
     reach and not in that of ``old``.  The phrase without words counts all words.
+    ``pieces`` receives the numbers of the pieces that hold named phrases.
     """
     words = pc.split_pattern(data.replace(b"\n", b" \n ").decode(), " ").values
     words = words.filter(pc.not_equal(words, "")).dictionary_encode()
@@ -123,13 +128,15 @@ def _count_phrases(data: bytes, lang: bytes, longest: int, new: PhraseSet, old:
         first[phrase[here]] = here
         known, before = new.holds(own_hash), reached[first]
         border = np.flatnonzero(~known & ~before)
-        yield np.full(len(border), size), pa.nulls(len(border), pa.string()), own_hash[border].view("i8"), count[border]
+        yield np.full(len(border), size), pa.nulls(len(border), pa.string()), own_hash[border].view("i8") & BORDER_BITS, count[border]
         if old:
             before &= old.holds(own_hash)
         if named:
             found = np.flatnonzero(known & ~before)
             texts = pc.binary_join_element_wise(*[spelled.take(pa.array(own[first[found] + k])) for k in range(size)], " ")
             yield np.full(len(found), size), texts, own_hash[found].view("i8"), count[found]
+            if pieces is not None:
+                pieces.append(np.cumsum(own < 0)[here[np.isin(phrase[here], found)]])
         inside, reached = np.zeros((2, len(own) + 1), bool)
         inside[here], reached[here] = known[phrase[here]], before[phrase[here]]
         reached = reached[:-1] & reached[1:]
@@ -160,6 +167,24 @@ def _pass(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet | None,
     return written(counts.where((F.col("words") == 0) | (F.col("count") >= min_count)), "phrase-counts")
 
 
+def _pieces_with(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet) -> DataFrame:
+    """``lang, text`` with the pieces of the texts that hold a phrase of ``new`` not in ``old``."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = batch.column("lang")
+            for lang in langs.unique().to_pylist():
+                for data in _segments(batch.column("text").filter(pc.equal(langs, lang))):
+                    pieces = [np.zeros(0, "i8")]
+                    for _ in _count_phrases(data, lang.encode(), longest, new, old, True, pieces):
+                        pass
+                    if len(chosen := np.unique(np.concatenate(pieces))):
+                        text = b"\n".join(np.array(data.split(b"\n"), object)[chosen]).decode()
+                        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([text])], names=["lang", "text"])
+
+    return written(texts.select("lang", "text").mapInArrow(choose, "lang string, text string"), "phrase-pieces")
+
+
 def _sample(texts: DataFrame) -> DataFrame:
     """``lang, text`` with one in ``SAMPLED`` pieces of the texts, so that a phrase one
     long text repeats is met like one that many texts share."""
@@ -211,6 +236,8 @@ def frequent_phrases(
         if missed.isEmpty():
             return counts.where("phrase is not null").select("lang", "words", "phrase", "count")
         old, new = new, new.with_phrases(missed)
+        # What is still to be counted holds a missed phrase, and so do the pieces that it is in.
+        texts = _pieces_with(texts, longest, new, old)
 
 
 def _part(first: int | str, size: str) -> Column:
