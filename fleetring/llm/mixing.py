@@ -91,7 +91,9 @@ def mix_sources(
         turns.append((s, seen.get(s, 0), turn))
         seen[s] = turns[-1][1] + 1
     plan = docs.sparkSession.createDataFrame(turns, T.StructType.fromDDL("_source string, _block long, turn long"))
-    sized = docs.withColumn("_from", F.col(source_col).cast("string")).withColumn("_size", size)
-    started = running_total(sized, "_from", [id_col, text_col], F.col("_size"), "start").withColumn("block", F.floor(F.col("start") / step))
+    # The user's columns travel in one struct, so that none can clash with those added here.
+    sized = docs.select(F.struct("*").alias("_row"), F.col(source_col).cast("string").alias("_from"), size.alias("_size"))
+    order_cols = [f"_row.{id_col}", f"_row.{text_col}"]
+    started = running_total(sized, "_from", order_cols, F.col("_size"), "start").withColumn("block", F.floor(F.col("start") / step))
     placed = started.join(F.broadcast(plan), F.col("_from").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
-    return placed.select(*docs.columns, "turn", "block", "start").repartitionByRange("turn", "start").sortWithinPartitions("turn", "start")
+    return placed.select("_row.*", "turn", "block", "start").repartitionByRange("turn", "start").sortWithinPartitions("turn", "start")

@@ -190,3 +190,10 @@ def test_a_long_document_leaves_the_other_sources_mixed(spark):
     others = [r.source for r in mixed if r.source != "c"]
     assert len(mixed) == 401
     assert all(abs(others[:n].count("a") - n / 2) <= 2 for n in range(401))
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    names = ["_from", "_size", "_part", "_key", "_row", "_before"]
+    rows = [(i, f"text {i}", f"s{i % 2}", *[f"{n}{i}" for n in names]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    assert sorted(tuple(r)[:9] for r in mix_sources(docs).collect()) == rows
