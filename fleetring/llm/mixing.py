@@ -91,9 +91,10 @@ def mix_sources(
         turns.append((s, seen.get(s, 0), turn))
         seen[s] = turns[-1][1] + 1
     plan = docs.sparkSession.createDataFrame(turns, T.StructType.fromDDL("_source string, _block long, turn long"))
-    # The user's columns travel in one struct, so that none can clash with those added here.
-    sized = docs.select(F.struct("*").alias("_row"), F.col(source_col).cast("string").alias("_from"), size.alias("_size"))
-    order_cols = [f"_row.{id_col}", f"_row.{text_col}"]
-    started = running_total(sized, "_from", order_cols, F.col("_size"), "start").withColumn("block", F.floor(F.col("start") / step))
+    # The user's columns get other names on the way, so that none can clash with those added here.
+    renamed = {name.lower(): f"column{i}" for i, name in enumerate(docs.columns)}
+    sized = docs.select("*", F.col(source_col).cast("string"), size).toDF(*renamed.values(), "_from", "_size")
+    started = running_total(sized, "_from", [renamed[id_col.lower()], renamed[text_col.lower()]], F.col("_size"), "start").withColumn("block", F.floor(F.col("start") / step))
     placed = started.join(F.broadcast(plan), F.col("_from").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
-    return placed.select("_row.*", "turn", "block", "start").repartitionByRange("turn", "start").sortWithinPartitions("turn", "start")
+    restored = [F.col(own).alias(name) for own, name in zip(renamed.values(), docs.columns)]
+    return placed.select(*restored, "turn", "block", "start").repartitionByRange("turn", "start").sortWithinPartitions("turn", "start")
