@@ -2,8 +2,10 @@
 
 Similar sets differ in few elements.  If a set is dealt into one part more than
 that, two similar sets agree in a whole part, so documents that share no part
-are never compared.  Documents that may be similar then meet, in blocks of
-bounded size, in a prefix tree that finds the links.
+are never compared.  Nor are those whose parity sketches, a few bits for each
+element, differ in more places than similar sets have different elements.
+Documents that may still be similar then meet, in blocks of bounded size, in a
+prefix tree that finds the links.
 """
 
 from __future__ import annotations
@@ -29,7 +31,11 @@ BLOCK_SHINGLES = 1_000_000
 SMALL_SET = 128
 # Ways to deal a set into parts that are tried while too many parts are empty.
 DEALS = 4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+# Sets that share parts with one set are told apart by their sketches up to this many together.
+GROUP_SETS, GROUP_BYTES = 10_000, 16_000_000
+# Hash values that tell which texts a join needs at all.
+SLOTS = 1 << 19
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], "u8")
 
@@ -106,42 +112,93 @@ def part_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Three kinds of rows ``kind, a, b, c, n``.
+def parity_sketch(own: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a set's elements fall on each of its bits.
 
-    ``set``: document a with n elements and the 128-bit hash b, c of its set.
-    ``key``: part key a, held by document b.  ``link``: documents a and b share a
-    key.  A key that several documents of a batch share gives one row of the
-    second kind and links to the first of them, so no key's rows grow with the
-    number of its copies alone.
+    Two sets' sketches differ in no more bits than the sets have different
+    elements.  There are at least two bits for each element, and a power of two.
     """
-    names = ["kind", "a", "b", "c", "n"]
+    bits = 1 << max(6, int(2 * len(own) - 1).bit_length())
+    at = (mixed(own + np.uint64(1)) & np.uint64(bits - 1)).astype("i8")
+    return np.packbits((np.bincount(at, minlength=bits) & 1).astype(bool), bitorder="little").view("u8")
+
+
+def may_link(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that a chain of possible links connects it with."""
+    width = min(map(len, sketches))
+    # Halves of a sketch add up to the sketch with half as many bits.
+    bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), 0) for s in sketches])
+    first, left = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(left):
+        start, left = left[0], left[1:]
+        reached = [start]
+        while reached and len(left):
+            i = reached.pop()
+            apart = np.bitwise_count(bits[left] ^ bits[i]).sum(1, dtype="i8")
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[left] + sizes[i])
+            first[left[near]] = start
+            reached += left[near].tolist()
+            left = left[~near]
+    return first
+
+
+def _signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Two kinds of rows ``kind, a, b, c, n, sketch``.
 
-    def rows(kind: str, *columns: np.ndarray | list) -> pa.RecordBatch:
-        size = len(columns[0])
-        padded = [*columns, *[np.zeros(size, "i8")] * (4 - len(columns))]
-        return pa.RecordBatch.from_arrays([pa.array([kind] * size, pa.string()), *[pa.array(c, pa.int64()) for c in padded]], names=names)
+    ``set``: document a with n elements, the 128-bit hash b, c of its set and the
+    set's sketch.  ``key``: part key a, held by a set whose hash begins with b.
+    Equal sets of a batch give their keys once.
+    """
+    schema = pa.schema([("kind", pa.string()), *[(c, pa.int64()) for c in "abcn"], ("sketch", pa.binary())])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sets, keys, of = batch.column(0).to_pylist(), [], [np.zeros(0, "u8")], [np.zeros(0, "i8")]
-            for key, text in zip(ids, batch.column(1)):
+            sets, keys, of, seen = [], [np.zeros(0, "u8")], [np.zeros(0, "i8")], set()
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own = shingles(text.as_py(), words)
-                sets.append((*np.frombuffer(xxhash.xxh3_128_digest(own), "<i8").tolist(), len(own)))
-                if len(own) and key is not None:
+                high, low = np.frombuffer(xxhash.xxh3_128_digest(own), "<i8").tolist()
+                new = len(own) and key is not None
+                sets.append(("set", key, high, low, len(own), parity_sketch(own).tobytes() if new else None))
+                if new and (high, low) not in seen:
+                    seen.add((high, low))
                     keys.append(np.unique(part_keys(own, percent)))
-                    of.append(np.full(len(keys[-1]), key))
-            yield rows("set", ids, *map(list, zip(*sets))) if sets else rows("set", [])
-            key, doc = np.concatenate(keys).view("i8"), np.concatenate(of)
-            order = np.lexsort((doc, key))
-            key, doc = key[order], doc[order]
-            first = np.r_[True, key[1:] != key[:-1]][: len(key)]
-            yield rows("key", key[first], doc[first])
-            if not first.all():
-                links = np.unique(np.stack([doc, doc[first][np.cumsum(first) - 1]], 1)[~first], axis=0)
-                yield rows("link", links[:, 0], links[:, 1])
+                    of.append(np.full(len(keys[-1]), high))
+            if sets:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*sets), schema.types)], schema=schema)
+            key, holder = np.concatenate(keys).view("i8"), np.concatenate(of)
+            none = [pa.nulls(len(key), t) for t in schema.types[3:]]
+            yield pa.RecordBatch.from_arrays([pa.array(["key"] * len(key), pa.string()), pa.array(key), pa.array(holder), *none], schema=schema)
+
+    return docs.mapInArrow(sign, "kind string, a long, b long, c long, n long, sketch binary")
 
-    return docs.mapInArrow(sign, "kind string, a long, b long, c long, n long")
+
+def _possible_links(shared: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect all documents which may be similar.
+
+    ``shared`` has ``first, high``: each set that shares a part with the set
+    ``first``, itself included.  Similar sets stand together with one ``first``.
+    Where very many do, all count as possibly similar.
+    """
+    members = written(shared.join(classes, "high").select("first", "stands", "n", "sketch"), "shared-parts")
+    sizes = members.groupBy("first").agg(F.count("*").alias("sets"), F.sum(F.octet_length("sketch")).alias("bytes"), F.min("stands").alias("b"))
+    large = written(sizes.where((F.col("sets") > GROUP_SETS) | (F.col("bytes") > GROUP_BYTES)).select("first", "b"), "large-groups")
+
+    def judge(group: pa.Table) -> pa.Table:
+        docs = group["stands"].to_numpy()
+        first = may_link(group["n"].to_numpy(), [np.frombuffer(s, "u8") for s in group["sketch"].to_pylist()], percent)
+        linked = first != np.arange(len(first))
+        return pa.table({"a": docs[linked], "b": docs[first[linked]]})
+
+    judged = members.join(large, "first", "left_anti").groupBy("first").applyInArrow(judge, "a long, b long")
+    return judged.union(members.join(large, "first").select(F.col("stands").alias("a"), "b"))
+
+
+def _with_texts(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the text of their ``doc_id``; few other texts are shuffled."""
+    rows = written(rows, "asked-texts")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    asked = rows.select(slot.alias("slot")).distinct()  # SLOTS rows at most
+    return docs.withColumn("slot", slot).join(F.broadcast(asked), "slot", "left_semi").drop("slot").join(rows, "doc_id")
 
 
 def _compare(texts: DataFrame, group: list[str], words: int, percent: int) -> DataFrame:
@@ -200,16 +257,19 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     signed = written(_signatures(docs, words, percent), "set-signatures")
-    sets = signed.where("kind = 'set'").select(F.col("a").alias("doc_id"), F.col("b").alias("high"), F.col("c").alias("low"), "n")
-    holders = signed.where("kind = 'key'").select("a", "b", F.min("b").over(Window.partitionBy("a")).alias("first"))
-    star = written(holders.where("b <> first").select(F.col("b").alias("a"), F.col("first").alias("b")).distinct(), "shared-keys")
-    near = connected_components(signed.where("kind = 'link'").select("a", "b").union(star))
-
+    sets = signed.where("kind = 'set'").select(F.col("a").alias("doc_id"), F.col("b").alias("high"), F.col("c").alias("low"), "n", "sketch")
     # One document stands for all with the same set.
-    classes = sets.where("n > 0").groupBy("high", "low").agg(F.min("doc_id").alias("stands"), F.max("n").alias("n"))
+    classes = sets.where("n > 0 and doc_id is not null").groupBy("high", "low")
+    classes = written(classes.agg(F.min("doc_id").alias("stands"), F.max("n").alias("n"), F.first("sketch").alias("sketch")), "distinct-sets")
+    sets = sets.drop("sketch")
+    holders = signed.where("kind = 'key'").select("a", F.col("b").alias("high"), F.min("b").over(Window.partitionBy("a")).alias("first"))
+    shared = holders.where("high <> first").select("first", F.explode(F.array("high", "first")).alias("high")).distinct()
+    star = written(_possible_links(shared, classes, percent).distinct(), "possible-links")
+    near = connected_components(star)
+
     members = classes.join(near, F.col("stands") == F.col("node")).select(F.col("stands").alias("doc_id"), "n", F.col("component").alias("cluster"))
     members = written(members, "candidates")
-    # Large clusters are split into blocks that share the document with most common keys.
+    # Large clusters are split into blocks that share the document with most possible links.
     popular = star.groupBy(F.col("b").alias("doc_id")).count().join(members, "doc_id").groupBy("cluster").agg(F.max_by("doc_id", "count").alias("pivot"))
     clusters = members.groupBy("cluster").agg(F.count("*").alias("size"), F.sum(F.greatest("n", F.lit(SMALL_SET))).alias("total")).where("size > 1")
     clusters = clusters.join(popular, "cluster", "left").select("cluster", "pivot", _blocks("total").alias("blocks"))
@@ -218,14 +278,14 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     placed = written(placed, "blocks")
     everywhere = F.when(F.coalesce("shared", F.lit(False)), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
     inside = placed.select("cluster", F.explode(everywhere).alias("block"), "doc_id", F.col("doc_id").alias("label"), F.lit(True).alias("asked"))
-    found = written(_compare(docs.join(inside, "doc_id"), ["cluster", "block"], words, percent), "similar")
+    found = written(_compare(_with_texts(docs, inside), ["cluster", "block"], words, percent), "similar")
     large = placed.where("blocks > 1")
     if not large.isEmpty():
         linked = found.join(large, F.col("a") == F.col("doc_id"), "left_semi")
         rest = connected_components(linked.union(_across(docs, large, linked, words, percent)))
         found = found.join(large, F.col("a") == F.col("doc_id"), "left_anti").union(rest.where("node <> component"))
 
-    joined = sets.join(classes.drop("n"), ["high", "low"], "left").join(found, F.col("stands") == F.col("a"), "left")
+    joined = sets.join(classes.drop("n", "sketch"), ["high", "low"], "left").join(found, F.col("stands") == F.col("a"), "left")
     least = F.when(F.col("doc_id").isNotNull(), F.coalesce("b", "stands", "doc_id"))
     return joined.select("doc_id", F.col("n").alias("n_shingles"), least.alias("component_id"))
 
@@ -245,4 +305,4 @@ def _across(docs: DataFrame, placed: DataFrame, links: DataFrame, words: int, pe
     count = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     asked = both.where("outside").select("cluster", F.pmod(F.xxhash64("doc_id"), "rounds").alias("round"), F.explode(count("blocks")).alias("block"), "doc_id", "label", F.lit(True).alias("asked"))
     stored = both.select("cluster", F.explode(count("rounds")).alias("round"), "block", "doc_id", "label", F.lit(False).alias("asked"))
-    return written(_compare(docs.join(asked.union(stored), "doc_id"), ["cluster", "round", "block"], words, percent), "similar")
+    return written(_compare(_with_texts(docs, asked.union(stored)), ["cluster", "round", "block"], words, percent), "similar")

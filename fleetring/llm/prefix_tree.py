@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 # Bytes of the table that tells which of the walking sets have an element.
-TABLE_BYTES = 64_000_000
+TABLE_BYTES = 16_000_000
 
 
 @dataclass

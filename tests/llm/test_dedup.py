@@ -89,9 +89,23 @@ def similar_by_hand(rows, words, percent):
     return sorted((i, len(sets[i]), up[i]) for i in sets)
 
 
-@pytest.mark.parametrize("block", [1_000_000, 300])
-def test_similar_documents_link(make_docs, texts, monkeypatch, block):
+def test_sketches_differ_no_more_than_their_sets():
+    draw = np.random.default_rng(3)
+    pool = draw.integers(0, 2**63, 3000).astype("u8")
+    for size in (1, 30, 500, 2000):
+        for changed in (0, 1, size // 10, size // 2):
+            one, other = pool[:size], np.r_[pool[changed:size], pool[2000 : 2000 + changed]]
+            a, b = jaccard_join.parity_sketch(one), jaccard_join.parity_sketch(other)
+            assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(one, other))
+    sets = [pool[:100], pool[5:105], pool[10:110], pool[1000:1100], pool[60:160], pool[1000:1140]]
+    first = jaccard_join.may_link(np.array([len(s) for s in sets]), [jaccard_join.parity_sketch(s) for s in sets], 90)
+    assert first.tolist() == [0, 0, 0, 3, 4, 5]
+
+
+@pytest.mark.parametrize("block, group", [(1_000_000, 10_000), (300, 10_000), (300, 3)])
+def test_similar_documents_link(make_docs, texts, monkeypatch, block, group):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(jaccard_join, "GROUP_SETS", group)
     rows = [r for r in texts if len(r[1] or "") < 5000]
     found = link_similar(make_docs(rows), words=2, percent=75).collect()
     assert sorted(map(tuple, found)) == similar_by_hand(rows, 2, 75)
