@@ -9,6 +9,7 @@ from fleetring.functions.payload import MAX_PAYLOAD_BYTES
 from fleetring.functions.time import hours_between, seconds_between, utc_hour
 from fleetring.operators import devices as D
 from fleetring.operators import ingest as I
+from fleetring.operators import payload_fields
 from fleetring.operators import sessions as S
 from fleetring.operators import ticks as K
 from fleetring.operators import validate as V
@@ -34,6 +35,11 @@ def validate_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return V.validate_payloads(read_uploads(spark, folder), MAX_PAYLOAD_BYTES)
 
 
+def payload_schema_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that valid payloads contain, with its types and when it was seen."""
+    return payload_fields.payload_schema_catalog(validate_payloads(spark, folder).where(F.col("reject_reason").isNull()))
+
+
 def resolve_devices(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed line with the key of the device its name designates."""
     fleet = load_fleet(spark, folder)

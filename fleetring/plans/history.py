@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetring.operators import air_index, humidity, profiles, series
+from fleetring.operators import air_index, alignment, humidity, profiles, series
 from fleetring.operators.archive import add_to_archive, read_archive
 from fleetring.operators.history import add_to_history
 from fleetring.plans.store import ingest_folder
@@ -54,3 +54,13 @@ def weekly_metric_profile(spark: SparkSession, folder: str) -> DataFrame:
 def corrected_fine_dust(spark: SparkSession, folder: str) -> DataFrame:
     """Fine dust readings corrected for the humidity measured nearest in time."""
     return humidity.corrected_fine_dust(measurement_history(spark, folder))
+
+
+def device_clock_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements dated by their device's own running clock."""
+    return alignment.device_clock_times(measurement_history(spark, folder))
+
+
+def aligned_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series of measurements on one five-minute grid."""
+    return alignment.aligned_series(measurement_history(spark, folder))
