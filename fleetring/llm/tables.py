@@ -56,13 +56,14 @@ def running_total(df: DataFrame, key: str, order: list[str], size: Column, name:
     and shifted by the totals of earlier parts, so no task holds a whole key.
     ``order`` should tell the rows of a key apart; rows equal in it may swap.
     """
-    part, before, amount = "_part", "_before", "_amount"
+    part, before, amount, of = "_part", "_before", "_amount", "_of"
     dealt = df.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(split_count(df.sparkSession))).cast("int"))
-    dealt = dealt.withColumn(amount, size.cast("long"))
+    # As structs, missing keys are equal too, and the join finds the rows dealt out as the window left them.
+    dealt = dealt.withColumn(amount, size.cast("long")).withColumn(of, F.struct(key))
     earlier = Window.partitionBy("_key").orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = dealt.groupBy(F.col(key).alias("_key"), F.col(part).alias("_key_part")).agg(F.sum(amount).alias("_total"))
+    totals = dealt.groupBy(F.col(of).alias("_key"), F.col(part).alias("_key_part")).agg(F.sum(amount).alias("_total"))
     starts = totals.select("_key", "_key_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias(before))
-    within = Window.partitionBy(key, part).orderBy(F.xxhash64(F.lit(1), *order), *order)
+    within = Window.partitionBy(of, part).orderBy(F.xxhash64(F.lit(1), *order), *order)
     summed = dealt.withColumn(name, F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col(amount))
-    joined = summed.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col(part) == F.col("_key_part")), "left")
-    return joined.withColumn(name, F.col(name) + F.col(before)).drop(part, before, amount, "_key", "_key_part")
+    joined = summed.join(starts, (F.col(of) == F.col("_key")) & (F.col(part) == F.col("_key_part")), "left")
+    return joined.withColumn(name, F.col(name) + F.col(before)).drop(part, before, amount, of, "_key", "_key_part")
