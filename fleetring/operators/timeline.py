@@ -8,7 +8,7 @@ cursor does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetring.operators.store import minus_intervals
@@ -73,33 +73,45 @@ def current_timeline(readings: DataFrame, heads: DataFrame, devices: DataFrame)
     )
 
 
-# Rings are laid out in chunks of this many slots, each expanded by its own task.
+# Rings are laid out in chunks of this many positions, each by a task of its own.
 GRID_CHUNK = 65_536
+# Positions that one task lays out, about.
+POSITIONS_PER_TASK = 4_000_000
 
 
-def ring_positions(devices: DataFrame, start: int, column: str) -> DataFrame:
-    """One row per position ``start .. start + numrows − 1`` of each device's
-    ring, in column ``column``.
+def empty_positions(rings: DataFrame, taken: DataFrame, start: int, column: str) -> DataFrame:
+    """The rows of ``rings``, one for each position ``start .. start + numrows − 1`` that
+    ``taken`` does not hold for its ``devid``, in column ``column``.
 
-    A ring is first cut into chunks of :data:`GRID_CHUNK` positions, which are
-    spread over the cluster and then expanded, so a very large ring never
-    rests on one task or one in-memory array.
+    The gaps between taken positions are found first and only then expanded, so
+    that no empty position is ever shuffled.  A gap ends with its chunk, so a very
+    large ring never rests on one task or one in-memory array.
     """
-    chunks = devices.where(F.col("numrows") >= 1).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.expr(f"(numrows - 1) div {GRID_CHUNK}")))
-    )
-    chunks = chunks.repartition("devid", "_chunk")
-    first = F.col("_chunk") * GRID_CHUNK + start
-    last = F.least(first + GRID_CHUNK - 1, F.col("numrows") + start - 1)
-    return chunks.withColumn(column, F.explode(F.sequence(first, last))).drop("_chunk")
+    rings = rings.where(F.col("numrows") >= 1)
+    chunks = rings.select("devid", "numrows", F.explode(F.sequence(F.lit(0), F.expr(f"(numrows - 1) div {GRID_CHUNK}"))).alias("_chunk"))
+    first = (F.col("_chunk") * GRID_CHUNK).cast("long")
+    # Each chunk opens behind the position before it and closes with a mark after its last one.
+    ends = F.array(first - 1, F.least(first + GRID_CHUNK, F.col("numrows").cast("long")))
+    marks = chunks.select("devid", F.col("_chunk").cast("long").alias("_chunk"), F.explode(ends).alias("_at"))
+    at = F.col(column).cast("long") - start
+    held = taken.select("devid", F.floor(at / GRID_CHUNK).alias("_chunk"), at.alias("_at"))
+    following = F.lead("_at").over(Window.partitionBy("devid", "_chunk").orderBy("_at"))
+    gaps = marks.unionByName(held).withColumn("_next", following).where(F.col("_next") - F.col("_at") > 1)
+    n_positions = rings.agg(F.sum(F.col("numrows").cast("long"))).first()[0] or 0
+    tasks = max(rings.sparkSession.sparkContext.defaultParallelism, n_positions // POSITIONS_PER_TASK)
+    gaps = gaps.join(rings, "devid").repartition(tasks)
+    places = F.sequence(F.col("_at") + 1 + start, F.col("_next") - 1 + start)
+    return gaps.select(*rings.columns, F.explode(places).alias(column))
 
 
 def dense_timeline(readings: DataFrame, heads: DataFrame) -> DataFrame:
     """Every tick of every device's ring, newest ``numrows`` ticks, dated, with
     its reading or null.  Two stored payloads in one tick give two rows."""
-    grid = ring_positions(heads.select("devid", "numrows", "interval_s", "head_tick", "head_time"), 0, "age")
-    grid = grid.withColumn("tick", F.col("head_tick") - F.col("age"))
-    return grid.join(readings.select("devid", "tick", "datastring"), ["devid", "tick"], "left").select(
+    rings = heads.select("devid", "numrows", "interval_s", "head_tick", "head_time")
+    held = readings.select("devid", "tick", "datastring").join(rings, "devid").withColumn("age", F.col("head_tick") - F.col("tick"))
+    held = held.where((F.col("age") >= 0) & (F.col("age") < F.col("numrows")))
+    empty = empty_positions(rings, held.select("devid", "age"), 0, "age").withColumn("tick", F.col("head_tick") - F.col("age"))
+    return held.unionByName(empty, allowMissingColumns=True).select(
         "devid",
         "tick",
         (F.pmod(F.col("tick"), F.col("numrows")) + 1).cast("int").alias("rrid"),
@@ -113,10 +125,13 @@ def slot_grid(dev_config: DataFrame, ring_slots: DataFrame) -> DataFrame:
     each distinct stored payload or null for an empty slot."""
     from fleetring.operators.devices import latest_config
 
-    grid = ring_positions(latest_config(dev_config).select("devid", "numrows"), 1, "rrid").select("devid", "rrid")
+    rings = latest_config(dev_config).select("devid", "numrows")
     stored = (
         ring_slots.where(F.col("datastring").isNotNull() & F.col("devid").isNotNull())
         .select("devid", "rrid", "datastring")
         .distinct()
+        .join(rings, "devid")
+        .where((F.col("rrid") >= 1) & (F.col("rrid") <= F.col("numrows")))
     )
-    return grid.join(stored, ["devid", "rrid"], "left").select("devid", F.col("rrid").cast("int"), "datastring")
+    empty = empty_positions(rings, stored.select("devid", "rrid"), 1, "rrid")
+    return stored.unionByName(empty, allowMissingColumns=True).select("devid", F.col("rrid").cast("int"), "datastring")

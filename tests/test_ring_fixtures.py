@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetring.operators.devices import device_settings
 from fleetring.operators.ingest import check_lines, ingest
 from fleetring.operators.store import migrate_legacy_ring, stored_readings
-from fleetring.operators.timeline import current_timeline
+from fleetring.operators.timeline import current_timeline, empty_positions
 from tests.builders import UPLOADS, at, seconds, tables
 
 ARRIVALS = [(10, "A"), (21, "B"), (24, "C"), (49, "D"), (60, "E"), (79, "F"), (129, "G")]
@@ -91,3 +91,13 @@ def test_fixed_tick_replaces_the_interval(spark):
     resolved = resolve_lines(uploads, devices, device_settings(config, cursors))
     assert [r.tick for r in assign_ticks(resolved).orderBy("seq").collect()] == [1, 2]
     assert [r.tick for r in assign_ticks(resolved, fixed_tick_s=10).orderBy("seq").collect()] == [6, 13]
+
+
+def test_empty_positions_are_laid_out_after_the_last_shuffle(spark):
+    rings = spark.createDataFrame([(1, 5), (2, 70_000), (3, 0)], "devid bigint, numrows int")
+    taken = spark.createDataFrame([(1, 2), (1, 2), (1, 5), (2, 65_536), (2, 65_537)], "devid bigint, rrid bigint")
+    empty = empty_positions(rings, taken, 1, "rrid")
+    plan = empty._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(sequence(") < plan.index("Exchange")
+    got = {(r.devid, r.rrid) for r in empty.collect()}
+    assert got == {(1, i) for i in (1, 3, 4)} | {(2, i) for i in range(1, 70_001) if i not in (65_536, 65_537)}
