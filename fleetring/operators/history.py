@@ -15,6 +15,9 @@ SERIES = ["devid", "sensorname", "metric", "unit"]
 # Into how many files the rows of a day are dealt at most.
 FILES_PER_DAY = 32
 
+# Measurements that one task puts in order, about.
+ROWS_PER_TASK = 250_000
+
 
 def single_lines(lines: DataFrame) -> DataFrame:
     """Each line once; rows that share a ``seq`` are copies.
@@ -26,10 +29,16 @@ def single_lines(lines: DataFrame) -> DataFrame:
 
 
 def measured(accepted: DataFrame) -> DataFrame:
-    """One row per measurement of each accepted line, dated by the line's arrival."""
-    keep = ("devid", "arrived_at", "seq")
-    rows = single_lines(accepted.select(*keep, F.col("payload").alias("datastring")))
-    return typed(measurements(rows, keep), keep).withColumn("day", F.to_date("arrived_at")).select(*schemas.HISTORY.names)
+    """One row per measurement of each accepted line, dated by the line's arrival.
+
+    Rows that share a ``seq`` are copies and count once.  Lines are dealt out by day
+    before they are flattened, so that they are shuffled once, as compact payloads,
+    and their measurements not at all."""
+    keep = ("devid", "day", "arrived_at", "seq")
+    dealt = F.pmod(F.xxhash64("devid", "seq"), F.lit(FILES_PER_DAY))
+    lines = accepted.select("devid", F.to_date("arrived_at").alias("day"), "arrived_at", "seq", F.col("payload").alias("datastring"))
+    lines = lines.withColumn("dealt", dealt).repartition("day", "dealt").dropDuplicates(["day", "dealt", "seq"])
+    return typed(measurements(lines, keep), keep).select(*schemas.HISTORY.names)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -50,13 +59,18 @@ def add_to_history(accepted: DataFrame, path: str) -> DataFrame:
     """
     spark = accepted.sparkSession
     known = read_history(spark, path).select("day", "seq").distinct()
-    day = F.to_date("arrived_at")
-    new = accepted.join(known, (accepted["seq"] == known["seq"]) & (day == known["day"]), "left_anti")
-    dealt = F.pmod(F.xxhash64("devid", "seq"), F.lit(FILES_PER_DAY))
-    measured(new).repartition("day", dealt).write.mode("append").partitionBy("day").parquet(path)
+    same = (accepted["seq"] == known["seq"]) & (F.to_date("arrived_at") == known["day"])
+    new = accepted if known.isEmpty() else accepted.join(known, same, "left_anti")
+    measured(new).write.mode("append").partitionBy("day").parquet(path)
     return read_history(spark, path)
 
 
+def in_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Rows dealt by keys to more tasks the more rows there are, which bounds a task's memory."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+    return rows.repartition(tasks, *keys)
+
+
 def with_values(history: DataFrame) -> DataFrame:
     """The measurements that have a metric and a value."""
     return history.where(F.col("metric").isNotNull() & F.col("value").isNotNull())

@@ -6,36 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetring.operators.air_index import UNIT
+from fleetring.operators.history import in_tasks
 
 REACH_MINUTES = 30
 # Length of the time segments that are searched apart from each other.
-SEGMENT_SECONDS = 60
+SEGMENT_MINUTES = 60
 
-_MICROS = 1_000_000
+_MINUTE = 60_000_000
 
 
-def _neighbours(probes: DataFrame, marks: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add ``<name>_before`` and ``<name>_after``: the marks of the same keys next to
-    each probe's time ``t``, either of which may be at that very time.
-
-    ``marks`` has one struct ``mark`` for each time, which begins with it.  Time is cut
-    into segments; what a segment needs of others comes from a table with the first
-    and last mark of each.
-    """
-    before, after = f"{name}_before", f"{name}_after"
-    events = probes.unionByName(marks.select(*keys, "t", "mark"), allowMissingColumns=True)
-    events = events.withColumn("segment", F.floor(F.col("t") / (SEGMENT_SECONDS * _MICROS)))
-    parts = [*keys, "segment"]
-    ends = events.groupBy(*parts).agg(F.max("mark").alias("latest"), F.min("mark").alias("earliest"))
-    by_segment = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    earlier = by_segment.orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    later = by_segment.orderBy(F.desc("segment")).rowsBetween(Window.unboundedPreceding, -1)
-    ends = ends.select(*parts, F.max("latest").over(earlier).alias("latest"), F.min("earliest").over(later).alias("earliest"))
-    up = Window.partitionBy(*parts).orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*parts).orderBy(F.desc("t")).rangeBetween(Window.unboundedPreceding, 0)
-    found = events.withColumn(before, F.max("mark").over(up)).withColumn(after, F.min("mark").over(down)).where("seq is not null")
-    found = found.join(ends, parts).withColumn(before, F.coalesce(before, "latest")).withColumn(after, F.coalesce(after, "earliest"))
-    return found.select(*probes.columns, before, after)
+def _segment(t: Column) -> Column:
+    return F.floor(t / (SEGMENT_MINUTES * _MINUTE))
 
 
 def corrected_fine_dust(history: DataFrame) -> DataFrame:
@@ -44,28 +25,44 @@ def corrected_fine_dust(history: DataFrame) -> DataFrame:
     Any device's humidity counts; of equally near ones the dust reading's own
     device comes first, then the earlier one, then the smallest device, line and
     value.  Without one the correction is null.
+
+    Time is cut into segments.  A humidity row is dealt to every segment that it
+    reaches, so that a segment's dust needs no other and all rows are shuffled once.
     """
-    timed = history.withColumn("t", F.unix_micros("arrived_at"))
-    dust = timed.where((F.col("metric") == "pm2.5") & (F.col("unit") == UNIT) & F.col("value").isNotNull())
-    dust = dust.select("devid", "sensorname", "arrived_at", "seq", "value", "t")
-    damp = timed.where((F.col("metric") == "humidity") & (F.col("unit") == "%") & F.col("value").between(0, 100))
-    mark = F.struct("t", "devid", "seq", "value").alias("mark")
-    own = damp.groupBy("devid", "t").agg(F.min(F.struct("seq", "value")).alias("m")).select("devid", "t", "m.*").select("devid", "t", mark)
-    any_device = own.groupBy("t").agg(F.min("mark").alias("mark"))
-    near = _neighbours(_neighbours(dust, own, ["devid"], "own"), any_device, [], "any")
+    t, reach = F.col("t"), REACH_MINUTES * _MINUTE
+    is_dust = (F.col("metric") == "pm2.5") & (F.col("unit") == UNIT) & F.col("value").isNotNull()
+    is_damp = (F.col("metric") == "humidity") & (F.col("unit") == "%") & F.col("value").between(0, 100)
+    rows = history.where(is_dust | is_damp).withColumn("t", F.unix_micros("arrived_at")).withColumn("damp", is_damp)
+    segments = F.when(F.col("damp"), F.sequence(_segment(t - reach), _segment(t + reach))).otherwise(F.array(_segment(t)))
+    name = F.when(~F.col("damp"), F.col("sensorname")).alias("sensorname")
+    rows = rows.select("devid", name, "seq", "value", "t", "damp", F.explode(segments).alias("segment"))
+    rows = in_tasks(rows, history.count(), "segment")
 
-    def candidate(name: str, other: int) -> Column:
-        at = F.col(name)
-        away = F.abs(at["t"] - F.col("t"))
-        return F.when(away <= REACH_MINUTES * 60 * _MICROS, F.struct(away.alias("away"), F.lit(other).alias("other"), at.alias("mark")))
+    def nearest(keys: list[str], other: int) -> Column:
+        """The nearest humidity of the same keys, with its distance."""
+        # The latest mark before is a maximum, whose ties go to the smallest device, line and value.
+        down = F.struct("t", F.bitwise_not("devid").alias("devid"), F.bitwise_not("seq").alias("seq"), (-F.col("value")).alias("value"))
+        frame = lambda order: Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+        before = F.max(F.when(F.col("damp"), down)).over(frame(F.asc("t")))
+        after = F.min(F.when(F.col("damp"), F.struct("t", "devid", "seq", "value"))).over(frame(F.desc("t")))
+        sides = (
+            (before, F.bitwise_not(before["devid"]), F.bitwise_not(before["seq"]), -before["value"]),
+            (after, after["devid"], after["seq"], after["value"]),
+        )
+        found = []
+        for at, devid, seq, value in sides:
+            away = F.abs(at["t"] - t)
+            mark = F.struct(at["t"].alias("t"), devid.alias("devid"), seq.alias("seq"), value.cast("decimal(38,12)").alias("value"))
+            found.append(F.when(away <= reach, F.struct(away.alias("away"), F.lit(other).alias("other"), mark.alias("mark"))))
+        return F.when(~F.col("damp"), F.array_min(F.array(*found)))
 
-    found = [candidate(f"{name}_{side}", other) for other, name in enumerate(("own", "any")) for side in ("before", "after")]
-    near = near.withColumn("best", F.array_min(F.array(*found)))
+    near = rows.withColumn("any", nearest(["segment"], 1)).withColumn("own", nearest(["segment", "devid"], 0))
+    near = near.where(~F.col("damp")).withColumn("best", F.array_min(F.array("own", "any")))
     humidity, value = F.col("best.mark.value"), F.col("value").cast("double")
     return near.select(
         "devid",
         "sensorname",
-        "arrived_at",
+        F.timestamp_micros("t").alias("arrived_at"),
         "seq",
         "value",
         humidity.alias("humidity"),

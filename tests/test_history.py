@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetring import schemas
-from fleetring.operators import air_index, series
-from fleetring.operators.history import add_to_history
+from fleetring.operators import air_index, humidity, series
+from fleetring.operators.history import add_to_history, measured
 from fleetring.plans import history as H
 from fleetring.plans.store import ingest_folder
 from tests import brute
@@ -178,3 +178,23 @@ def test_means_are_cut_exactly(spark):
     (fine,), (coarse,) = air_index.particle_index_daily(third).collect(), air_index.particle_index_daily(below).collect()
     assert (fine.pm25, fine.pm10, fine.day_index) == (9.0, None, 50)
     assert (coarse.pm25, coarse.pm10, coarse.day_index, coarse.main_pollutant) == (None, 0.0, 0, "pm10")
+
+
+def shuffles(df):
+    """The exchanges of a plan that are not repeated ones."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange " in line and "ReusedExchange" not in line]
+
+
+def test_lines_are_shuffled_once_for_the_history(spark):
+    lines = "devid bigint, arrived_at timestamp, seq bigint, payload string"
+    payload = '{"output":{"sensor":"s","data":{"name":"n","value":1}}}'
+    accepted = spark.createDataFrame([(1, at(0), 5, payload), (1, at(0), 5, payload), (2, at(90_000), 6, payload)], lines)
+    rows = measured(accepted)
+    assert len(shuffles(rows)) == 1
+    assert sorted(r.seq for r in rows.collect()) == [5, 6]
+
+
+def test_fine_dust_and_humidity_are_shuffled_once(spark):
+    row = (1, at(0).date(), at(0), 1, "s", "pm2.5", 1, Decimal(5), air_index.UNIT)
+    assert len(shuffles(humidity.corrected_fine_dust(spark.createDataFrame([row], schemas.HISTORY)))) == 1
