@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetring.operators.history import SERIES, with_values
+from fleetring.operators.history import SERIES, in_tasks, with_values
 
 BASELINE_HOURS = 24
 LEAST_VALUES = 30
@@ -27,18 +27,36 @@ def stuck_sensors(history: DataFrame) -> DataFrame:
     Rows are ordered by arrival, line and value.  A day is reduced to its first
     run, its last one and the longest between; runs that meet at midnight are then
     joined in a table of at most three rows for each series and day.
+
+    The days are dealt to more tasks the more rows there are, and each task sorts
+    its rows once, so its memory does not grow with the history.
     """
     in_day, across = [*SERIES, "day"], Window.partitionBy(*SERIES).orderBy("day", "run")
     order = Window.partitionBy(*in_day).orderBy("arrived_at", "seq", "value")
-    changed = F.coalesce(F.col("value") != F.lag("value").over(order), F.lit(True)).cast("long")
-    rows = with_values(history).select(*in_day, "arrived_at", "seq", "value").withColumn("changed", changed)
-    rows = rows.withColumn("run", F.sum("changed").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = rows.groupBy(*in_day, "run").agg(
-        F.first("value").alias("value"), F.count("*").alias("rows"), F.min("arrived_at").alias("start"), F.max("arrived_at").alias("end")
+    rows = with_values(history).select(*in_day, "arrived_at", "seq", "value")
+    rows = in_tasks(rows, history.count(), *in_day).select(
+        *in_day,
+        "value",
+        F.col("arrived_at").alias("start"),
+        F.row_number().over(order).cast("long").alias("run"),
+        F.coalesce(F.col("value") != F.lag("value").over(order), F.lit(True)).alias("changed"),
+        F.lag("arrived_at").over(order).alias("before"),
+        F.lead("value").over(order).isNull().alias("ends"),
+    )
+    # A run is numbered by its first row and ends before the next one or with the day.
+    following = F.lead(F.struct("run", "changed", "before", "start")).over(Window.partitionBy(*in_day).orderBy("run"))
+    bounds = rows.where("changed or ends").withColumn("next", following)
+    runs = bounds.where("changed").select(
+        *in_day,
+        "run",
+        "value",
+        "start",
+        F.when(F.col("next").isNull(), F.lit(1)).otherwise(F.col("next.run") - F.col("run") + F.when(F.col("next.changed"), 0).otherwise(1)).alias("rows"),
+        F.when(F.col("next").isNull(), F.col("start")).when(F.col("next.changed"), F.col("next.before")).otherwise(F.col("next.start")).alias("end"),
+        F.coalesce(~F.col("next.changed"), F.lit(True)).alias("last"),
     )
     run = F.struct("run", "value", "rows", "start", "end")
-    length = F.when((F.col("run") > 1) & (F.col("run") < F.col("last")), F.struct("rows", -F.col("run")))
-    runs = runs.withColumn("last", F.max("run").over(Window.partitionBy(*in_day)))
+    length = F.when((F.col("run") > 1) & ~F.col("last"), F.struct("rows", -F.col("run")))
     days = runs.groupBy(*in_day).agg(
         F.min(run).alias("first"), F.max(run).alias("final"), F.max_by(run, length).alias("middle"), F.sum("rows").alias("n")
     )

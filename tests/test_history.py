@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetring import schemas
 from fleetring.operators import air_index, humidity, series
+from fleetring.operators import history as operators_history
 from fleetring.operators.history import add_to_history, measured
 from fleetring.plans import history as H
 from fleetring.plans.store import ingest_folder
@@ -198,3 +199,12 @@ def test_lines_are_shuffled_once_for_the_history(spark):
 def test_fine_dust_and_humidity_are_shuffled_once(spark):
     row = (1, at(0).date(), at(0), 1, "s", "pm2.5", 1, Decimal(5), air_index.UNIT)
     assert len(shuffles(humidity.corrected_fine_dust(spark.createDataFrame([row], schemas.HISTORY)))) == 1
+
+
+def test_a_longer_history_is_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(operators_history, "ROWS_PER_TASK", 10)
+    day = at(0).date()
+    rows = spark.createDataFrame([(1, day, at(i), i, "s", "m", i, Decimal(i // 3), "u") for i in range(200)], schemas.HISTORY)
+    frame = series.stuck_sensors(rows)
+    assert any("REPARTITION_BY_NUM" in line and ", 20)" in line for line in shuffles(frame))
+    assert [(r.value, r.run_rows, r.run_start.second, r.n_rows) for r in frame.collect()] == [(0, 3, 0, 200)]
