@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetring.llm.hash_index import mixed
-from fleetring.llm.tables import without, written
+from fleetring.llm.tables import scratch_folder, without, written
 
 WINDOW = 100
 GRAM = 40
@@ -81,13 +81,12 @@ def stretches(data: bytes) -> Iterator[np.ndarray]:
         yield np.stack([(grams[anchor[first].astype("i8")] >> np.uint64(16)).view("i8"), whole.view("i8"), first + begin, count], 1)
 
 
-def _later(keys: list[np.ndarray], doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order by keys, document and place, and which rows in it repeat the keys before."""
+def _repeated(keys: list[np.ndarray], doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which rows have the keys of another one that is earlier by document and place."""
     order = np.lexsort((at, doc, *keys))
     again = np.zeros(len(order), bool)
-    if len(order):
-        again[1:] = np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys])
-    return order, again
+    again[order[1:]] = np.logical_and.reduce([k[order[1:]] == k[order[:-1]] for k in keys])
+    return again
 
 
 def _batch_stretches(docs: DataFrame) -> DataFrame:
@@ -106,9 +105,10 @@ def _batch_stretches(docs: DataFrame) -> DataFrame:
                     found.append(rows)
                     docs.append(np.full(len(rows), key))
             (anchor, whole, at, count), doc = np.concatenate(found).T, np.concatenate(docs)
-            order, again = _later([whole, anchor], doc, at)
+            again = _repeated([whole, anchor], doc, at)
             own = mixed((doc ^ at << 40).astype("u8")).view("i8")
-            columns = [np.where(again, own[order], anchor[order]), *[c[order] for c in (whole, doc, at, count)], again]
+            # In the order of the texts, neighbouring rows are alike and take less room in a shuffle.
+            columns = [np.where(again, own, anchor), whole, doc, at, count, again]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     return docs.mapInArrow(cut, "anchor long, whole long, doc_id long, at long, count long, local boolean")
@@ -127,8 +127,10 @@ def _scan(new: DataFrame, levels: list[DataFrame]) -> DataFrame:
     return scanned.withColumn("mixed", ~F.col("again") & (F.min("whole").over(alike) != F.max("whole").over(alike)))
 
 
-def _marks(docs: DataFrame, batches: int) -> DataFrame:
-    """``doc_id, at, count, mixed`` of the stretches that repeat or may share windows."""
+def _marks(docs: DataFrame, batches: int, folder: str) -> DataFrame:
+    """``doc_id, at, count, mixed`` of the stretches that repeat or may share windows.
+
+    The index is written to ``folder``; the marks do not need it any more."""
     bounds = docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0] if batches > 1 else []
     levels: list[tuple[int, DataFrame]] = []
     marks = None
@@ -140,11 +142,11 @@ def _marks(docs: DataFrame, batches: int) -> DataFrame:
         if high is None:  # no later batch will ask for this level
             found = scanned.where(marked)
         else:
-            found = written(scanned.where(marked | F.col("new")), "scanned-batch")
+            found = written(scanned.where(marked | F.col("new")), "scanned-batch", folder)
             levels.append((0, found.where("new and not again").select(new.columns)))
             while len(levels) > 1 and levels[-1][0] == levels[-2][0]:
                 (rank, one), (_, other) = levels.pop(), levels.pop()
-                levels.append((rank + 1, written(one.union(other).repartition("anchor").sortWithinPartitions("anchor"), "index-level")))
+                levels.append((rank + 1, written(one.union(other).repartition("anchor").sortWithinPartitions("anchor"), "index-level", folder)))
             found = found.where(marked)
         found = found.select("doc_id", "at", "count", "mixed")
         marks = found if marks is None else marks.union(found).distinct()
@@ -172,9 +174,9 @@ def _shared_windows(docs: DataFrame, marks: DataFrame) -> DataFrame:
                         docs.append(np.full(len(own), key))
                         places.append(own)
             hash_, doc, at = np.concatenate(found).view("i8"), np.concatenate(docs), np.concatenate(places)
-            order, again = _later([hash_], doc, at)
+            again = _repeated([hash_], doc, at)
             own = mixed((doc ^ at << 40).astype("u8")).view("i8")
-            columns = [np.where(again, own[order], hash_[order]), doc[order], at[order], again]
+            columns = [np.where(again, own, hash_), doc, at, again]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
 
     windows = docs.join(asked, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "at", "count")
@@ -199,8 +201,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = without(docs, *new)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= WINDOW))
-    marks = _marks(texts, batches)
-    covered = marks.where("not mixed").select("doc_id", "at", "count").union(_shared_windows(texts, marks))
+    with scratch_folder(docs.sparkSession, "repeat-index") as folder:
+        marks = _marks(texts, batches, folder)
+    shared = written(_shared_windows(texts, marks), "shared-windows")
+    covered = marks.where("not mixed").select("doc_id", "at", "count").union(shared)
     covered = covered.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("at").alias("_at"), F.collect_list("count").alias("_count"))
     joined = docs.join(covered, F.col(id_col).cast("long") == F.col("_doc"), "left").drop("_doc")
     kept_columns = docs.columns

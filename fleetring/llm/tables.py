@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,24 +13,45 @@ from pyspark.sql import functions as F
 from fleetring.session import new_folder
 
 
+# Whether a query's shuffle files go when it ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def written(df: DataFrame, kind: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back.
+def written(df: DataFrame, kind: str, within: str | None = None) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder, or in a folder ``within``
+    it, and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs only the step that was running.
+    executor costs only the step that was running, and what was shuffled for the
+    table takes no disk any more.
     """
     spark = df.sparkSession
-    path = new_folder(spark, kind)
-    schema = df.schema
-    df.write.parquet(path)
+    path = os.path.join(within, f"{kind}-{uuid.uuid4().hex}") if within else new_folder(spark, kind)
+    schema, before = df.schema, spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(schema).parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, kind: str) -> Iterator[str]:
+    """A new folder for tables that nothing reads once the block has ended."""
+    folder = new_folder(spark, kind)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def without(df: DataFrame, *names: str) -> DataFrame:
     """``df`` without the columns that an operator is about to add."""
     taken = {name.lower() for name in names}

@@ -1,6 +1,8 @@
 import hashlib
 import re
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +14,8 @@ from fleetring.llm.hash_index import HashIndex
 from fleetring.llm.jaccard_join import link_similar
 from fleetring.llm.line_dedup import drop_repeated_lines
 from fleetring.llm.repeat_index import remove_repeats
+from fleetring.llm.tables import written
+from fleetring.session import shared_dir
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -135,6 +139,24 @@ def test_later_passages_go(make_docs, texts, batches):
     assert sorted((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found) == passages_by_hand(texts)
 
 
+def test_the_index_of_passages_goes_when_it_is_read(spark, make_docs, texts):
+    remove_repeats(make_docs(texts))
+    folder = Path(shared_dir(spark).removeprefix("file:"), "repeat-index")
+    assert folder.is_dir() and not list(folder.iterdir())
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    table = written(spark.range(100).repartition(3, "id"), "numbers")
+    until = time.monotonic() + 30
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 100
+
+
 def test_no_documents_give_no_rows(make_docs):
     empty = make_docs([])
     for result in (drop_repeated_lines(empty), find_exact_copies(empty), link_similar(empty), remove_repeats(empty)):
