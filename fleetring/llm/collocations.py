@@ -1,20 +1,22 @@
 """Find phrases whose words stand together more often than by chance.
 
-Frequent phrases are mined as Toivonen proposed.  A sample proposes phrases.  One
-pass over all texts counts them exactly, and with them their negative border: each
-phrase that was not proposed though both phrases it has without its last or first
-word were.  If none of the border is frequent, nothing was missed.  If some is, a
-further pass counts the phrases that this brings into reach, until none is left.
+Frequent phrases are mined as Toivonen proposed.  A sample proposes phrases.  All
+texts are read to count them exactly, and then their negative border: each phrase
+that was not proposed though both phrases it has without its last or first word
+were.  If none of the border is frequent, nothing was missed.  If some is, a further
+round counts the phrases that this brings into reach, until none is left.
 
-The border is never listed beforehand.  A pass knows the proposed phrases by a bit
+The border is never listed beforehand.  A round knows the proposed phrases by a bit
 array of bounded size and counts what it meets in the texts: proposed phrases by
-their words, the border by hashes, which are shorter.  A frequent one of the
-border joins the proposed ones, so the further pass counts it by its words too.  A
-chance match, in the array or of two hashes, adds a phrase to count and loses none.
+their words, the border, which is far larger, by lists of short hashes.  A frequent
+one of the border joins the proposed ones, so the further round counts it by its
+words too.  A chance match, in the array or of two hashes, adds a phrase to count
+and loses none.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,14 +41,14 @@ LENIENT = 0.3
 # Bits for each phrase that could be frequent, of which few are, and the most bits of a set.
 BITS_PER_PHRASE = 1
 MAX_BITS = 1 << 27
-# The part of a border phrase's hash that is counted: the first 40 bits.
-BORDER_BITS = -1 << 24
+# Border phrases are shuffled in lists, one for each value of their hashes' first bits.
+# A list has the 32 bits that follow; the rest of a hash is not needed.
+LIST_BITS = 10
 # Bytes of text in which a task counts phrases at once.
 SEGMENT = 1 << 20
 
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _TABLE = bytes.maketrans(_ENDS + b"\t", b"\n" * len(_ENDS) + b" ").lower()
-_KEYS = ["lang", "words", "phrase", "hash"]
 
 
 @dataclass(frozen=True)
@@ -98,16 +100,24 @@ def _segments(texts: pa.Array) -> Iterator[bytes]:
     yield b"\n".join(parts)
 
 
+def _segments_by_lang(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        langs = batch.column("lang")
+        for lang in langs.unique().to_pylist():
+            for data in _segments(batch.column("text").filter(pc.equal(langs, lang))):
+                yield lang, data
+
+
 def _count_phrases(
     data: bytes, lang: bytes, longest: int, new: PhraseSet, old: PhraseSet | None, named: bool, pieces: list | None = None
 ) -> Iterator[tuple]:
-    """Columns ``words, phrase, hash, count`` of what a pass counts, by length.
+    """The number of words, the phrases and their counts of what a round counts, by length.
 
     A word is always in reach of a set; a longer phrase is if the two phrases it has
-    without its last and first word are in the set and in reach.  Counted are the
-    phrases of ``new`` that are not in ``old``, the set of the pass before, if they
-    are to be ``named``; and, by their hashes alone, those outside ``new`` but in its
-    reach and not in that of ``old``.  The phrase without words counts all words.
+    without its last and first word are in the set and in reach.  If ``named``, the
+    phrases of ``new`` that are not in ``old``, the set of the round before, are
+    counted by their words; else, by their hashes, those outside ``new`` but in its
+    reach and not in that of ``old``.  The named phrase without words counts all words.
     ``pieces`` receives the numbers of the pieces that hold named phrases.
     """
     words = pc.split_pattern(data.replace(b"\n", b" \n ").decode(), " ").values
@@ -115,8 +125,8 @@ def _count_phrases(
     own, spelled = words.indices.to_numpy().astype("i8"), words.dictionary
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in spelled.to_pylist()), "u8", len(spelled))
     own[np.isin(own, pc.index(spelled, "\n").as_py())] = -1
-    if old is None:
-        yield [0], [""], [0], [int((own >= 0).sum())]
+    if named and old is None:
+        yield 0, pa.array([""]), np.array([(own >= 0).sum()])
     # ``phrase`` numbers the phrase that starts at each place, -1 where none is in reach.
     phrase, own_hash = own, mixed(hashes ^ np.uint64(xxhash.xxh3_64_intdigest(lang)))
     reached = np.full(len(own), old is not None)
@@ -127,14 +137,15 @@ def _count_phrases(
         count, first = np.bincount(phrase[here], minlength=len(own_hash)), np.zeros(len(own_hash), "i8")
         first[phrase[here]] = here
         known, before = new.holds(own_hash), reached[first]
-        border = np.flatnonzero(~known & ~before)
-        yield np.full(len(border), size), pa.nulls(len(border), pa.string()), own_hash[border].view("i8") & BORDER_BITS, count[border]
+        if not named:
+            border = np.flatnonzero(~known & ~before)
+            yield size, own_hash[border], count[border]
         if old:
             before &= old.holds(own_hash)
         if named:
             found = np.flatnonzero(known & ~before)
             texts = pc.binary_join_element_wise(*[spelled.take(pa.array(own[first[found] + k])) for k in range(size)], " ")
-            yield np.full(len(found), size), texts, own_hash[found].view("i8"), count[found]
+            yield size, texts, count[found]
             if pieces is not None:
                 pieces.append(np.cumsum(own < 0)[here[np.isin(phrase[here], found)]])
         inside, reached = np.zeros((2, len(own) + 1), bool)
@@ -147,70 +158,84 @@ def _count_phrases(
         phrase[at] = number
 
 
-def _pass(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet | None, min_count: float, named: bool = True) -> DataFrame:
-    """Count phrases as :func:`_count_phrases` does in all texts and keep the frequent ones."""
-    types = [pa.int32(), pa.string(), pa.int64(), pa.int64()]
+def _count_named(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet | None, min_count: int) -> DataFrame:
+    """``lang, words, phrase, count`` of the frequent phrases of ``new`` that are not in ``old``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column("lang")
-            for lang in langs.unique().to_pylist():
-                for data in _segments(batch.column("text").filter(pc.equal(langs, lang))):
-                    for found in _count_phrases(data, lang.encode(), longest, new, old, named):
-                        # The hash of a border phrase tells its language too.
-                        own = None if isinstance(found[1], pa.Array) and found[1].null_count else lang
-                        columns = [pa.array([own] * len(found[0]), pa.string()), *[c if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(found, types)]]
-                        yield pa.RecordBatch.from_arrays(columns, names=[*_KEYS, "count"])
-
-    counts = texts.mapInArrow(count, "lang string, words int, phrase string, hash long, count long")
-    counts = counts.groupBy(*_KEYS).agg(F.sum("count").alias("count"))
+        for lang, data in _segments_by_lang(batches):
+            for size, phrases, counts in _count_phrases(data, lang.encode(), longest, new, old, named=True):
+                columns = [pa.array([lang] * len(counts), pa.string()), pa.array(np.full(len(counts), size, "i4")), phrases, pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "words", "phrase", "count"])
+
+    counts = texts.mapInArrow(count, "lang string, words int, phrase string, count long")
+    counts = counts.groupBy("lang", "words", "phrase").agg(F.sum("count").alias("count"))
     return written(counts.where((F.col("words") == 0) | (F.col("count") >= min_count)), "phrase-counts")
 
 
+def _frequent_border(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet | None, min_count: float) -> DataFrame:
+    """``words, hash`` of the frequent phrases in reach of ``new`` that are neither in it nor in reach of ``old``."""
+    enough, rest = math.ceil(min_count), 32 - LIST_BITS
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, data in _segments_by_lang(batches):
+            for size, hashes, counts in _count_phrases(data, lang.encode(), longest, new, old, named=False):
+                # A phrase is listed as often as it occurs, as far as that matters.
+                listed = np.sort(np.repeat(hashes >> np.uint64(rest), np.minimum(counts, enough)))
+                part = (listed >> np.uint64(32)).astype("i4")
+                first = np.flatnonzero(np.diff(part, prepend=-1))
+                lists = pa.ListArray.from_arrays(np.r_[first, len(part)].astype("i4"), pa.array(listed.astype("u4").view("i4")))
+                columns = [pa.array(np.full(len(first), size, "i4")), pa.array(part[first]), lists]
+                yield pa.RecordBatch.from_arrays(columns, names=["words", "part", "hashes"])
+
+    lists = texts.mapInArrow(collect, "words int, part int, hashes array<int>")
+    lists = lists.repartition(split_count(texts.sparkSession), "words", "part")
+    counts = lists.select("words", "part", F.explode("hashes").alias("low")).groupBy("words", "part", "low").count()
+    hash_ = F.expr(f"shiftleft(cast(part as long), {32 + rest}) | shiftleft(low & 4294967295L, {rest})")
+    return written(counts.where(F.col("count") >= enough).select("words", hash_.alias("hash")), "phrase-border")
+
+
 def _pieces_with(texts: DataFrame, longest: int, new: PhraseSet, old: PhraseSet) -> DataFrame:
     """``lang, text`` with the pieces of the texts that hold a phrase of ``new`` not in ``old``."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch.column("lang")
-            for lang in langs.unique().to_pylist():
-                for data in _segments(batch.column("text").filter(pc.equal(langs, lang))):
-                    pieces = [np.zeros(0, "i8")]
-                    for _ in _count_phrases(data, lang.encode(), longest, new, old, True, pieces):
-                        pass
-                    if len(chosen := np.unique(np.concatenate(pieces))):
-                        text = b"\n".join(np.array(data.split(b"\n"), object)[chosen]).decode()
-                        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([text])], names=["lang", "text"])
+        for lang, data in _segments_by_lang(batches):
+            pieces = [np.zeros(0, "i8")]
+            for _ in _count_phrases(data, lang.encode(), longest, new, old, True, pieces):
+                pass
+            if len(chosen := np.unique(np.concatenate(pieces))):
+                text = b"\n".join(np.array(data.split(b"\n"), object)[chosen]).decode()
+                yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([text])], names=["lang", "text"])
 
     return written(texts.select("lang", "text").mapInArrow(choose, "lang string, text string"), "phrase-pieces")
 
 
 def _sample(texts: DataFrame) -> DataFrame:
-    """``lang, text`` with one in ``SAMPLED`` pieces of the texts, so that a phrase one
-    long text repeats is met like one that many texts share."""
+    """``lang, text, size`` with one in ``SAMPLED`` pieces of the texts and their number of
+    words.  So a phrase one long text repeats is met like one that many texts share."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
+            kept, sizes = [], []
             for text, seed in zip(batch.column("text"), batch.column("seed").to_numpy().view("u8")):
                 pieces = np.array((text.as_py() or "").encode().translate(_TABLE).split(b"\n"), object)
-                kept.append(b"\n".join(pieces[mixed(seed + np.arange(len(pieces), dtype="u8")) % np.uint64(SAMPLED) == 0]).decode())
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(kept, pa.string())], names=["lang", "text"])
+                drawn = b"\n".join(pieces[mixed(seed + np.arange(len(pieces), dtype="u8")) % np.uint64(SAMPLED) == 0])
+                kept.append(drawn.decode())
+                sizes.append(len(drawn.split()))
+            columns = [batch.column("lang"), pa.array(kept, pa.string()), pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "text", "size"])
 
-    return written(texts.withColumn("seed", F.xxhash64("id", "text")).mapInArrow(draw, "lang string, text string"), "phrase-sample")
+    return written(texts.withColumn("seed", F.xxhash64("id", "text")).mapInArrow(draw, "lang string, text string, size long"), "phrase-sample")
 
 
 def _propose(texts: DataFrame, longest: int, min_count: int) -> PhraseSet:
     """The phrases that are frequent in a sample, found by length."""
     sample, enough = _sample(texts), max(2.0, LENIENT * min_count / SAMPLED)
-    old, new = None, PhraseSet.for_phrases(0)
+    words = sample.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    old, new = None, PhraseSet.for_phrases(longest * words / enough)
     while True:
-        found = _pass(sample, longest, new, old, enough, named=False)
-        if old is None:
-            words = found.where("words = 0").agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-            new = PhraseSet.for_phrases(longest * words / enough)
-        old, new = new, new.with_phrases(found.where("words > 0"))
-        if found.where(F.col("words").between(1, longest - 1)).isEmpty():
+        found = _frequent_border(sample.select("lang", "text"), longest, new, old, enough)
+        old, new = new, new.with_phrases(found)
+        if found.where(F.col("words") < longest).isEmpty():
             return new
 
 
@@ -230,11 +255,11 @@ def frequent_phrases(
     texts = docs.select(F.col(id_col).alias("id"), lang.alias("lang"), text.alias("text"))
     counts, old, new = None, None, _propose(texts, longest, min_count)
     while True:
-        found = _pass(texts, longest, new, old, min_count)
+        found = _count_named(texts, longest, new, old, min_count)
         counts = found if counts is None else counts.union(found)
-        missed = found.where("phrase is null")
+        missed = _frequent_border(texts, longest, new, old, min_count)
         if missed.isEmpty():
-            return counts.where("phrase is not null").select("lang", "words", "phrase", "count")
+            return counts
         old, new = new, new.with_phrases(missed)
         # What is still to be counted holds a missed phrase, and so do the pieces that it is in.
         texts = _pieces_with(texts, longest, new, old)

@@ -66,6 +66,18 @@ def test_frequent_phrases_are_all_counted(spark, rows, monkeypatch, sampled, seg
     assert [(r.lang, r.rank, r.phrase) for r in ranked] == expected
 
 
+def test_a_border_is_shuffled_in_lists_of_short_hashes(spark, monkeypatch):
+    """Phrases that only all texts together make frequent are found, and no row is shuffled for each."""
+    texts = [("en", " . ".join(["often"] * 9 + [f"w{i}x{k}" for k in range(3000)] + ["twice here"])) for i in range(4)]
+    docs, none = spark.createDataFrame(texts, "lang string, text string").repartition(2), C.PhraseSet.for_phrases(0)
+    tables = []
+    monkeypatch.setattr(C, "written", lambda table, kind: tables.append(table) or table)
+    found = C._frequent_border(docs, 1, none, None, 4)
+    assert found.where("words = 1").count() == 3
+    plan = tables[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan[: plan.index("Exchange")]
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     n, a, l, r = 10**14 + 7, 3 * 10**11 + 1, 4 * 10**12 + 3, 5 * 10**11 + 9
     rows = [("en", 0, "", n), ("en", 1, "x", l), ("en", 1, "y", r), ("en", 2, "x y", a)]
