@@ -7,6 +7,23 @@ from pyspark.sql import functions as F
 
 UNKNOWN_DEVICE = "unknown_device"
 
+# Tables with a row per device are copied to every executor up to this many rows,
+# which take about 100 MB.
+COPIED_DEVICES = 500_000
+
+
+def copied_if_small(per_device: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """A table with at most one row per device, marked to be copied to every executor
+    unless the fleet is very large.
+
+    Lines and readings joined with it then stay where they are.  Left to the
+    optimizer, whose limit a fleet of some ten thousand devices can pass, each such
+    join shuffles all payloads.  ``source`` is a stored table with no fewer rows, to
+    be counted instead of a table that is still to be computed.
+    """
+    few = (per_device if source is None else source).count() <= COPIED_DEVICES
+    return F.broadcast(per_device) if few else per_device
+
 
 def latest_config(dev_config: DataFrame) -> DataFrame:
     """One config row per device: the one with the highest ``dmid``."""
@@ -47,11 +64,10 @@ def device_settings(dev_config: DataFrame, cursors: DataFrame) -> DataFrame:
     Columns: ``devid, dmid, numrows, interval_s, rrcid, cursor_rrid,
     cursor_time, base_tick``.  A latest config without slots or with a
     non-positive interval cannot hold readings and counts as missing.
-    One row per device; the join on ``devid`` is left to the optimizer, which
-    broadcasts it when the fleet is small and shuffles it otherwise.
+    One row per device, copied to the rows joined with it if the fleet is not very large.
     """
     usable = latest_config(dev_config).where((F.col("numrows") >= 1) & (F.col("interval_s") >= 1))
-    return usable.join(latest_cursor(cursors), "devid")
+    return copied_if_small(usable.join(latest_cursor(cursors), "devid"), dev_config)
 
 
 SETTING_COLUMNS = ("numrows", "interval_s", "rrcid", "cursor_rrid", "cursor_time", "base_tick")
@@ -78,10 +94,10 @@ def resolve_devices(validated: DataFrame, devices: DataFrame, settings: DataFram
 
     A line whose name matches no usable device is rejected as
     ``unknown_device`` unless it already has a reason.  The lookup table has
-    one row per name; the optimizer broadcasts it when small, and adaptive
-    execution splits the partitions of very busy names when it is not.
+    one row per name; it is copied to the lines unless the fleet is very large, and
+    then adaptive execution splits the partitions of very busy names.
     """
-    index = name_index(devices, settings)
+    index = copied_if_small(name_index(devices, settings), devices)
     return validated.join(index, "devname", "left").withColumn(
         "reject_reason",
         F.coalesce(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetring.operators.devices import copied_if_small
 from fleetring.operators.store import minus_intervals
 
 TIMELINE_COLUMNS = ["updatetime", "datastring", "devname"]
@@ -18,7 +19,8 @@ TIMELINE_COLUMNS = ["updatetime", "datastring", "devname"]
 
 def named_devices(devices: DataFrame) -> DataFrame:
     """Devices that have a key and a name."""
-    return devices.where(F.col("devname").isNotNull() & F.col("devid").isNotNull()).select("devid", "devname")
+    named = devices.where(F.col("devname").isNotNull() & F.col("devid").isNotNull()).select("devid", "devname")
+    return copied_if_small(named, devices)
 
 
 def sort_timeline(timeline: DataFrame) -> DataFrame:

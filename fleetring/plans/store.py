@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetring import schemas
-from fleetring.operators.devices import device_settings
+from fleetring.operators.devices import copied_if_small, device_settings
 from fleetring.operators.ingest import rejected_lines, resolve_lines, tick_lines
 from fleetring.operators.store import (
     accepted_lines,
@@ -84,7 +84,7 @@ def ingest_snapshot(
     if stored is None:
         stored = stored_readings(migrate_legacy_ring(fleet.ring_slots, settings))
     accepted = accepted_lines(lines)
-    heads = save(spark, head_positions(settings, accepted), folder, "heads", schemas.HEADS)
+    heads = copied_if_small(save(spark, head_positions(settings, accepted), folder, "heads", schemas.HEADS))
     # What retention drops is known by now and never reaches the merge's shuffle.
     readings = upsert_latest(expire_readings(stored, heads), retained(accepted, heads))
     return Snapshot(
@@ -107,7 +107,7 @@ def open_snapshot(spark: SparkSession, fleet: Fleet, folder: str) -> Snapshot:
         rejects=read_table(spark, folder, "rejects", schemas.UPLOAD_REJECTS),
         readings=read_table(spark, folder, "readings", schemas.READINGS),
         cursors=read_table(spark, folder, "cursors", schemas.HEAD_CURSORS),
-        heads=read_table(spark, folder, "heads", schemas.HEADS),
+        heads=copied_if_small(read_table(spark, folder, "heads", schemas.HEADS)),
         devices=fleet.devices,
         dev_config=fleet.dev_config,
     )

@@ -12,13 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Payloads repeat their keys; zstd stores them in about half the space of the default codec.
+COMPRESSION = "zstd"
+
 
 def write_table(df: DataFrame, folder: str, name: str, schema: T.StructType) -> str:
     """Write ``df`` as Parquet table ``name`` in ``folder`` with a fixed column
     order and types; fails if the table already exists."""
     path = os.path.join(folder, name)
     columns = [df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]
-    df.select(*columns).write.mode("errorifexists").parquet(path)
+    df.select(*columns).write.mode("errorifexists").parquet(path, compression=COMPRESSION)
     return path
 
 
