@@ -94,4 +94,5 @@ def number_lines(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("file", "block").agg(F.min("row").alias("first"))
     place = F.col("block") + F.col("row") - F.col("first")
     line_id = F.pmod(F.xxhash64("file"), F.lit(1 << 20)) * (1 << 42) + place
-    return lines.join(blocks, ["file", "block"]).select(line_id.alias("line_id"), F.col("arrived_at").alias("received_at"), "line")
+    # One row per file block, so few enough to be sent to where the lines are.
+    return lines.join(F.broadcast(blocks), ["file", "block"]).select(line_id.alias("line_id"), F.col("arrived_at").alias("received_at"), "line")

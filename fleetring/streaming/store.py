@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetring import schemas
 from fleetring.functions import payload as P
-from fleetring.operators.devices import device_settings
+from fleetring.operators.devices import copied_if_small, device_settings
 from fleetring.operators.ingest import resolve_lines, tick_lines
 from fleetring.operators.store import (
     accepted_lines,
@@ -41,7 +41,7 @@ from fleetring.operators.store import (
     upsert_latest,
 )
 from fleetring.operators.ticks import LATE, reject_overtaken
-from fleetring.sources.snapshots import read_table, save
+from fleetring.sources.snapshots import COMPRESSION, read_table, save
 from fleetring.sources.tables import Fleet
 from fleetring.sources.uploads import read_uploads
 
@@ -141,7 +141,7 @@ class StreamStore:
 
     def _write(self, df: DataFrame, part: Column, folder: str, name: str, schema: T.StructType) -> None:
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        df.select(*columns, part.alias("part")).repartition("part").write.partitionBy("part").parquet(os.path.join(folder, name))
+        df.select(*columns, part.alias("part")).repartition("part").write.partitionBy("part").parquet(os.path.join(folder, name), compression=COMPRESSION)
 
     # Readers.
 
@@ -164,7 +164,7 @@ class StreamStore:
         wanted = (F.col("name") == "lines") & (F.lit(True) if before is None else F.col("batch_id") < before)
         tables = [read_table(self.spark, row.folder, "lines", LINES) for row in self._commits(wanted)]
         lines = reduce(DataFrame.unionByName, tables or [self.spark.createDataFrame([], LINES)])
-        judged = read_table(self.spark, folders["state", None], "state", STATE).select("devid", "judged_in")
+        judged = copied_if_small(read_table(self.spark, folders["state", None], "state", STATE)).select("devid", "judged_in")
         replaced = F.coalesce(F.col("reject_reason"), F.lit(LATE)) == LATE
         valid = ~(replaced & F.coalesce(F.col("batch_id") < F.col("judged_in"), F.lit(False)))
         return lines.join(judged, "devid", "left").where(valid).select(*LINES.names)
@@ -188,7 +188,7 @@ class StreamStore:
         state = head_positions(settings, none).join(names, "devid", "left").withColumn("part", self.part_of(F.col("devname")))
         for name in ("last_seq", "last_status", "moved_in", "judged_in"):
             state = state.withColumn(name, F.lit(None).cast("long"))
-        state = save(self.spark, state, folder, "state", STATE)
+        state = copied_if_small(save(self.spark, state, folder, "state", STATE))
         self._refresh(START, folder, state, self._stored(settings), list(range(self.parts)), {})
 
     def _refresh(self, batch_id: int, folder: str, state: DataFrame, readings: DataFrame, parts: list[int], folders: dict) -> None:
@@ -205,7 +205,7 @@ class StreamStore:
     def apply(self, uploads: DataFrame, batch_id: int) -> None:
         """Ingest the uploads of a micro-batch.  Repeating a batch replaces it."""
         folder, folders = self._new_folder(batch_id), self._folders(before=batch_id)
-        state = read_table(self.spark, folders["state", None], "state", STATE)
+        state = copied_if_small(read_table(self.spark, folders["state", None], "state", STATE))
         settings = device_settings(self.fleet.dev_config, self.fleet.cursors)
         resolved = resolve_lines(uploads, self.fleet.devices, settings)
         resolved = save(self.spark, resolved, folder, "resolved", RESOLVED)
@@ -214,7 +214,7 @@ class StreamStore:
         own = F.struct("arrived_at", "seq") if self.by_arrival else F.struct("seq")
         overtaken = F.col("last_seq").isNotNull() & (F.col("arrived_at") >= F.col("cursor_time")) & (own < newest)
         behind = resolved.where("reject_reason is null").join(state, "devid").where(overtaken).select("devid").distinct()
-        behind = save(self.spark, behind, folder, "behind", T.StructType([STATE["devid"]]))
+        behind = copied_if_small(save(self.spark, behind, folder, "behind", T.StructType([STATE["devid"]])))
         again = not behind.isEmpty()
         readable = resolved.where("reject_reason is null")
         if again:
@@ -223,6 +223,7 @@ class StreamStore:
             readable = readable.unionByName(earlier.select(*RESOLVED.names))
 
         # Devices judged anew start from their stored cursor, the others from their head.
+        settled = state
         state = state.join(behind.withColumn("anew", F.lit(True)), "devid", "left").withColumn("anew", F.col("anew").isNotNull())
         carried = lambda name, first: F.when(F.col("anew"), first).otherwise(F.col(name)).alias(name)
         state = state.select(
@@ -234,12 +235,12 @@ class StreamStore:
             carried("last_status", F.lit(None)),
         )
         heads = state.select("devid", "numrows", "interval_s", F.col("head_tick").alias("base_tick"), F.col("head_time").alias("cursor_time"))
-        readable = readable.join(heads, "devid")
+        readable = readable.join(copied_if_small(heads, settled), "devid")
         ticked = tick_lines(readable if self.by_arrival else reject_overtaken(readable))
         lines = ticked.unionByName(resolved.where("reject_reason is not null"), allowMissingColumns=True)
         lines = save(self.spark, lines.withColumn("batch_id", F.lit(batch_id)), folder, "lines", LINES)
         accepted = accepted_lines(lines)
-        state = save(self.spark, self._moved(state, accepted, batch_id), folder, "state", STATE)
+        state = copied_if_small(save(self.spark, self._moved(state, accepted, batch_id), folder, "state", STATE))
 
         parts = [row.part for row in state.where(F.col("moved_in") == batch_id).select("part").distinct().collect()]
         readings = self._read(folders, "readings", schemas.READINGS, parts)

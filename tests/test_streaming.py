@@ -14,6 +14,7 @@ from fleetring.operators import timeline as T
 from fleetring.operators.devices import device_settings
 from fleetring.plans import current_sql, streams
 from fleetring.sources.tables import load_fleet
+from fleetring.sources.uploads import FILE_LINES, number_lines
 from fleetring.streaming import ingest as SI
 from fleetring.streaming.store import StreamStore
 from tests import brute
@@ -130,3 +131,14 @@ def test_text_files_out_of_order(spark, data_dir):
         first = min(r.tick for r in rows)
         assert sorted((r.tick - first, r.payload, r.kept) for r in rows) == [(i, f'{{"status":{10 * i + k}}}', k == 3) for i in range(4) for k in range(4)]
     assert results[0] == results[1] and len(results[0]) == 20
+
+
+def test_lines_are_shuffled_neither_to_be_numbered_nor_to_be_read_back(nothing_small, data_dir):
+    spark = nothing_small
+    text = spark.createDataFrame([(None, "a", 0, 7, "x"), (None, "a", 0, 8, "y"), (None, "b", 0, 9, "z")], FILE_LINES)
+    numbered = number_lines(text)
+    stored = streams.run_ingest(spark, os.path.join(data_dir, "sf0.001")).lines()
+    for lines in (numbered, stored):
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    ids = {r.line: r.line_id for r in numbered.collect()}
+    assert ids["y"] == ids["x"] + 1 and ids["z"] not in (ids["x"], ids["y"])
